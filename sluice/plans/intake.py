@@ -27,6 +27,10 @@ from sluice.operators.rules import (
     violations,
 )
 from sluice.plans import inputs
+from sluice.plans.sql_fragments import INTAKE_CTES, PER_FIELD, WS_CHARS
+from sluice.plans.sql_fragments import day as _day
+from sluice.plans.sql_fragments import u16 as _u16
+from sluice.plans.sql_fragments import with_ctes as _with
 from sluice.session import new_run_folder
 from sluice.sources.tables import read_table
 
@@ -247,3 +251,143 @@ def approx_distinct_submitters_daily(spark: SparkSession, root: str) -> DataFram
 def email_key(c) -> F.Column:
     return F.lower(js_trim(c))
 
+
+
+# Reference SQL (DuckDB) ----------------------------------------------------------
+
+NORMALIZE_QUOTES_SQL = _with(INTAKE_CTES, "SELECT * FROM normalized")
+
+BLOCKING_VIOLATIONS_SQL = _with(
+    INTAKE_CTES + [("per_field", PER_FIELD)],
+    "SELECT submission_id, field, blocking_code AS code FROM per_field WHERE blocking_code IS NOT NULL",
+)
+
+ADVISORY_VIOLATIONS_SQL = _with(
+    INTAKE_CTES + [("per_field", PER_FIELD)],
+    "SELECT submission_id, field, advisory_code AS code FROM per_field WHERE advisory_code IS NOT NULL",
+)
+
+QUOTE_INTAKE_BATCH_SQL = _with(INTAKE_CTES, "SELECT * FROM checked")
+
+SPLIT_QUOTES_STRICT_SQL = _with(
+    INTAKE_CTES + [("per_field", PER_FIELD)],
+    """
+SELECT n.*, coalesce(len(r.reasons), 0) = 0 AS accepted, coalesce(r.reasons, []) AS reasons
+FROM normalized n LEFT JOIN (
+  SELECT submission_id, list({'field': field, 'code': code, 'rule_set': rule_set} ORDER BY pos, set_pos) AS reasons
+  FROM (
+    SELECT submission_id, field, blocking_code AS code, 'blocking' AS rule_set, 0 AS set_pos,
+      list_position(['name', 'email', 'phone', 'service', 'message'], field) AS pos
+    FROM per_field WHERE blocking_code IS NOT NULL
+    UNION ALL
+    SELECT submission_id, field, advisory_code, 'advisory', 1,
+      list_position(['name', 'email', 'phone', 'service', 'message'], field)
+    FROM per_field WHERE advisory_code IS NOT NULL
+  ) GROUP BY submission_id
+) r USING (submission_id)
+""",
+)
+
+QUARANTINE_REASON_COUNTS_SQL = _with(
+    INTAKE_CTES + [("per_field", PER_FIELD)],
+    f"""
+SELECT {_day('ts')} AS day, field, blocking_code AS code, count(DISTINCT submission_id) AS requests
+FROM per_field WHERE blocking_code IS NOT NULL GROUP BY ALL
+""",
+)
+
+ADVISORY_REASON_COUNTS_SQL = _with(
+    INTAKE_CTES + [("per_field", PER_FIELD)],
+    f"""
+SELECT {_day('ts')} AS day, field, advisory_code AS code, count(DISTINCT submission_id) AS requests
+FROM per_field WHERE advisory_code IS NOT NULL GROUP BY ALL
+""",
+)
+
+RULE_SET_DISAGREEMENT_SQL = _with(
+    INTAKE_CTES + [("per_field", PER_FIELD)],
+    """
+SELECT submission_id, field, blocking_code, advisory_code FROM per_field
+WHERE (blocking_code IS NULL) <> (advisory_code IS NULL)
+""",
+)
+
+RULE_SET_AGREEMENT_SUMMARY_SQL = _with(
+    INTAKE_CTES + [("per_field", PER_FIELD)],
+    """
+SELECT field,
+  count(*) FILTER (WHERE blocking_code IS NOT NULL AND advisory_code IS NOT NULL) AS both,
+  count(*) FILTER (WHERE blocking_code IS NOT NULL AND advisory_code IS NULL) AS blocking_only,
+  count(*) FILTER (WHERE blocking_code IS NULL AND advisory_code IS NOT NULL) AS advisory_only,
+  count(*) FILTER (WHERE blocking_code IS NULL AND advisory_code IS NULL) AS neither
+FROM per_field GROUP BY field
+""",
+)
+
+ACCEPTED_DAILY_BY_SERVICE_SQL = _with(
+    INTAKE_CTES,
+    f"""
+SELECT {_day('ts')} AS day, service,
+  count(*) FILTER (WHERE accepted) AS accepted, count(*) FILTER (WHERE NOT accepted) AS quarantined
+FROM checked GROUP BY ALL
+""",
+)
+
+
+def _profile_sql() -> str:
+    parts = []
+    for f in FORM_FIELDS:
+        parts.append(f"""
+SELECT '{f}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {f} IS NULL) AS nulls,
+  count(*) FILTER (WHERE {f} = '') AS blanks,
+  count(*) FILTER (WHERE {f} <> '' AND trim({f}, {WS_CHARS}) = '') AS whitespace_only,
+  count(*) FILTER (WHERE contains({f}, chr(13)) OR contains({f}, chr(10))) AS line_breaks,
+  CAST(max({_u16(f)}) AS BIGINT) AS max_units
+FROM raw""")
+    return _with([("raw", "SELECT DISTINCT * FROM quote_requests")], "\nUNION ALL\n".join(parts))
+
+
+INTAKE_DATA_PROFILE_SQL = _profile_sql()
+
+MESSAGE_LENGTH_PROFILE_SQL = _with(
+    INTAKE_CTES,
+    f"""
+SELECT service, count(*) AS requests, count(*) FILTER (WHERE message = '') AS empty_messages,
+  CAST(max({_u16('message')}) AS BIGINT) AS max_units, avg({_u16('message')}) AS avg_units,
+  count(*) FILTER (WHERE {_u16('message')} > 500) AS over_limit
+FROM normalized GROUP BY service
+""",
+)
+
+REPEATED_SUBMISSIONS_SQL = """
+SELECT submission_id, count(*) AS copies FROM quote_requests GROUP BY submission_id HAVING count(*) > 1
+"""
+
+UNKNOWN_SENDERS_SQL = f"""
+SELECT {_day('r.ts')} AS day, count(*) AS requests,
+  count(*) FILTER (WHERE r.user_id IS NULL) AS null_user,
+  count(*) FILTER (WHERE r.user_id IS NOT NULL AND v.user_id IS NULL) AS unknown_user
+FROM (SELECT DISTINCT submission_id, ts, user_id FROM quote_requests) r
+LEFT JOIN visitors v ON v.user_id = r.user_id
+GROUP BY ALL
+"""
+
+TOP_SUBMITTERS_SQL = _with(
+    INTAKE_CTES,
+    """
+SELECT CAST(row_number() OVER (ORDER BY requests DESC, user_id) AS INTEGER) AS rank_no, *
+FROM (
+  SELECT user_id, count(*) AS requests, count(*) FILTER (WHERE accepted) AS accepted,
+    count(DISTINCT email) AS distinct_emails
+  FROM checked WHERE user_id IS NOT NULL GROUP BY user_id
+) ORDER BY requests DESC, user_id LIMIT 20
+""",
+)
+
+EMAIL_DOMAIN_COUNTS_SQL = _with(
+    INTAKE_CTES,
+    """
+SELECT lower(split_part(email, '@', 2)) AS domain, count(*) AS requests, count(DISTINCT user_id) AS users
+FROM checked WHERE accepted GROUP BY 1
+""",
+)
