@@ -15,9 +15,18 @@ from sluice.operators.delivery import (
 )
 from sluice.operators.rules import FORM_FIELDS
 from sluice.plans import inputs
+from sluice.plans.sql_fragments import ATTEMPT_STATS, CLASSIFIED, INTAKE_CTES
+from sluice.plans.sql_fragments import day as _day
+from sluice.plans.sql_fragments import month as _month
+from sluice.plans.sql_fragments import seconds as _seconds
+from sluice.plans.sql_fragments import with_ctes as _with
 from sluice.session import new_run_folder
 
 
+# Microsecond ISO-8601 with offset, so written timestamps read back unchanged.
+JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def payloads(accepted: DataFrame) -> DataFrame:
     """``(submission_id, payload)``: the exact JSON text the form posts for each request."""
     return accepted.select("submission_id", js_json_object(list(FORM_FIELDS)).alias("payload"))
@@ -56,8 +65,13 @@ def resend_batch(accepted: DataFrame, classified: DataFrame) -> DataFrame:
 def resend_queue(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """The resend batch: each pending request with its payload, written as JSON lines."""
     path = path or new_run_folder(spark, "resend_queue")
-    resend_batch(inputs.accepted(spark, root), inputs.classified(spark, root)).write.mode("overwrite").json(path)
-    return spark.read.schema("submission_id bigint, ts timestamp, payload string, attempts bigint").json(path)
+    batch = resend_batch(inputs.accepted(spark, root), inputs.classified(spark, root))
+    batch.write.mode("overwrite").option("timestampFormat", JSON_TIMESTAMP).json(path)
+    return (
+        spark.read.schema("submission_id bigint, ts timestamp, payload string, attempts bigint")
+        .option("timestampFormat", JSON_TIMESTAMP)
+        .json(path)
+    )
 
 
 def delivery_latency(spark: SparkSession, root: str) -> DataFrame:
@@ -185,3 +199,130 @@ def delivery_orphans(spark: SparkSession, root: str) -> DataFrame:
         .select(F.lit("never_attempted").alias("kind"), "submission_id", F.lit(0).cast("bigint").alias("attempts"))
     )
     return unknown.unionByName(never)
+
+
+# Reference SQL (DuckDB) ----------------------------------------------------------
+
+_DELIVERY_CTES = [("classified", CLASSIFIED), ("stats", ATTEMPT_STATS)]
+_BOTH_CTES = INTAKE_CTES + _DELIVERY_CTES
+
+CLASSIFY_DELIVERIES_SQL = _with(_DELIVERY_CTES, "SELECT * FROM classified")
+
+DELIVERY_FINAL_STATUS_SQL = _with(
+    _DELIVERY_CTES,
+    "SELECT submission_id, state, attempts, first_ts, last_ts, first_success_ts FROM stats",
+)
+
+PENDING_QUOTES_SQL = _with(
+    _BOTH_CTES,
+    """
+SELECT c.submission_id, c.ts, c.user_id, c.service, coalesce(s.attempts, 0) AS attempts
+FROM checked c LEFT JOIN stats s USING (submission_id)
+WHERE c.accepted AND s.first_success_ts IS NULL
+""",
+)
+
+_PAYLOAD = (
+    "'{\"name\":' || to_json(name) || ',\"email\":' || to_json(email) || ',\"phone\":' || to_json(phone)"
+    " || ',\"service\":' || to_json(service) || ',\"message\":' || to_json(message) || '}'"
+)
+
+RESEND_QUEUE_SQL = _with(
+    _BOTH_CTES,
+    """
+SELECT c.submission_id, c.ts, {payload} AS payload, coalesce(s.attempts, 0) AS attempts
+FROM checked c LEFT JOIN stats s USING (submission_id)
+WHERE c.accepted AND s.first_success_ts IS NULL
+""".format(payload=_PAYLOAD),
+)
+
+EXPORT_PAYLOADS_SQL = _with(
+    INTAKE_CTES, "SELECT submission_id, {payload} AS payload FROM checked WHERE accepted".format(payload=_PAYLOAD)
+)
+
+_FIRSTS = """
+SELECT c.submission_id, s.first_success_ts,
+  count(*) FILTER (WHERE c.ts < s.first_success_ts) AS failures
+FROM classified c JOIN stats s USING (submission_id)
+WHERE s.first_success_ts IS NOT NULL
+GROUP BY c.submission_id, s.first_success_ts
+"""
+
+DELIVERY_LATENCY_SQL = _with(
+    _BOTH_CTES + [("firsts", _FIRSTS)],
+    f"""
+SELECT q.submission_id, q.ts, f.first_success_ts, {_seconds('f.first_success_ts', 'q.ts')} AS seconds, f.failures
+FROM checked q JOIN firsts f USING (submission_id) WHERE q.accepted
+""",
+)
+
+DOUBLE_DELIVERIES_SQL = _with(
+    _DELIVERY_CTES,
+    """
+SELECT submission_id, count(*) AS successes, min(ts) AS first_ts, max(ts) AS last_ts
+FROM classified WHERE outcome = 'success' GROUP BY submission_id HAVING count(*) >= 2
+""",
+)
+
+FAILURES_BEFORE_SUCCESS_SQL = _with(
+    _DELIVERY_CTES + [("firsts", _FIRSTS)],
+    "SELECT failures, count(*) AS submissions FROM firsts GROUP BY failures",
+)
+
+SERVER_ERROR_REASONS_SQL = _with(
+    _DELIVERY_CTES,
+    f"""
+SELECT {_month('ts')} AS month, error, count(*) AS attempts, count(DISTINCT submission_id) AS submissions
+FROM classified WHERE outcome = 'server_error' GROUP BY ALL
+""",
+)
+
+DELIVERY_OUTCOME_DAILY_SQL = _with(
+    _DELIVERY_CTES,
+    f"""
+SELECT {_day('ts')} AS day, count(*) AS attempts,
+  count(*) FILTER (WHERE outcome = 'success') AS success,
+  count(*) FILTER (WHERE outcome = 'server_error') AS server_error,
+  count(*) FILTER (WHERE outcome = 'connection_error') AS connection_error,
+  count(*) FILTER (WHERE outcome = 'success') / count(*) AS success_rate
+FROM classified GROUP BY ALL
+""",
+)
+
+_FLAGGED = """
+SELECT c.*, c.accepted AND s.first_success_ts IS NOT NULL AS delivered
+FROM checked c LEFT JOIN stats s USING (submission_id)
+"""
+
+INTAKE_FUNNEL_DAILY_SQL = _with(
+    _BOTH_CTES + [("flagged", _FLAGGED)],
+    f"""
+SELECT {_day('ts')} AS day, count(*) AS received, count(*) FILTER (WHERE accepted) AS accepted,
+  count(*) FILTER (WHERE NOT accepted) AS quarantined, count(*) FILTER (WHERE delivered) AS delivered,
+  count(*) FILTER (WHERE accepted) - count(*) FILTER (WHERE delivered) AS pending
+FROM flagged GROUP BY ALL
+""",
+)
+
+MONTHLY_INTAKE_REPORT_SQL = _with(
+    _BOTH_CTES + [("flagged", _FLAGGED)],
+    f"""
+SELECT {_month('ts')} AS month, service, count(*) AS received, count(*) FILTER (WHERE accepted) AS accepted,
+  count(*) FILTER (WHERE NOT accepted) AS quarantined, count(*) FILTER (WHERE delivered) AS delivered,
+  count(*) FILTER (WHERE accepted) - count(*) FILTER (WHERE delivered) AS pending,
+  count(DISTINCT user_id) AS senders,
+  count(*) FILTER (WHERE NOT accepted) / count(*) AS quarantine_rate
+FROM flagged GROUP BY ALL
+""",
+)
+
+DELIVERY_ORPHANS_SQL = _with(
+    _BOTH_CTES,
+    """
+SELECT 'unknown_submission' AS kind, submission_id, attempts FROM stats
+WHERE submission_id NOT IN (SELECT submission_id FROM quote_requests)
+UNION ALL
+SELECT 'never_attempted', submission_id, 0 FROM checked
+WHERE accepted AND submission_id NOT IN (SELECT submission_id FROM stats)
+""",
+)

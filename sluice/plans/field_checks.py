@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from sluice.functions.text import blank_if_null, seconds_between, utc_day
 from sluice.operators.ordered import previous_values
 from sluice.operators.rules import ADVISORY_RULES, FORM_FIELDS, field_code
+from sluice.plans.sql_fragments import FIELD_CTES
+from sluice.plans.sql_fragments import day as _day
+from sluice.plans.sql_fragments import seconds as _seconds
+from sluice.plans.sql_fragments import with_ctes as _with
 from sluice.sources.tables import read_table
 
 KEYS = ["record_id", "field"]
@@ -146,3 +150,58 @@ def error_episodes(events: DataFrame, **scan) -> DataFrame:
 def field_error_episodes(spark: SparkSession, root: str) -> DataFrame:
     """Each completed period during which a form field was shown in error."""
     return error_episodes(field_events(spark, root))
+
+
+# Reference SQL (DuckDB) ----------------------------------------------------------
+
+OPEN_FIELD_ERRORS_SQL = _with(FIELD_CTES, "SELECT * FROM open_errors")
+
+FORMS_WITH_OPEN_ERRORS_SQL = _with(
+    FIELD_CTES,
+    """
+SELECT record_id, count(*) AS open_fields,
+  list(field ORDER BY list_position(['name', 'email', 'phone', 'service', 'message'], field)) AS fields,
+  max(last_ts) AS last_ts
+FROM open_errors GROUP BY record_id
+""",
+)
+
+FIELD_ERROR_RATES_SQL = _with(
+    FIELD_CTES,
+    f"""
+SELECT {_day('ts')} AS day, field, count(*) AS checks, count(*) FILTER (WHERE invalid) AS invalid,
+  count(*) FILTER (WHERE invalid) / count(*) AS invalid_rate
+FROM field_events WHERE kind = 'blur' GROUP BY ALL
+""",
+)
+
+ERROR_TRANSITIONS_BY_FIELD_SQL = _with(
+    FIELD_CTES,
+    """
+SELECT f.field,
+  coalesce(t.raised, 0) AS raised, coalesce(t.cleared_by_input, 0) AS cleared_by_input,
+  coalesce(t.cleared_by_blur, 0) AS cleared_by_blur, coalesce(o.still_open, 0) AS still_open
+FROM (SELECT DISTINCT field FROM field_events) f
+LEFT JOIN (
+  SELECT field,
+    count(*) FILTER (WHERE NOT was_error AND err_after) AS raised,
+    count(*) FILTER (WHERE was_error AND NOT err_after AND kind = 'input') AS cleared_by_input,
+    count(*) FILTER (WHERE was_error AND NOT err_after AND kind = 'blur') AS cleared_by_blur
+  FROM replayed GROUP BY field
+) t USING (field)
+LEFT JOIN (SELECT field, count(*) AS still_open FROM open_errors GROUP BY field) o USING (field)
+""",
+)
+
+FIELD_ERROR_EPISODES_SQL = _with(
+    FIELD_CTES,
+    f"""
+SELECT s.record_id, s.field, s.seq AS start_seq, s.ts AS start_ts, e.ts AS end_ts,
+  {_seconds('e.ts', 's.ts')} AS seconds
+FROM (SELECT *, row_number() OVER (PARTITION BY record_id, field ORDER BY ts, seq) AS n
+      FROM replayed WHERE NOT was_error AND err_after) s
+JOIN (SELECT *, row_number() OVER (PARTITION BY record_id, field ORDER BY ts, seq) AS n
+      FROM replayed WHERE was_error AND NOT err_after) e
+  ON e.record_id = s.record_id AND e.field = s.field AND e.n = s.n
+""",
+)

@@ -18,6 +18,9 @@ from sluice.operators.localization import (
 )
 from sluice.operators.ordered import previous_values
 from sluice.plans import inputs
+from sluice.plans.sql_fragments import CLASSIFIED, INTAKE_CTES, LOCALE_CTES
+from sluice.plans.sql_fragments import day as _day
+from sluice.plans.sql_fragments import with_ctes as _with
 from sluice.sources.tables import read_table
 
 
@@ -177,3 +180,126 @@ def request_locale_as_of(spark: SparkSession, root: str) -> DataFrame:
         "submission_id", "user_id", "ts", "locale", "supported"
     )
 
+
+
+# Reference SQL (DuckDB) ----------------------------------------------------------
+
+# Text of (locale, key) with the Spanish fallback, for any locale value.
+_LABEL_JOIN = """
+LEFT JOIN catalog ex ON ex.locale = x.locale AND ex.key = x.k
+LEFT JOIN catalog es ON es.locale = 'es' AND es.key = x.k
+"""
+
+_SENDER_LOCALE = """
+SELECT r.*, coalesce(rv.locale, 'es') AS locale FROM {src} r LEFT JOIN resolved rv USING (user_id)
+"""
+
+LOAD_CATALOG_SQL = _with(LOCALE_CTES, "SELECT locale, key, text FROM catalog")
+
+CATALOG_GAPS_SQL = _with(
+    LOCALE_CTES,
+    """
+SELECT l.locale, k.key, es.text AS fallback_text
+FROM (SELECT DISTINCT locale FROM catalog) l, (SELECT DISTINCT key FROM catalog) k
+LEFT JOIN catalog c ON c.locale = l.locale AND c.key = k.key
+LEFT JOIN catalog es ON es.locale = 'es' AND es.key = k.key
+WHERE c.key IS NULL
+""",
+)
+
+LATEST_LANGUAGE_SQL = _with(LOCALE_CTES, "SELECT * FROM latest")
+
+RESOLVE_VISITOR_LOCALE_SQL = _with(LOCALE_CTES, "SELECT * FROM resolved")
+
+SERVICE_LABELS_SQL = _with(
+    INTAKE_CTES + LOCALE_CTES + [("located", _SENDER_LOCALE.format(src="normalized"))],
+    """
+SELECT x.submission_id, x.service, x.locale, coalesce(ex.text, es.text) AS label
+FROM (SELECT *, CASE WHEN service = '' THEN 'formPlaceholders.selectService'
+                     ELSE 'serviceOptions.' || service END AS k FROM located) x
+""" + _LABEL_JOIN,
+)
+
+REQUESTS_BY_SERVICE_LOCALE_SQL = _with(
+    INTAKE_CTES + LOCALE_CTES + [("located", _SENDER_LOCALE.format(src="(SELECT * FROM checked WHERE accepted)"))],
+    """
+SELECT x.locale, x.service, coalesce(ex.text, es.text) AS label, count(*) AS requests
+FROM (SELECT *, CASE WHEN service = '' THEN 'formPlaceholders.selectService'
+                     ELSE 'serviceOptions.' || service END AS k FROM located) x
+""" + _LABEL_JOIN + "GROUP BY ALL",
+)
+
+SERVICE_SHARE_BY_LOCALE_SQL = _with(
+    INTAKE_CTES + LOCALE_CTES + [("located", _SENDER_LOCALE.format(src="(SELECT * FROM checked WHERE accepted)"))],
+    """
+SELECT locale, service, requests, sum(requests) OVER (PARTITION BY locale) AS locale_total,
+  requests / sum(requests) OVER (PARTITION BY locale) AS share
+FROM (SELECT locale, service, count(*) AS requests FROM located GROUP BY ALL)
+""",
+)
+
+LOCALIZE_DELIVERY_MESSAGES_SQL = _with(
+    LOCALE_CTES + [
+        ("classified", CLASSIFIED),
+        ("senders", "SELECT DISTINCT submission_id, user_id FROM quote_requests"),
+        ("attempts", "SELECT c.*, s.user_id FROM classified c JOIN senders s USING (submission_id)"),
+        ("located", _SENDER_LOCALE.format(src="attempts")),
+    ],
+    """
+SELECT x.submission_id, x.ts, x.status, x.body, x.outcome, x.locale, coalesce(ex.text, es.text) AS message
+FROM (SELECT *, CASE outcome WHEN 'success' THEN 'formMessages.success' WHEN 'server_error' THEN 'formMessages.error'
+                     ELSE 'formMessages.connectionError' END AS k FROM located) x
+""" + _LABEL_JOIN,
+)
+
+LOCALIZED_SITE_TEXTS_SQL = _with(
+    LOCALE_CTES,
+    """
+SELECT x.locale, x.k AS key, coalesce(ex.text, es.text) AS text, x.used_by
+FROM (SELECT u.locale, u.used_by, k.key AS k
+      FROM (SELECT locale, count(*) AS used_by FROM resolved GROUP BY locale) u,
+           (SELECT DISTINCT key FROM catalog) k) x
+""" + _LABEL_JOIN,
+)
+
+VISITOR_LOCALE_DAILY_SQL = _with(
+    LOCALE_CTES,
+    f"""
+SELECT {_day('v.landed_at')} AS day, r.locale, r.supported, count(*) AS visitors
+FROM visitors v JOIN resolved r USING (user_id) GROUP BY ALL
+""",
+)
+
+UNSUPPORTED_LOCALE_VALUES_SQL = _with(
+    LOCALE_CTES, "SELECT locale, count(*) AS users FROM resolved WHERE NOT supported GROUP BY locale"
+)
+
+LANGUAGE_SWITCH_COUNTS_SQL = """
+SELECT user_id, count(*) AS choices,
+  count(*) FILTER (WHERE prev IS NOT NULL AND lang <> prev) AS changes,
+  count(DISTINCT lang) AS distinct_langs
+FROM (
+  SELECT user_id, coalesce(lang, '') AS lang,
+    lag(coalesce(lang, '')) OVER (PARTITION BY user_id ORDER BY ts, seq) AS prev
+  FROM (SELECT DISTINCT * FROM language_choices)
+) GROUP BY user_id
+"""
+
+REQUEST_LOCALE_AS_OF_SQL = _with(
+    INTAKE_CTES + LOCALE_CTES + [
+        ("choices", "SELECT DISTINCT user_id, ts, seq, coalesce(lang, '') AS lang FROM language_choices"),
+        ("saved", """
+SELECT n.submission_id, arg_max(c.lang, (c.ts, c.seq)) AS lang
+FROM normalized n JOIN choices c ON c.user_id = n.user_id AND c.ts <= n.ts
+GROUP BY n.submission_id
+"""),
+    ],
+    """
+SELECT n.submission_id, n.user_id, n.ts,
+  CASE WHEN v.user_id IS NULL THEN 'es' WHEN NOT v.has_selector THEN 'en'
+       ELSE coalesce(nullif(s.lang, ''), 'es') END AS locale,
+  (CASE WHEN v.user_id IS NULL THEN 'es' WHEN NOT v.has_selector THEN 'en'
+        ELSE coalesce(nullif(s.lang, ''), 'es') END) IN (SELECT DISTINCT locale FROM catalog) AS supported
+FROM normalized n LEFT JOIN visitors v USING (user_id) LEFT JOIN saved s USING (submission_id)
+""",
+)

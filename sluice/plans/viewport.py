@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from sluice.functions.text import seconds_between, utc_day
 from sluice.operators.ordered import previous_values
 from sluice.plans import inputs
+from sluice.plans.sql_fragments import FIRST_SEEN, FLAGS, INTAKE_CTES, LOCALE_CTES
+from sluice.plans.sql_fragments import day as _day
+from sluice.plans.sql_fragments import seconds as _seconds
+from sluice.plans.sql_fragments import with_ctes as _with
 from sluice.sources.tables import read_table
 
 QUOTE_FORM_ITEM = "quote-form"
@@ -153,3 +157,59 @@ def conversion_by_locale(spark: SparkSession, root: str) -> DataFrame:
         .withColumn("form_rate", F.col("saw_form") / F.col("visitors"))
         .withColumn("conversion_rate", F.col("converted") / F.col("visitors"))
     )
+
+
+# Reference SQL (DuckDB) ----------------------------------------------------------
+
+FIRST_SEEN_ITEMS_SQL = _with([("first_seen", FIRST_SEEN)], "SELECT * FROM first_seen")
+
+ITEM_REACH_DAILY_SQL = _with(
+    [("first_seen", FIRST_SEEN)],
+    f"SELECT {_day('first_ts')} AS day, item, count(*) AS viewers FROM first_seen GROUP BY ALL",
+)
+
+SCROLL_THRESHOLD_FLAGS_SQL = _with([("flags", FLAGS)], "SELECT * FROM flags")
+
+SCROLL_SUMMARY_BY_USER_SQL = _with(
+    [("flags", FLAGS)],
+    """
+SELECT user_id, count(*) AS readings, count(*) FILTER (WHERE above) AS above_count,
+  count(*) FILTER (WHERE rising) AS rising_count, max(value) AS max_value, min(value) AS min_value
+FROM flags GROUP BY user_id
+""",
+)
+
+TIME_TO_QUOTE_FORM_SQL = _with(
+    [("first_seen", FIRST_SEEN)],
+    f"""
+SELECT v.user_id, v.landed_at, f.first_ts, {_seconds('f.first_ts', 'v.landed_at')} AS seconds
+FROM visitors v JOIN first_seen f ON f.user_id = v.user_id AND f.item = 'quote-form'
+WHERE v.landed_at IS NOT NULL
+""",
+)
+
+_SUMMARY = """
+SELECT r.user_id, r.locale, coalesce(q.requests, 0) AS requests, coalesce(q.accepted, 0) AS accepted,
+  coalesce(f.items_seen, 0) AS items_seen, d.max_value, coalesce(f.saw_quote_form, false) AS saw_quote_form
+FROM resolved r
+LEFT JOIN (SELECT user_id, count(*) AS requests, count(*) FILTER (WHERE accepted) AS accepted
+           FROM checked WHERE user_id IS NOT NULL GROUP BY user_id) q USING (user_id)
+LEFT JOIN (SELECT user_id, count(*) AS items_seen, bool_or(item = 'quote-form') AS saw_quote_form
+           FROM first_seen GROUP BY user_id) f USING (user_id)
+LEFT JOIN (SELECT user_id, max(value) AS max_value FROM viewport_events GROUP BY user_id) d USING (user_id)
+"""
+
+VISITOR_SUMMARY_SQL = _with(
+    INTAKE_CTES + LOCALE_CTES + [("first_seen", FIRST_SEEN), ("summary", _SUMMARY)], "SELECT * FROM summary"
+)
+
+CONVERSION_BY_LOCALE_SQL = _with(
+    INTAKE_CTES + LOCALE_CTES + [("first_seen", FIRST_SEEN), ("summary", _SUMMARY)],
+    """
+SELECT locale, count(*) AS visitors, count(*) FILTER (WHERE saw_quote_form) AS saw_form,
+  count(*) FILTER (WHERE accepted >= 1) AS converted,
+  count(*) FILTER (WHERE saw_quote_form) / count(*) AS form_rate,
+  count(*) FILTER (WHERE accepted >= 1) / count(*) AS conversion_rate
+FROM summary GROUP BY locale
+""",
+)
