@@ -15,6 +15,10 @@ from sluice.functions.text import seconds_between, utc_day
 from sluice.operators.intake import REQUEST_COLUMNS, check_requests
 from sluice.operators.rules import VIOLATION_TYPE
 from sluice.operators.normalize import clean_fields
+from sluice.plans.sql_fragments import CHECKED, CODES, PARSED_LINES, normalized_from
+from sluice.plans.sql_fragments import day as _day
+from sluice.plans.sql_fragments import seconds as _seconds
+from sluice.plans.sql_fragments import with_ctes as _with
 from sluice.session import new_run_folder
 from sluice.sources.intake_lines import PARSED_COLUMNS, first_line_per_request, parse_lines
 from sluice.sources.tables import read_table
@@ -109,3 +113,36 @@ def process_lines(spark: SparkSession, folder: str, out: str, file_glob: str | N
 def intake_lines_to_requests(spark: SparkSession, root: str) -> DataFrame:
     """The whole file intake over the stored intake lines, in a fresh job folder."""
     return process_lines(spark, root, new_run_folder(spark, "intake_lines_to_requests"), "intake_lines.parquet")
+
+
+# Reference SQL (DuckDB) ----------------------------------------------------------
+
+READ_INTAKE_LINES_SQL = _with(
+    [("parsed", PARSED_LINES)],
+    "SELECT line_id, valid, submission_id, ts, user_id, name, email, phone, service, message FROM parsed",
+)
+
+INTAKE_LATENESS_DAILY_SQL = _with(
+    [("parsed", PARSED_LINES)],
+    f"""
+SELECT {_day('received_at')} AS day, count(*) AS lines, count(*) FILTER (WHERE valid) AS valid,
+  count(*) FILTER (WHERE valid AND {_seconds('received_at', 'ts')} > 86400) AS late,
+  count(*) FILTER (WHERE valid AND ts IS NULL) AS no_ts
+FROM parsed GROUP BY ALL
+""",
+)
+
+INTAKE_LINES_TO_REQUESTS_SQL = _with(
+    [
+        ("parsed", PARSED_LINES),
+        ("first_lines", """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY submission_id ORDER BY line_id) AS rn FROM parsed WHERE valid
+) WHERE rn = 1
+"""),
+        ("normalized", normalized_from("first_lines")),
+        ("codes", CODES),
+        ("checked", CHECKED),
+    ],
+    "SELECT * FROM checked",
+)

@@ -49,17 +49,22 @@ def with_ctes(ctes: list[tuple[str, str]], final: str) -> str:
 
 SERVICES = ", ".join(f"'{s}'" for s in SERVICE_CODES)
 
-NORMALIZED = f"""
+def normalized_from(source: str) -> str:
+    """The cleaning of the form controls over ``source``, which has the request columns."""
+    return f"""
 SELECT submission_id, ts, user_id,
   replace(replace(coalesce(name, ''), chr(13), ''), chr(10), '') AS name,
   trim(replace(replace(coalesce(email, ''), chr(13), ''), chr(10), ''), chr(9) || chr(12) || ' ') AS email,
   replace(replace(coalesce(phone, ''), chr(13), ''), chr(10), '') AS phone,
   coalesce(service, '') AS service,
   replace(replace(coalesce(message, ''), chr(13) || chr(10), chr(10)), chr(13), chr(10)) AS message
-FROM (SELECT DISTINCT * FROM quote_requests)
+FROM {source}
 """
 
 
+NORMALIZED = normalized_from("(SELECT DISTINCT * FROM quote_requests)")
+
+
 def blocking_code(field: str, v: str | None = None) -> str:
     v = v or field
     return {
@@ -215,3 +220,42 @@ SELECT record_id, field, code, ts AS last_ts, seq AS last_seq FROM (
 """
 
 FIELD_CTES = [("field_events", FIELD_EVENTS), ("replayed", REPLAYED), ("open_errors", OPEN_ERRORS)]
+
+
+def hour(x: str) -> str:
+    return f"to_timestamp(floor(epoch_us({x}) / 3600000000) * 3600)"
+
+
+_ISO_UTC = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z"
+
+
+def _json_is(path: str, *types: str) -> str:
+    allowed = ", ".join(f"'{t}'" for t in types)
+    return f"(json_type(line, '{path}') IS NULL OR json_type(line, '{path}') IN ('NULL', {allowed}))"
+
+
+def _json_int64(path: str) -> str:
+    """A JSON integer that fits a signed 64-bit integer (DuckDB types positive ones UBIGINT)."""
+    return (f"(json_type(line, '{path}') IN ('BIGINT', 'UBIGINT') "
+            f"AND try_cast(json_extract(line, '{path}') AS BIGINT) IS NOT NULL)")
+
+
+PARSED_LINES = f"""
+SELECT line_id, received_at, valid,
+  CASE WHEN valid THEN CAST(json_extract(line, '$.submission_id') AS BIGINT) END AS submission_id,
+  CASE WHEN valid THEN CAST(json_extract_string(line, '$.ts') AS TIMESTAMPTZ) END AS ts,
+  CASE WHEN valid THEN CAST(json_extract(line, '$.user_id') AS BIGINT) END AS user_id,
+  {", ".join(f"CASE WHEN valid THEN json_extract_string(line, '$.{f}') END AS {f}" for f in FORM_FIELDS)}
+FROM (
+  SELECT *, coalesce(CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT'
+    AND {_json_int64('$.submission_id')}
+    AND (json_type(line, '$.ts') IS NULL OR json_type(line, '$.ts') = 'NULL'
+         OR (json_type(line, '$.ts') = 'VARCHAR'
+             AND regexp_full_match(json_extract_string(line, '$.ts'), '{_ISO_UTC}')
+             AND try_cast(json_extract_string(line, '$.ts') AS TIMESTAMPTZ) IS NOT NULL))
+    AND (json_type(line, '$.user_id') IS NULL OR json_type(line, '$.user_id') = 'NULL'
+         OR {_json_int64('$.user_id')})
+    AND {" AND ".join(_json_is(f"$.{f}", "VARCHAR") for f in FORM_FIELDS)} ELSE false END, false) AS valid
+  FROM intake_lines
+)
+"""

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from sluice.operators.intake import REQUEST_COLUMNS, check_requests
 from sluice.operators.normalize import normalize_quotes
+from sluice.plans.sql_fragments import INTAKE_CTES, LATEST
+from sluice.plans.sql_fragments import with_ctes as _with
 from sluice.session import new_run_folder
 from sluice.sources.tables import read_table
 from sluice.streaming.jobs import LANGUAGE_STATE, latest_language_updates
@@ -97,3 +99,13 @@ def upsert_language_state(spark: SparkSession, root: str, store: str | None = No
     s.merge(choices)
     s.merge(choices)
     return s.read(spark)
+
+
+# Reference SQL (DuckDB) ----------------------------------------------------------
+
+UPSERT_ACCEPTED_QUOTES_SQL = _with(
+    INTAKE_CTES,
+    "SELECT submission_id, ts, user_id, name, email, phone, service, message FROM checked WHERE accepted",
+)
+
+UPSERT_LANGUAGE_STATE_SQL = _with([("latest", LATEST)], "SELECT * FROM latest")

@@ -26,6 +26,17 @@ from sluice.operators.intake import check_requests
 from sluice.operators.normalize import clean_fields
 from sluice.plans.field_checks import KEYS as FIELD_KEYS, checked_events
 from sluice.plans.viewport import threshold_flags
+from sluice.plans.sql_fragments import (
+    ATTEMPT_STATS,
+    CLASSIFIED,
+    FIELD_CTES,
+    FIRST_SEEN,
+    FLAGS,
+    INTAKE_CTES,
+    LATEST,
+)
+from sluice.plans.sql_fragments import hour as _hour
+from sluice.plans.sql_fragments import with_ctes as _with
 from sluice.session import new_run_folder
 from sluice.sources.tables import SCHEMAS
 from sluice.streaming.state_table import KeyedTable
@@ -336,3 +347,35 @@ def pending_quotes_stream_job(spark: SparkSession, root: str) -> DataFrame:
 
 def threshold_flags_stream_job(spark: SparkSession, root: str) -> DataFrame:
     return stream_threshold_flags(spark, root, new_run_folder(spark, "stream_threshold_flags"), _glob("viewport_events"))
+
+
+# Reference SQL (DuckDB): each stream's final table equals a batch statement -----
+
+STREAM_LATEST_LANGUAGE_SQL = _with([("latest", LATEST)], "SELECT * FROM latest")
+
+STREAM_FIRST_SEEN_SQL = _with([("first_seen", FIRST_SEEN)], "SELECT * FROM first_seen")
+
+STREAM_OPEN_FIELD_ERRORS_SQL = _with(FIELD_CTES, "SELECT * FROM open_errors")
+
+STREAM_DELIVERY_STATUS_SQL = _with(
+    [("classified", CLASSIFIED), ("stats", ATTEMPT_STATS)],
+    "SELECT submission_id, state, attempts, first_ts, last_ts, first_success_ts FROM stats",
+)
+
+STREAM_HOURLY_ACCEPTED_SQL = _with(
+    INTAKE_CTES,
+    f"SELECT {_hour('ts')} AS hour, service, count(*) AS accepted FROM checked WHERE accepted GROUP BY ALL",
+)
+
+STREAM_PENDING_QUOTES_SQL = _with(
+    INTAKE_CTES + [("classified", CLASSIFIED), ("stats", ATTEMPT_STATS)],
+    """
+SELECT c.submission_id, c.ts, c.user_id, c.service, coalesce(s.attempts, 0) AS attempts
+FROM checked c LEFT JOIN stats s USING (submission_id)
+WHERE c.accepted AND s.first_success_ts IS NULL
+""",
+)
+
+STREAM_THRESHOLD_FLAGS_SQL = _with([("flags", FLAGS)], "SELECT * FROM flags")
+
+STREAM_QUOTE_INTAKE_SQL = _with(INTAKE_CTES, "SELECT * FROM checked")
