@@ -52,6 +52,21 @@ def strict_json(c: Column | str) -> Column:
     return F.when(parsed.isNotNull() & is_single_json_value(c), parsed)
 
 
+def first_json_char(c: Column | str) -> Column:
+    """The first character after JSON white space: ``{`` for an object, ``[`` for an array."""
+    return F.substring(F.ltrim(col_of(c), F.lit(JSON_WHITESPACE)), 1, 1)
+
+
+def object_members(c: Column | str, members: list[str]) -> Column:
+    """Members of a JSON object text as VARIANTs, plus ``_corrupt`` (non-null when malformed).
+
+    Of repeated keys the last one counts, as in a browser's ``JSON.parse``; unknown
+    members are skipped without being materialized.
+    """
+    schema = ", ".join(f"`{m}` variant" for m in members) + ", _corrupt string"
+    return F.from_json(col_of(c), schema, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
+
+
 def variant_type(v: Column) -> Column:
     """Top-level type name of a VARIANT: OBJECT, ARRAY, STRING, BIGINT, DECIMAL, DOUBLE, ..."""
     return F.regexp_extract(F.schema_of_variant(v), r"^([A-Z]+)", 1)

@@ -9,10 +9,16 @@ non-2xx status, a body that is not exactly one JSON value and the JSON literal
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.functions.json import string_member, strict_json, variant_type
+from sluice.functions.json import (
+    first_json_char,
+    is_single_json_value,
+    object_members,
+    parse_json_value,
+    variant_type,
+)
 
 LOG_COLUMNS = ("submission_id", "ts", "status", "body")
 
@@ -21,22 +27,34 @@ _OUTCOME_RANK = {"connection_error": 1, "server_error": 2}
 
 
 def classify_replies(log: DataFrame) -> DataFrame:
-    """Add ``outcome`` and the receiver's ``error`` text to each log row; no shuffle."""
-    v = strict_json(F.col("body"))
-    is_object = variant_type(v) == "OBJECT"
+    """Add ``outcome`` and the receiver's ``error`` text to each log row; no shuffle.
+
+    Object bodies are read member-wise, so a repeated ``result`` key resolves to
+    its last value; any other body is parsed as one JSON value.  Either way the text
+    must be exactly one JSON value.
+    """
+    body = F.col("body")
+    single = is_single_json_value(body)
+    is_object = first_json_char(body) == "{"
+    obj = object_members(body, ["result", "error"])
+    obj_ok = is_object & obj.isNotNull() & obj["_corrupt"].isNull() & single
+    other = parse_json_value(body)
+    other_ok = ~is_object & other.isNotNull() & ~F.is_variant_null(other) & single
+
+    def string_of(v: Column) -> Column:
+        return F.when(variant_type(v) == "STRING", F.try_variant_get(v, "$", "string"))
+
     outcome = (
         F.when(F.col("status").isNull() | ~F.col("status").between(200, 299), "connection_error")
-        .when(v.isNull() | F.is_variant_null(v), "connection_error")
-        .when(is_object & (string_member(v, "result") == F.lit("success")), "success")
-        .otherwise("server_error")
+        .when(body.isNull(), "connection_error")
+        .when(obj_ok & (string_of(obj["result"]) == F.lit("success")), "success")
+        .when(obj_ok | other_ok, "server_error")
+        .otherwise("connection_error")
     )
-    return log.select(*LOG_COLUMNS, outcome.alias("outcome"), v.alias("_v")).select(
+    return log.select(*LOG_COLUMNS, outcome.alias("outcome"), obj_ok.alias("_obj"), obj["error"].alias("_err")).select(
         *LOG_COLUMNS,
         "outcome",
-        F.when(
-            (F.col("outcome") == "server_error") & (variant_type(F.col("_v")) == "OBJECT"),
-            string_member(F.col("_v"), "error"),
-        ).alias("error"),
+        F.when((F.col("outcome") == "server_error") & F.col("_obj"), string_of(F.col("_err"))).alias("error"),
     )
 
 
