@@ -3,8 +3,10 @@
 The page keeps one saved language per browser, shows English when it has no
 selector, and falls back to Spanish text for anything it cannot translate.  Here
 those rules run over tables: the saved language is a last-write-wins reduction of
-the choice log per user, and texts are looked up in the flattened catalog, which is
-small and broadcast after a size check.
+the choice log per user, and texts are looked up in the flattened catalog.  The
+catalog comes from a handful of small bundles, so Spark's size estimate puts it
+under the broadcast threshold and every lookup is a broadcast hash join; a catalog
+that outgrew the threshold would fall back to a shuffle join on its own.
 """
 
 from __future__ import annotations
@@ -13,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.text import blank_if_null
-from sluice.operators.joins import broadcast_if_small
 
 DEFAULT_LOCALE = "es"
 NO_SELECTOR_LOCALE = "en"
@@ -53,7 +54,7 @@ def locale_rule(has_selector: Column, saved: Column) -> Column:
 
 def flag_supported(df: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``supported``: the locale exactly matches a catalog locale."""
-    locales = broadcast_if_small(catalog_locales(catalog).withColumn("supported", F.lit(True)))
+    locales = catalog_locales(catalog).withColumn("supported", F.lit(True))
     return df.join(locales, "locale", "left").withColumn("supported", F.coalesce("supported", F.lit(False)))
 
 
@@ -74,9 +75,9 @@ def sender_locale(rows: DataFrame, resolved: DataFrame) -> DataFrame:
 
 def lookup_text(rows: DataFrame, catalog: DataFrame, key: str = "key", out: str = "text") -> DataFrame:
     """Catalog text of each row's ``(locale, key)``, else the Spanish text, else null."""
-    exact = broadcast_if_small(catalog.select("locale", F.col("key").alias(key), F.col("text").alias("_exact")))
-    fallback = broadcast_if_small(
-        catalog.filter(F.col("locale") == DEFAULT_LOCALE).select(F.col("key").alias(key), F.col("text").alias("_es"))
+    exact = catalog.select("locale", F.col("key").alias(key), F.col("text").alias("_exact"))
+    fallback = catalog.filter(F.col("locale") == DEFAULT_LOCALE).select(
+        F.col("key").alias(key), F.col("text").alias("_es")
     )
     return (
         rows.join(exact, ["locale", key], "left")

@@ -9,8 +9,8 @@ A plain window puts every row of a key into one task.  Keys with more than
 ``hot_rows`` rows are therefore split into time chunks: each chunk is scanned on its
 own, and the rows at a chunk's start take their neighbour from a small carry table
 with one row per (hot key, chunk).  The hot keys are found with a partial
-aggregate, and both the hot-key list and the carry table are broadcast only after a
-size check.
+aggregate that reads only the key columns; their list is broadcast only after it
+is counted, and when no key is hot the scan is a plain window.
 """
 
 from __future__ import annotations
@@ -21,12 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from sluice.operators.joins import broadcast_if_small
 
 # Keys with more rows than this are scanned in time chunks.
 HOT_KEY_ROWS = 2_000_000
 # Width of one time chunk of a hot key, in microseconds (one hour).
 CHUNK_MICROS = 3_600_000_000
+# Most hot keys whose list is broadcast; beyond it the list is joined by a shuffle.
+HOT_KEY_LIMIT = 100_000
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame:
@@ -39,20 +40,10 @@ def hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame:
     )
 
 
-def with_chunks(
-    df: DataFrame,
-    keys: Sequence[str],
-    chunk_by: str,
-    hot_rows: int = HOT_KEY_ROWS,
-    chunk_micros: int = CHUNK_MICROS,
-) -> DataFrame:
-    """Add ``_hot`` and ``_chunk``: a time chunk for rows of hot keys, 0 for the rest."""
-    hot = broadcast_if_small(hot_keys(df, keys, hot_rows), limit=100_000)
-    tagged = df.join(hot, list(keys), "left").withColumn("_hot", F.coalesce("_hot", F.lit(False)))
-    chunk = F.when(
-        F.col("_hot"), F.floor(F.unix_micros(F.col(chunk_by)) / F.lit(chunk_micros))
-    ).otherwise(F.lit(0)).cast("bigint")
-    return tagged.withColumn("_chunk", chunk)
+def hot_key_table(df: DataFrame, keys: Sequence[str], hot_rows: int, limit: int = HOT_KEY_LIMIT):
+    """The hot keys and how many there are (counted, up to ``limit + 1``)."""
+    hot = hot_keys(df, keys, hot_rows)
+    return hot, hot.limit(limit + 1).count()
 
 
 def previous_values(
@@ -86,22 +77,36 @@ def previous_values(
                     *[F.col(v).alias(f"_v{i}") for i, v in enumerate(values)])
     if only_from is not None:
         cand = F.when(only_from, cand)
-
-    tagged = with_chunks(df, keys, order[0], hot_rows, chunk_micros).withColumn("_cand", cand)
     sort = [F.col(c).asc() if forward else F.col(c).desc() for c in order]
     frame_end = Window.currentRow if inclusive else -1
+
+    def outputs(near: Column) -> list[Column]:
+        return [*df.columns, *[near[f"_v{i}"].alias(f"{prefix}{v}") for i, v in enumerate(values)]]
+
+    hot, n_hot = hot_key_table(df, keys, hot_rows)
+    if n_hot == 0:
+        w = Window.partitionBy(*keys).orderBy(*sort).rowsBetween(Window.unboundedPreceding, frame_end)
+        return df.select(*outputs(pick(cand).over(w)))
+
+    # Hot keys exist: scan every (key, chunk) on its own, then carry the best
+    # candidate of all earlier chunks of a hot key into the chunks after it.
+    hot = F.broadcast(hot) if n_hot <= HOT_KEY_LIMIT else hot
+    tagged = (
+        df.join(hot.select(*keys, F.lit(True).alias("_hot")), keys, "left")
+        .withColumn("_hot", F.coalesce("_hot", F.lit(False)))
+        .withColumn(
+            "_chunk",
+            F.when(F.col("_hot"), F.floor(F.unix_micros(F.col(order[0])) / F.lit(chunk_micros)))
+            .otherwise(F.lit(0)).cast("bigint"),
+        )
+        .withColumn("_cand", cand)
+    )
     w = Window.partitionBy(*keys, "_chunk").orderBy(*sort).rowsBetween(Window.unboundedPreceding, frame_end)
     scanned = tagged.withColumn("_near", pick("_cand").over(w))
-
-    # Carry across chunks of hot keys: the best candidate of all earlier chunks.
     per_chunk = tagged.filter("_hot").groupBy(*keys, "_chunk").agg(pick("_cand").alias("_best"))
     cw = Window.partitionBy(*keys).orderBy(F.col("_chunk").asc() if forward else F.col("_chunk").desc())
     carry = per_chunk.select(
         *keys, "_chunk", pick("_best").over(cw.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry")
     )
-    joined = scanned.join(broadcast_if_small(carry), keys + ["_chunk"], "left")
-    near = F.coalesce("_near", "_carry")
-    return joined.select(
-        *[c for c in df.columns],
-        *[near[f"_v{i}"].alias(f"{prefix}{v}") for i, v in enumerate(values)],
-    )
+    joined = scanned.join(carry, keys + ["_chunk"], "left")
+    return joined.select(*outputs(F.coalesce("_near", "_carry")))

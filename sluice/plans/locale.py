@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.text import blank_if_null, utc_day
-from sluice.operators.joins import broadcast_if_small
 from sluice.operators.localization import (
     DEFAULT_LOCALE,
     OUTCOME_MESSAGE_KEYS,
@@ -34,9 +33,9 @@ def catalog_gaps(spark: SparkSession, root: str) -> DataFrame:
     cat = inputs.catalog(spark, root)
     locales = cat.select("locale").distinct()
     keys = cat.select("key").distinct()
-    # Every (locale, key) pair is a product of two small dimensions: the locales of the
-    # catalog and its keys, both bounded by the size of the translation bundles.
-    grid = broadcast_if_small(locales).crossJoin(keys)
+    # The candidates are the product of the catalog's locales and its keys, two
+    # dimensions bounded by the size of the translation bundles.
+    grid = locales.crossJoin(keys)
     missing = grid.join(cat.select("locale", "key"), ["locale", "key"], "left_anti")
     es = cat.filter(F.col("locale") == DEFAULT_LOCALE).select("key", F.col("text").alias("fallback_text"))
     return missing.join(es, "key", "left").select("locale", "key", "fallback_text")
@@ -95,9 +94,9 @@ def localized_site_texts(spark: SparkSession, root: str) -> DataFrame:
     cat = inputs.catalog(spark, root)
     in_use = inputs.resolved(spark, root).groupBy("locale").agg(F.count(F.lit(1)).alias("used_by"))
     keys = cat.select("key").distinct()
-    # The keys are bounded by the bundles; the locales in use are at most the distinct
-    # saved values, and the size check decides whether they may be shipped whole.
-    grid = broadcast_if_small(keys).crossJoin(in_use)
+    # The result is the product of the locales in use and the catalog's keys, so the
+    # product is the output itself; the keys are bounded by the bundles.
+    grid = in_use.crossJoin(keys)
     return lookup_text(grid, cat).select("locale", "key", "text", "used_by")
 
 
