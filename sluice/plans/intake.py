@@ -9,10 +9,11 @@ from pyspark.sql.window import Window
 from sluice.functions.text import (
     has_line_break,
     is_js_whitespace_only,
-    js_trim,
     utc_day,
     utf16_units,
 )
+from sluice.operators.contacts import contact_clusters as clusters_of
+from sluice.operators.contacts import near_duplicates
 from sluice.operators.intake import (
     check_requests_strict,
     read_split,
@@ -28,6 +29,8 @@ from sluice.operators.rules import (
 )
 from sluice.plans import inputs
 from sluice.plans.sql_fragments import INTAKE_CTES, PER_FIELD, WS_CHARS
+from sluice.plans.sql_fragments import jtrim as _jtrim
+from sluice.plans.sql_fragments import seconds as _seconds
 from sluice.plans.sql_fragments import day as _day
 from sluice.plans.sql_fragments import u16 as _u16
 from sluice.plans.sql_fragments import with_ctes as _with
@@ -248,8 +251,14 @@ def approx_distinct_submitters_daily(spark: SparkSession, root: str) -> DataFram
     )
 
 
-def email_key(c) -> F.Column:
-    return F.lower(js_trim(c))
+def near_duplicate_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """Requests resubmitted within ten minutes by the same sender with the same content."""
+    return near_duplicates(inputs.normalized(spark, root))
+
+
+def contact_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Requests grouped into contacts linked, transitively, by a shared sender or e-mail."""
+    return clusters_of(inputs.normalized(spark, root))
 
 
 
@@ -391,3 +400,20 @@ SELECT lower(split_part(email, '@', 2)) AS domain, count(*) AS requests, count(D
 FROM checked WHERE accepted GROUP BY 1
 """,
 )
+
+_RESUBMITTED = f"""
+SELECT *, lower({_jtrim('email')}) AS email_key FROM normalized WHERE user_id IS NOT NULL
+"""
+
+NEAR_DUPLICATE_QUOTES_SQL = _with(
+    INTAKE_CTES + [("keyed", _RESUBMITTED)],
+    f"""
+SELECT r.submission_id, arg_min(c.submission_id, {{'t': c.ts, 'i': c.submission_id}}) AS original_id,
+  {_seconds('r.ts', 'min(c.ts)')} AS gap_seconds
+FROM keyed r JOIN keyed c
+  ON c.user_id = r.user_id AND c.email_key = r.email_key AND c.service = r.service AND c.message = r.message
+ AND (c.ts < r.ts OR (c.ts = r.ts AND c.submission_id < r.submission_id))
+ AND epoch_us(r.ts) - epoch_us(c.ts) <= 600000000
+GROUP BY r.submission_id, r.ts
+""",
+)

@@ -30,6 +30,8 @@ JOBS: dict[str, Job] = {
     "top_submitters": intake.top_submitters,
     "email_domain_counts": intake.email_domain_counts,
     "approx_distinct_submitters_daily": intake.approx_distinct_submitters_daily,
+    "near_duplicate_quotes": intake.near_duplicate_quotes,
+    "contact_clusters": intake.contact_clusters,
     "export_payloads": delivery.export_payloads,
     "classify_deliveries": delivery.classify_deliveries,
     "delivery_final_status": delivery.delivery_final_status,
