@@ -75,3 +75,26 @@ def read_stream(spark: SparkSession, path: str, name: str, max_files: int | None
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.load(path)
+
+
+CORRUPT_COLUMN = "_corrupt_record"
+
+
+def read_submissions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Load form submissions into the fixed request schema.
+
+    ``fmt="json"`` reads JSON lines in permissive mode: a line that does not fit the
+    schema keeps its raw text in ``_corrupt_record`` (null for good lines), so it can
+    be quarantined instead of failing the job or vanishing.
+    """
+    if fmt == "parquet":
+        return spark.read.schema(QUOTE_REQUESTS).parquet(path)
+    if fmt == "json":
+        schema = StructType(QUOTE_REQUESTS.fields + [StructField(CORRUPT_COLUMN, StringType(), True)])
+        return (
+            spark.read.schema(schema)
+            .option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
+            .json(path)
+        )
+    raise ValueError(f"unsupported format: {fmt}")

@@ -70,3 +70,19 @@ def test_payload_text_matches_json_stringify(spark):
         expected = json.dumps(dict(zip(fields, row)), ensure_ascii=False, separators=(",", ":"))
         assert text == expected
         assert list(json.loads(text).values()) == list(row)
+
+
+def test_export_then_read_round_trip(spark, scratch):
+    from sluice.operators.rules import FORM_FIELDS
+    from sluice.sources.tables import read_submissions
+
+    # Made-up rows, including characters that need escaping.
+    rows = [("Ana", "a@b.co", "", "nieve", 'line\n"two"'), ("ñ", "x@y.z", "+1", "pisos", "\x01")]
+    df = spark.createDataFrame(rows, ", ".join(f"{f} string" for f in FORM_FIELDS))
+    df.select(js_json_object(list(FORM_FIELDS)).alias("value")).write.text(f"{scratch}/payloads")
+    with open(f"{scratch}/payloads/bad.json", "w") as fh:
+        fh.write('{"name": "truncated\n')
+    back = read_submissions(spark, f"{scratch}/payloads", "json")
+    good = sorted(tuple(r[f] for f in FORM_FIELDS) for r in back.filter("_corrupt_record IS NULL").collect())
+    assert good == sorted(rows)
+    assert len(back.filter("_corrupt_record IS NOT NULL").select("name", "_corrupt_record").collect()) == 1
