@@ -24,12 +24,18 @@ def parse_json_value(c: Column | str) -> Column:
     return F.try_parse_json(col_of(c))
 
 
-def is_single_json_value(c: Column | str) -> Column:
-    """True when the text is exactly one JSON value with optional surrounding white space.
+def blank_strings(c: Column | str) -> Column:
+    """The text with every JSON string token replaced by ``""`` and outer white space removed."""
+    return F.btrim(F.regexp_replace(col_of(c), JSON_STRING_TOKEN, '""'), F.lit(JSON_WHITESPACE))
 
-    Must be combined with a successful parse; this only rules out trailing text.
+
+def single_value_of_blanked(blanked: Column) -> Column:
+    """Given ``blank_strings`` of a text that starts with a JSON value, is that all it holds?
+
+    A container must close exactly once, at the very end.  Flat containers (no
+    inner brackets) are settled by one regular expression; only nested ones walk
+    their brackets.
     """
-    blanked = F.btrim(F.regexp_replace(col_of(c), JSON_STRING_TOKEN, '""'), F.lit(JSON_WHITESPACE))
     brackets = F.regexp_extract_all(blanked, F.lit(r"([\[\]{}])"), 1)
 
     def step(acc, x):
@@ -39,10 +45,20 @@ def is_single_json_value(c: Column | str) -> Column:
     walk = F.aggregate(brackets, F.struct(F.lit(0).alias("d"), F.lit(0).alias("z")), step)
     first = F.substring(blanked, 1, 1)
     last = F.substring(blanked, -1, 1)
-    container = (
-        first.isin("{", "[") & last.isin("}", "]") & (walk["d"] == 0) & (walk["z"] == 1)
+    nested = first.isin("{", "[") & last.isin("}", "]") & (walk["d"] == 0) & (walk["z"] == 1)
+    return (
+        F.when(blanked.rlike(r"\A(?:\{[^\[\]{}]*+\}|\[[^\[\]{}]*+\])\z"), F.lit(True))
+        .when(first.isin("{", "["), nested)
+        .otherwise(blanked.rlike(JSON_SCALAR))
     )
-    return F.when(first.isin("{", "["), container).otherwise(blanked.rlike(JSON_SCALAR))
+
+
+def is_single_json_value(c: Column | str) -> Column:
+    """True when the text is exactly one JSON value with optional surrounding white space.
+
+    Must be combined with a successful parse; this only rules out trailing text.
+    """
+    return single_value_of_blanked(blank_strings(c))
 
 
 def strict_json(c: Column | str) -> Column:

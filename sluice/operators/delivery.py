@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.json import (
+    blank_strings,
     first_json_char,
-    is_single_json_value,
     object_members,
     parse_json_value,
+    single_value_of_blanked,
     variant_type,
 )
 
@@ -31,30 +32,46 @@ def classify_replies(log: DataFrame) -> DataFrame:
 
     Object bodies are read member-wise, so a repeated ``result`` key resolves to
     its last value; any other body is parsed as one JSON value.  Either way the text
-    must be exactly one JSON value.
+    must be exactly one JSON value.  Each parse runs once per row, in its own
+    projection, and only for the body shape that needs it.
     """
-    body = F.col("body")
-    single = is_single_json_value(body)
-    is_object = first_json_char(body) == "{"
-    obj = object_members(body, ["result", "error"])
-    obj_ok = is_object & obj.isNotNull() & obj["_corrupt"].isNull() & single
-    other = parse_json_value(body)
-    other_ok = ~is_object & other.isNotNull() & ~F.is_variant_null(other) & single
+    good_status = F.col("status").between(200, 299)
+    shaped = log.select(
+        *LOG_COLUMNS,
+        F.when(good_status, first_json_char("body")).alias("_first"),
+        F.when(good_status, blank_strings("body")).alias("_blanked"),
+    )
+    parsed = shaped.select(
+        *LOG_COLUMNS,
+        "_first",
+        F.when(F.col("_first") == "{", object_members("body", ["result", "error"])).alias("_obj"),
+        F.when(F.col("_first") != "{", parse_json_value("body")).alias("_other"),
+        single_value_of_blanked(F.col("_blanked")).alias("_single"),
+    )
+    obj, other = F.col("_obj"), F.col("_other")
+    obj_ok = obj.isNotNull() & obj["_corrupt"].isNull() & F.col("_single")
+    other_ok = other.isNotNull() & ~F.is_variant_null(other) & F.col("_single")
 
     def string_of(v: Column) -> Column:
         return F.when(variant_type(v) == "STRING", F.try_variant_get(v, "$", "string"))
 
+    judged = parsed.select(
+        *LOG_COLUMNS,
+        F.coalesce(obj_ok, F.lit(False)).alias("_obj_ok"),
+        F.coalesce(other_ok, F.lit(False)).alias("_other_ok"),
+        string_of(obj["result"]).alias("_result"),
+        string_of(obj["error"]).alias("_error"),
+    )
     outcome = (
-        F.when(F.col("status").isNull() | ~F.col("status").between(200, 299), "connection_error")
-        .when(body.isNull(), "connection_error")
-        .when(obj_ok & (string_of(obj["result"]) == F.lit("success")), "success")
-        .when(obj_ok | other_ok, "server_error")
+        F.when(F.col("_obj_ok") & (F.col("_result") == F.lit("success")), "success")
+        .when(F.col("_obj_ok") | F.col("_other_ok"), "server_error")
         .otherwise("connection_error")
     )
-    return log.select(*LOG_COLUMNS, outcome.alias("outcome"), obj_ok.alias("_obj"), obj["error"].alias("_err")).select(
+    return judged.select(
         *LOG_COLUMNS,
-        "outcome",
-        F.when((F.col("outcome") == "server_error") & F.col("_obj"), string_of(F.col("_err"))).alias("error"),
+        outcome.alias("outcome"),
+        F.when(F.col("_obj_ok") & ~F.coalesce(F.col("_result") == F.lit("success"), F.lit(False)), F.col("_error"))
+        .alias("error"),
     )
 
 
