@@ -84,9 +84,12 @@ def attempt_stats(classified: DataFrame) -> DataFrame:
     """Per submission: attempts, first and last attempt, first success and final state.
 
     All parts are plain aggregates, so a submission's attempts combine map-side and
-    arrival order does not matter.
+    arrival order does not matter.  The latest outcome is the maximum of the attempt
+    time in microseconds times four plus the outcome's rank: one long, so the
+    aggregate keeps fixed-width buffers and runs as a hash aggregate.
     """
     rank = F.create_map(*[F.lit(x) for kv in _OUTCOME_RANK.items() for x in kv])
+    by_rank = F.create_map(*[F.lit(x) for kv in _OUTCOME_RANK.items() for x in reversed(kv)])
     success = F.col("outcome") == "success"
     stats = classified.groupBy("submission_id").agg(
         F.count(F.lit(1)).alias("attempts"),
@@ -94,9 +97,11 @@ def attempt_stats(classified: DataFrame) -> DataFrame:
         F.max("ts").alias("last_ts"),
         F.min(F.when(success, F.col("ts"))).alias("first_success_ts"),
         F.count(F.when(success, 1)).alias("successes"),
-        F.max(F.struct("ts", rank[F.col("outcome")].alias("rank"), "outcome")).alias("_latest"),
+        F.max(F.unix_micros("ts") * 4 + F.coalesce(rank[F.col("outcome")], F.lit(0))).alias("_latest"),
+    )
+    state = F.when(F.col("first_success_ts").isNotNull(), "success").otherwise(
+        by_rank[(F.col("_latest") % 4).cast("int")]
     )
-    state = F.when(F.col("first_success_ts").isNotNull(), "success").otherwise(F.col("_latest.outcome"))
     return stats.withColumn("state", state).drop("_latest")
 
 
