@@ -83,6 +83,11 @@ def object_members(c: Column | str, members: list[str]) -> Column:
     return F.from_json(col_of(c), schema, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
 
 
+def array_elements(c: Column | str) -> Column:
+    """Elements of a JSON array text, each as its JSON text; null when the text is malformed."""
+    return F.from_json(col_of(c), "array<string>")
+
+
 def variant_type(v: Column) -> Column:
     """Top-level type name of a VARIANT: OBJECT, ARRAY, STRING, BIGINT, DECIMAL, DOUBLE, ..."""
     return F.regexp_extract(F.schema_of_variant(v), r"^([A-Z]+)", 1)
@@ -93,12 +98,6 @@ def member(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "variant")
 
 
-def string_member(v: Column, name: str) -> Column:
-    """A member that is a JSON string, as a string; null for any other type."""
-    m = member(v, name)
-    return F.when(variant_type(m) == "STRING", F.try_variant_get(m, "$", "string"))
-
-
 def js_json_object(fields: list[str]) -> Column:
     """``JSON.stringify`` of an object of string fields, keys in the given order.
 

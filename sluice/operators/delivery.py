@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.json import (
+    array_elements,
     blank_strings,
     first_json_char,
     object_members,
@@ -31,7 +32,9 @@ def classify_replies(log: DataFrame) -> DataFrame:
     """Add ``outcome`` and the receiver's ``error`` text to each log row; no shuffle.
 
     Object bodies are read member-wise, so a repeated ``result`` key resolves to
-    its last value; any other body is parsed as one JSON value.  Either way the text
+    its last value; arrays are read element-wise as text, so repeated keys inside
+    them are accepted as a browser accepts them; any other body is parsed as one
+    JSON value.  Either way the text
     must be exactly one JSON value.  Each parse runs once per row, in its own
     projection, and only for the body shape that needs it.
     """
@@ -45,12 +48,13 @@ def classify_replies(log: DataFrame) -> DataFrame:
         *LOG_COLUMNS,
         "_first",
         F.when(F.col("_first") == "{", object_members("body", ["result", "error"])).alias("_obj"),
-        F.when(F.col("_first") != "{", parse_json_value("body")).alias("_other"),
+        F.when(F.col("_first") == "[", array_elements("body")).alias("_arr"),
+        F.when(~F.col("_first").isin("{", "["), parse_json_value("body")).alias("_other"),
         single_value_of_blanked(F.col("_blanked")).alias("_single"),
     )
     obj, other = F.col("_obj"), F.col("_other")
     obj_ok = obj.isNotNull() & obj["_corrupt"].isNull() & F.col("_single")
-    other_ok = other.isNotNull() & ~F.is_variant_null(other) & F.col("_single")
+    other_ok = (F.col("_arr").isNotNull() | (other.isNotNull() & ~F.is_variant_null(other))) & F.col("_single")
 
     def string_of(v: Column) -> Column:
         return F.when(variant_type(v) == "STRING", F.try_variant_get(v, "$", "string"))

@@ -256,6 +256,23 @@ def near_duplicate_quotes(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates(inputs.normalized(spark, root))
 
 
+def resubmission_rate_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per request day: requests, how many resubmit an earlier one, and their share.
+
+    A high share means visitors send the form again, for example because they saw
+    no confirmation; it is read next to the delivery outcomes of the same days.
+    """
+    n = inputs.normalized(spark, root)
+    again = near_duplicates(n).select("submission_id", F.lit(True).alias("_again"))
+    return (
+        n.select("submission_id", "ts")
+        .join(again, "submission_id", "left")
+        .groupBy(utc_day("ts").alias("day"))
+        .agg(F.count(F.lit(1)).alias("requests"), F.count("_again").alias("resubmissions"))
+        .withColumn("resubmission_rate", F.col("resubmissions") / F.col("requests"))
+    )
+
+
 def contact_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Requests grouped into contacts linked, transitively, by a shared sender or e-mail."""
     return clusters_of(inputs.normalized(spark, root))
@@ -417,3 +434,18 @@ FROM keyed r JOIN keyed c
 GROUP BY r.submission_id, r.ts
 """,
 )
+
+RESUBMISSION_RATE_DAILY_SQL = _with(
+    INTAKE_CTES + [("keyed", _RESUBMITTED)],
+    f"""
+SELECT {_day('n.ts')} AS day, count(*) AS requests, count(r.submission_id) AS resubmissions,
+  count(r.submission_id) / count(*) AS resubmission_rate
+FROM normalized n LEFT JOIN (
+  SELECT DISTINCT r.submission_id FROM keyed r JOIN keyed c
+    ON c.user_id = r.user_id AND c.email_key = r.email_key AND c.service = r.service AND c.message = r.message
+   AND (c.ts < r.ts OR (c.ts = r.ts AND c.submission_id < r.submission_id))
+   AND epoch_us(r.ts) - epoch_us(c.ts) <= 600000000
+) r USING (submission_id)
+GROUP BY ALL
+""",
+)

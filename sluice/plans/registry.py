@@ -32,6 +32,7 @@ JOBS: dict[str, Job] = {
     "approx_distinct_submitters_daily": intake.approx_distinct_submitters_daily,
     "near_duplicate_quotes": intake.near_duplicate_quotes,
     "contact_clusters": intake.contact_clusters,
+    "resubmission_rate_daily": intake.resubmission_rate_daily,
     "export_payloads": delivery.export_payloads,
     "classify_deliveries": delivery.classify_deliveries,
     "delivery_final_status": delivery.delivery_final_status,

@@ -69,14 +69,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def read_stream(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read a folder of Parquet files of table ``name`` as a stream with its fixed schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).format("parquet")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.load(path)
-
-
 CORRUPT_COLUMN = "_corrupt_record"
 
 

@@ -31,6 +31,10 @@ RESPONSE_CASES = [
     (200, '{"a":{"b":1}}]', "connection_error"),
     (200, '{"result":"success","row":17}', "success"),
     (404, "Not Found", "connection_error"),
+    (200, '[{"a":1,"a":2}]', "server_error"),
+    (200, "[1,]", "connection_error"),
+    (200, "[] []", "connection_error"),
+    (200, '[[1],{"b":[2]}]', "server_error"),
 ]
 
 
