@@ -22,7 +22,7 @@ from sluice.plans.sql_fragments import with_ctes as _with
 from sluice.session import new_run_folder
 from sluice.sources.intake_lines import PARSED_COLUMNS, first_line_per_request, parse_lines
 from sluice.sources.tables import read_table
-from sluice.streaming.jobs import run_until_caught_up, source_stream
+from sluice.streaming.jobs import COMPACT_EVERY, run_until_caught_up, source_stream
 from sluice.streaming.state_table import KeyedTable
 
 CHECKED_SCHEMA = (
@@ -63,9 +63,15 @@ class IntakeTables:
     """The keyed outputs of the file intake under one folder."""
 
     def __init__(self, out: str):
-        self.accepted = KeyedTable(f"{out}/accepted", ["submission_id"], CHECKED_SCHEMA)
-        self.quarantine = KeyedTable(f"{out}/quarantine", ["submission_id"], CHECKED_SCHEMA)
-        self.unparseable = KeyedTable(f"{out}/unparseable", ["line_id"], UNPARSEABLE_SCHEMA)
+        self.accepted = KeyedTable(
+            f"{out}/accepted", ["submission_id"], CHECKED_SCHEMA, compact_every=COMPACT_EVERY
+        )
+        self.quarantine = KeyedTable(
+            f"{out}/quarantine", ["submission_id"], CHECKED_SCHEMA, compact_every=COMPACT_EVERY
+        )
+        self.unparseable = KeyedTable(
+            f"{out}/unparseable", ["line_id"], UNPARSEABLE_SCHEMA, compact_every=COMPACT_EVERY
+        )
         self.checkpoint = f"{out}/checkpoint"
 
     def requests(self, spark: SparkSession, before: int | None = None) -> DataFrame:

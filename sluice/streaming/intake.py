@@ -21,7 +21,7 @@ from sluice.operators.normalize import clean_fields
 from sluice.operators.rules import VIOLATION_TYPE
 from sluice.operators.transport import LOG_SCHEMA, Transport, deliver
 from sluice.plans.delivery import payloads
-from sluice.streaming.jobs import run_until_caught_up, source_stream
+from sluice.streaming.jobs import COMPACT_EVERY, run_until_caught_up, source_stream
 from sluice.streaming.state_table import KeyedTable, path_exists
 
 CHECKED_SCHEMA = (
@@ -32,9 +32,15 @@ CHECKED_SCHEMA = (
 
 class IntakeOutputs:
     def __init__(self, out: str):
-        self.accepted = KeyedTable(f"{out}/accepted", ["submission_id"], CHECKED_SCHEMA)
-        self.quarantine = KeyedTable(f"{out}/quarantine", ["submission_id"], CHECKED_SCHEMA)
-        self.payloads = KeyedTable(f"{out}/payloads", ["submission_id"], "submission_id bigint, payload string")
+        self.accepted = KeyedTable(
+            f"{out}/accepted", ["submission_id"], CHECKED_SCHEMA, compact_every=COMPACT_EVERY
+        )
+        self.quarantine = KeyedTable(
+            f"{out}/quarantine", ["submission_id"], CHECKED_SCHEMA, compact_every=COMPACT_EVERY
+        )
+        self.payloads = KeyedTable(
+            f"{out}/payloads", ["submission_id"], "submission_id bigint, payload string", compact_every=COMPACT_EVERY
+        )
         self.log = f"{out}/delivery_log"
         self.outcomes = f"{out}/outcomes"
         self.checkpoint = f"{out}/checkpoint"

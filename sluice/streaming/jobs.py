@@ -42,6 +42,10 @@ from sluice.sources.tables import SCHEMAS
 from sluice.streaming.state_table import KeyedTable
 
 
+# Every this many micro-batches, a state table also writes a snapshot of its rows.
+COMPACT_EVERY = 50
+
+
 @contextmanager
 def _state_partitions(spark: SparkSession, n: int | None):
     """Fix the number of state partitions, which a query keeps from its first run."""
@@ -109,7 +113,7 @@ def stream_latest_language(
     max_files: int | None = None, state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep each user's saved language current; a late, older choice never wins."""
-    table = KeyedTable(f"{out}/state", ["user_id"], LANGUAGE_STATE)
+    table = KeyedTable(f"{out}/state", ["user_id"], LANGUAGE_STATE, compact_every=COMPACT_EVERY)
     stream = latest_language_updates(source_stream(spark, folder, "language_choices", file_glob, max_files))
     run_until_caught_up(stream, lambda df, b: table.write(df, b), f"{out}/checkpoint", state_partitions=state_partitions)
     return table.read(spark)
@@ -125,7 +129,7 @@ def stream_first_seen(
     max_files: int | None = None, state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep first-seen times current; a late event with an earlier time corrects them."""
-    table = KeyedTable(f"{out}/state", ["user_id", "item"], FIRST_SEEN_STATE)
+    table = KeyedTable(f"{out}/state", ["user_id", "item"], FIRST_SEEN_STATE, compact_every=COMPACT_EVERY)
     stream = (
         source_stream(spark, folder, "viewport_events", file_glob, max_files)
         .filter(F.col("visible"))
@@ -147,7 +151,7 @@ def stream_open_field_errors(
     max_files: int | None = None, state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep the set of fields in error current; a field that clears leaves the table."""
-    table = KeyedTable(f"{out}/state", FIELD_KEYS, OPEN_ERRORS_STATE)
+    table = KeyedTable(f"{out}/state", FIELD_KEYS, OPEN_ERRORS_STATE, compact_every=COMPACT_EVERY)
     pos = F.struct("ts", "seq")
     stream = (
         checked_events(source_stream(spark, folder, "field_checks", file_glob, max_files))
@@ -188,7 +192,7 @@ def stream_delivery_status(
     """Classify replies as they are logged and keep each submission's delivery state."""
     from sluice.operators.delivery import attempt_stats
 
-    table = KeyedTable(f"{out}/state", ["submission_id"], DELIVERY_STATE)
+    table = KeyedTable(f"{out}/state", ["submission_id"], DELIVERY_STATE, compact_every=COMPACT_EVERY)
     attempts = classify_replies(
         source_stream(spark, folder, "delivery_log", file_glob, max_files).dropDuplicates(list(LOG_COLUMNS))
     )
@@ -209,7 +213,7 @@ def stream_hourly_accepted(
     max_files: int | None = None, state_partitions: int | None = None,
 ) -> DataFrame:
     """Hourly accepted requests per service; a late row updates the hour of its own ts."""
-    table = KeyedTable(f"{out}/state", ["hour", "service"], HOURLY_STATE)
+    table = KeyedTable(f"{out}/state", ["hour", "service"], HOURLY_STATE, compact_every=COMPACT_EVERY)
     checked = check_requests(
         clean_fields(source_stream(spark, folder, "quote_requests", file_glob, max_files)).dropDuplicates(
             ["submission_id"]
@@ -239,7 +243,7 @@ def stream_pending_quotes(
     Both streams are unioned into one keyed aggregate per submission, so a success
     that arrives before its request still clears it.
     """
-    table = KeyedTable(f"{out}/state", ["submission_id"], PENDING_STATE)
+    table = KeyedTable(f"{out}/state", ["submission_id"], PENDING_STATE, compact_every=COMPACT_EVERY)
     reqs = check_requests(
         clean_fields(source_stream(spark, requests_folder, "quote_requests", requests_glob, max_files))
     ).select(
@@ -282,14 +286,14 @@ FLAGS_STATE = (
 
 def stream_threshold_flags(
     spark: SparkSession, folder: str, out: str, file_glob: str | None = None,
-    max_files: int | None = None, **scan,
+    max_files: int | None = None, compact_every: int = COMPACT_EVERY, **scan,
 ) -> DataFrame:
     """Header flags of readings as they arrive; a late reading corrects its successor.
 
     Each micro-batch recomputes the flags of the users it touches from their stored
     readings plus the new ones, and writes only rows that are new or changed.
     """
-    table = KeyedTable(f"{out}/state", ["seq"], FLAGS_STATE)
+    table = KeyedTable(f"{out}/state", ["seq"], FLAGS_STATE, compact_every=compact_every)
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         new = df.select("seq", "user_id", "ts", "value").dropDuplicates(["seq"])

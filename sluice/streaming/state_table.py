@@ -7,8 +7,12 @@ table never loses or repeats a change.  Readers resolve the table by keeping, pe
 key, the row of the highest batch and dropping keys whose latest row is a deletion;
 that is one aggregate with map-side combine, not a scan per key.
 
-This is a merge-on-read table in plain Parquet; reads cost grows with the number of
-stored change rows, not with the number of live keys.
+This is a merge-on-read table in plain Parquet.  To keep reads bounded, the table
+can be compacted: the resolved rows as of batch ``n`` are written as a snapshot in
+the sibling folder ``<path>_snapshots/upto=<n>``, complete once Spark has written
+its ``_SUCCESS`` marker.  Readers start from the newest complete snapshot and read
+only later batch folders (pruned on ``batch_id``).  Nothing is deleted; old batch
+folders are left to the storage's retention policy.
 """
 
 from __future__ import annotations
@@ -29,13 +33,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def _list_dirs(spark: SparkSession, path: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+
+
 class KeyedTable:
-    """Rows of ``schema`` keyed by ``keys``, stored under ``path`` as per-batch folders."""
+    """Rows of ``schema`` keyed by ``keys``, stored under ``path`` as per-batch folders.
+
+    With ``compact_every``, every that many batches a write also writes a snapshot.
+    """
 
-    def __init__(self, path: str, keys: Sequence[str], schema: StructType | str):
+    def __init__(self, path: str, keys: Sequence[str], schema: StructType | str, compact_every: int | None = None):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
+        self.compact_every = compact_every
+        self.snapshots = f"{self.path}_snapshots"
 
     def _values(self, spark: SparkSession) -> list[str]:
         schema = self.schema if isinstance(self.schema, StructType) else spark.createDataFrame([], self.schema).schema
@@ -46,6 +64,22 @@ class KeyedTable:
         cols = self.keys + self._values(changes.sparkSession)
         flag = (deleted if deleted is not None else F.lit(False)).alias(DELETED)
         changes.select(*cols, flag).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(changes.sparkSession, batch_id)
+
+    def latest_snapshot(self, spark: SparkSession, before: int | None = None) -> int | None:
+        """Batch id of the newest complete snapshot below ``before``, if any."""
+        done = []
+        for name in _list_dirs(spark, self.snapshots):
+            if name.startswith("upto=") and path_exists(spark, f"{self.snapshots}/{name}/_SUCCESS"):
+                n = int(name.split("=", 1)[1])
+                if before is None or n < before:
+                    done.append(n)
+        return max(done, default=None)
+
+    def compact(self, spark: SparkSession, upto: int) -> None:
+        """Write the rows as of batch ``upto`` (inclusive) as a snapshot."""
+        self.read(spark, before=upto + 1).write.mode("overwrite").parquet(f"{self.snapshots}/upto={upto}")
 
     def raw(self, spark: SparkSession) -> DataFrame | None:
         if not path_exists(spark, self.path):
@@ -64,6 +98,12 @@ class KeyedTable:
             return spark.createDataFrame([], self.schema)
         if before is not None:
             raw = raw.filter(F.col("batch_id") < before)
+        snap = self.latest_snapshot(spark, before)
+        if snap is not None:
+            base = spark.read.schema(self.schema).parquet(f"{self.snapshots}/upto={snap}").select(
+                *self.keys, *values, F.lit(False).alias(DELETED), F.lit(snap).alias("batch_id")
+            )
+            raw = base.unionByName(raw.filter(F.col("batch_id") > snap).select(*self.keys, *values, DELETED, "batch_id"))
         latest = raw.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values, DELETED), F.col("batch_id")).alias("_row")
         )

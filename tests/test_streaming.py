@@ -100,7 +100,9 @@ def test_stream_threshold_flags(spark, odd, scratch):
     src = read_table(spark, odd, "viewport_events")
     out = arrive_in_two_runs(
         spark, src, f"{scratch}/in",
-        lambda: jobs.stream_threshold_flags(spark, f"{scratch}/in", f"{scratch}/out", max_files=2, hot_rows=50),
+        lambda: jobs.stream_threshold_flags(
+            spark, f"{scratch}/in", f"{scratch}/out", max_files=2, compact_every=2, hot_rows=50
+        ),
     )
     same(out, threshold_flags(src.dropDuplicates(["seq"])))
 
