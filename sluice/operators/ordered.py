@@ -40,8 +40,15 @@ def hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame:
     )
 
 
-def hot_key_table(df: DataFrame, keys: Sequence[str], hot_rows: int, limit: int = HOT_KEY_LIMIT):
-    """The hot keys and how many there are (counted, up to ``limit + 1``)."""
+def hot_key_table(
+    df: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS, limit: int = HOT_KEY_LIMIT
+) -> tuple[DataFrame, int]:
+    """The hot keys and how many there are (counted, up to ``limit + 1``).
+
+    Any frame with the key columns will do, for example the raw rows before a
+    de-duplication: splitting a key that is not hot costs a little and never
+    changes a result.
+    """
     hot = hot_keys(df, keys, hot_rows)
     return hot, hot.limit(limit + 1).count()
 
@@ -57,6 +64,7 @@ def previous_values(
     prefix: str | None = None,
     hot_rows: int = HOT_KEY_ROWS,
     chunk_micros: int = CHUNK_MICROS,
+    hot: tuple[DataFrame, int] | None = None,
 ) -> DataFrame:
     """Add ``<prefix><value>`` columns: the values of the nearest matching row of the key.
 
@@ -64,7 +72,8 @@ def previous_values(
     a timestamp that defines the chunks of hot keys.  ``only_from`` restricts which
     rows may be the neighbour; ``inclusive`` lets a row be its own neighbour.
     ``direction`` is ``previous`` (nearest earlier row) or ``next`` (nearest later row).
-    Rows without a neighbour get nulls.
+    Rows without a neighbour get nulls.  ``hot`` passes a ``hot_key_table`` found
+    earlier, so several scans over the same keys check for hot keys once.
     """
     if direction not in ("previous", "next"):
         raise ValueError("direction must be 'previous' or 'next'")
@@ -83,7 +92,7 @@ def previous_values(
     def outputs(near: Column) -> list[Column]:
         return [*df.columns, *[near[f"_v{i}"].alias(f"{prefix}{v}") for i, v in enumerate(values)]]
 
-    hot, n_hot = hot_key_table(df, keys, hot_rows)
+    hot, n_hot = hot if hot is not None else hot_key_table(df, keys, hot_rows)
     if n_hot == 0:
         w = Window.partitionBy(*keys).orderBy(*sort).rowsBetween(Window.unboundedPreceding, frame_end)
         return df.select(*outputs(pick(cand).over(w)))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.text import blank_if_null, seconds_between, utc_day
-from sluice.operators.ordered import previous_values
+from sluice.operators.ordered import HOT_KEY_ROWS, hot_key_table, previous_values
 from sluice.operators.rules import ADVISORY_RULES, FORM_FIELDS, field_code
 from sluice.plans.sql_fragments import FIELD_CTES
 from sluice.plans.sql_fragments import day as _day
@@ -93,12 +93,20 @@ def field_error_rates(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _with_hot_keys(events: DataFrame, scan: dict) -> dict:
+    """Find the hot (form, field) keys once, on the raw events, for every scan that follows."""
+    if "hot" not in scan:
+        scan = {**scan, "hot": hot_key_table(events, KEYS, scan.get("hot_rows", HOT_KEY_ROWS))}
+    return scan
+
+
 def transitions(events: DataFrame, **scan) -> DataFrame:
     """State-changing events with ``was_error``, the state just before each of them.
 
     Only blurs and valid events can change the state, and the state before one of
     them is whether the previous such event was an invalid blur.
     """
+    scan = _with_hot_keys(events, scan)
     deciding = events.dropDuplicates(["seq"]).filter((F.col("kind") == "blur") | ~F.col("invalid")).withColumn(
         "err_after", (F.col("kind") == "blur") & F.col("invalid")
     )
@@ -107,7 +115,7 @@ def transitions(events: DataFrame, **scan) -> DataFrame:
 
 
 def error_transitions(events: DataFrame, **scan) -> DataFrame:
-    t = transitions(events, **scan)
+    t = transitions(events, **_with_hot_keys(events, scan))
     was, after = F.col("was_error"), F.col("err_after")
     counts = t.groupBy("field").agg(
         F.count(F.when(~was & after, 1)).alias("raised"),
@@ -134,6 +142,7 @@ def error_transitions_by_field(spark: SparkSession, root: str) -> DataFrame:
 
 def error_episodes(events: DataFrame, **scan) -> DataFrame:
     """Completed periods in error: from the raising event to the next valid event."""
+    scan = _with_hot_keys(events, scan)
     t = transitions(events, **scan)
     with_end = previous_values(
         t, KEYS, ["ts", "seq"], ["ts"], only_from=~F.col("invalid"), direction="next", prefix="end_", **scan

@@ -15,7 +15,7 @@ from sluice.operators.localization import (
     lookup_text,
     sender_locale,
 )
-from sluice.operators.ordered import previous_values
+from sluice.operators.ordered import hot_key_table, previous_values
 from sluice.plans import inputs
 from sluice.plans.sql_fragments import CLASSIFIED, INTAKE_CTES, LOCALE_CTES
 from sluice.plans.sql_fragments import day as _day
@@ -122,12 +122,9 @@ def unsupported_locale_values(spark: SparkSession, root: str) -> DataFrame:
 
 def language_switch_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per user: choices made, choices that changed the language, distinct values used."""
-    choices = (
-        read_table(spark, root, "language_choices")
-        .dropDuplicates(["seq"])
-        .select("user_id", "ts", "seq", blank_if_null("lang").alias("lang"))
-    )
-    with_prev = previous_values(choices, ["user_id"], ["ts", "seq"], ["lang"])
+    raw = read_table(spark, root, "language_choices")
+    choices = raw.dropDuplicates(["seq"]).select("user_id", "ts", "seq", blank_if_null("lang").alias("lang"))
+    with_prev = previous_values(choices, ["user_id"], ["ts", "seq"], ["lang"], hot=hot_key_table(raw, ["user_id"]))
     changed = F.col("prev_lang").isNotNull() & (F.col("lang") != F.col("prev_lang"))
     return with_prev.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("choices"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.text import seconds_between, utc_day
-from sluice.operators.ordered import previous_values
+from sluice.operators.ordered import hot_key_table, previous_values
 from sluice.plans import inputs
 from sluice.plans.sql_fragments import FIRST_SEEN, FLAGS, INTAKE_CTES, LOCALE_CTES
 from sluice.plans.sql_fragments import day as _day
@@ -70,7 +70,8 @@ def threshold_flags(events: DataFrame, low: float = ABOVE_THRESHOLD, high: float
 
 def scroll_threshold_flags(spark: SparkSession, root: str) -> DataFrame:
     """Header flags of each distinct scroll reading."""
-    return threshold_flags(viewport(spark, root).dropDuplicates(["seq"]))
+    events = viewport(spark, root)
+    return threshold_flags(events.dropDuplicates(["seq"]), hot=hot_key_table(events, ["user_id"]))
 
 
 def scroll_summary_by_user(spark: SparkSession, root: str) -> DataFrame:
