@@ -158,8 +158,12 @@ def request_locale_as_of(spark: SparkSession, root: str) -> DataFrame:
             F.lit(None).cast("bigint").alias("submission_id"),
         )
     )
+    senders = read_table(spark, root, "quote_requests").select("user_id").unionByName(
+        read_table(spark, root, "language_choices").select("user_id")
+    )
     scanned = previous_values(
-        events, ["user_id"], ["ts", "kind", "seq"], ["lang"], only_from=F.col("kind") == 0, inclusive=False
+        events, ["user_id"], ["ts", "kind", "seq"], ["lang"], only_from=F.col("kind") == 0, inclusive=False,
+        hot=hot_key_table(senders, ["user_id"]),
     ).filter(F.col("kind") == 1).select("submission_id", F.col("prev_lang").alias("saved"))
     has_sel = read_table(spark, root, "visitors").select("user_id", "has_selector")
     resolved = (
