@@ -41,3 +41,11 @@ JSON_SCALAR = r'\A(?:""|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|
 
 # JSON insignificant white space.
 JSON_WHITESPACE = " \t\n\r"
+
+# The same checks for a value whose JavaScript white space has been folded to plain
+# spaces (``fold_js_whitespace``).  Folding is one character for one character, so
+# lengths and positions are unchanged, and the character classes become small
+# ASCII sets that match much faster than the Unicode ranges above.
+BLOCKING_PHONE_FOLDED = r"\A[0-9+\- ]*+\z"
+ADVISORY_EMAIL_FOLDED = r"\A[^ @]++@[^ @][^ @.]*+\.[^ @]++\z"
+ADVISORY_PHONE_FOLDED = r"\A\+?[0-9 ()\-]{10,}+\z"

@@ -39,6 +39,11 @@ def js_trim(c: Column | str) -> Column:
     return F.btrim(col_of(c), F.lit(JS_WHITESPACE))
 
 
+def fold_js_whitespace(c: Column | str) -> Column:
+    """Replace every JavaScript white-space character by a plain space, one for one."""
+    return F.translate(col_of(c), JS_WHITESPACE, " " * len(JS_WHITESPACE))
+
+
 def utf16_units(c: Column | str) -> Column:
     """Length in UTF-16 code units, the unit of ``minlength``/``maxlength``.
 

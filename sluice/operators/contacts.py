@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from sluice.functions.patterns import ADVISORY_EMAIL
-from sluice.functions.text import js_trim
+from sluice.functions.patterns import ADVISORY_EMAIL_FOLDED
+from sluice.functions.text import fold_js_whitespace, js_trim
 
 # Two requests are resubmissions when at most this many seconds apart.
 RESUBMIT_SECONDS = 600
@@ -31,7 +31,7 @@ RESUBMIT_SECONDS = 600
 def email_key(email: Column) -> Column:
     """Trimmed, lower-cased e-mail when it passes the page's e-mail check, else null."""
     t = js_trim(email)
-    return F.when(t.rlike(ADVISORY_EMAIL), F.lower(t))
+    return F.when(fold_js_whitespace(t).rlike(ADVISORY_EMAIL_FOLDED), F.lower(t))
 
 
 def near_duplicates(requests: DataFrame, seconds: int = RESUBMIT_SECONDS) -> DataFrame:

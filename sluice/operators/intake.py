@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.operators.rules import ADVISORY_RULES, BLOCKING_RULES, FORM_FIELDS, violations
+from sluice.operators.rules import ADVISORY_RULES, BLOCKING_RULES, FORM_FIELDS, with_violations
 
 REQUEST_COLUMNS = ("submission_id", "ts", "user_id", *FORM_FIELDS)
 
@@ -17,9 +17,8 @@ def check_requests(cleaned: DataFrame) -> DataFrame:
 
     ``reasons`` lists ``(field, code)`` in form order and is empty for accepted rows.
     """
-    return (
-        cleaned.select(*REQUEST_COLUMNS, violations(BLOCKING_RULES).alias("reasons"))
-        .select(*REQUEST_COLUMNS, (F.size("reasons") == 0).alias("accepted"), "reasons")
+    return with_violations(cleaned.select(*REQUEST_COLUMNS), BLOCKING_RULES, "reasons").select(
+        *REQUEST_COLUMNS, (F.size("reasons") == 0).alias("accepted"), "reasons"
     )
 
 
@@ -30,7 +29,7 @@ def check_requests_strict(cleaned: DataFrame) -> DataFrame:
     """
     def tagged(rules):
         return F.transform(
-            violations(rules),
+            F.col(f"_{rules.name}"),
             lambda r: F.struct(
                 r["field"].alias("field"), r["code"].alias("code"), F.lit(rules.name).alias("rule_set")
             ),
@@ -47,8 +46,11 @@ def check_requests_strict(cleaned: DataFrame) -> DataFrame:
         ),
     )
     reasons = F.transform(F.array_sort(ranked), lambda x: x["r"]).cast(STRICT_REASON_TYPE)
+    both_sets = with_violations(
+        with_violations(cleaned.select(*REQUEST_COLUMNS), BLOCKING_RULES, "_blocking"), ADVISORY_RULES, "_advisory"
+    )
     return (
-        cleaned.select(*REQUEST_COLUMNS, reasons.alias("reasons"))
+        both_sets.select(*REQUEST_COLUMNS, reasons.alias("reasons"))
         .select(*REQUEST_COLUMNS, (F.size("reasons") == 0).alias("accepted"), "reasons")
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions import patterns as P
-from sluice.functions.text import js_trim, utf16_units
+from sluice.functions.text import fold_js_whitespace, js_trim, utf16_units
 
 Check = tuple[str, Callable[[Column], Column]]
 
@@ -67,7 +67,7 @@ BLOCKING_RULES = RuleSet(
             ("type_mismatch", lambda v: ~v.rlike(P.BLOCKING_EMAIL)),
         )),
         FieldRule("phone", (
-            ("pattern_mismatch", lambda v: ~v.rlike(P.BLOCKING_PHONE)),
+            ("pattern_mismatch", lambda v: ~fold_js_whitespace(v).rlike(P.BLOCKING_PHONE_FOLDED)),
         )),
         FieldRule("service", (
             ("value_missing", _empty),
@@ -87,10 +87,10 @@ ADVISORY_RULES = RuleSet(
         FieldRule("name", (("required", _empty),)),
         FieldRule("email", (
             ("required", _empty),
-            ("bad_email", lambda v: ~v.rlike(P.ADVISORY_EMAIL)),
+            ("bad_email", lambda v: ~fold_js_whitespace(v).rlike(P.ADVISORY_EMAIL_FOLDED)),
         )),
         FieldRule("phone", (
-            ("bad_phone", lambda v: (v != F.lit("")) & ~v.rlike(P.ADVISORY_PHONE)),
+            ("bad_phone", lambda v: (v != F.lit("")) & ~fold_js_whitespace(v).rlike(P.ADVISORY_PHONE_FOLDED)),
         )),
         FieldRule("service", (("required", _empty),)),
         FieldRule("message", ()),
@@ -111,17 +111,43 @@ def field_code(rules: RuleSet, name: str, value: Column) -> Column:
     return expr
 
 
+def checked_fields(rules: RuleSet, fields: Sequence[str] = FORM_FIELDS) -> list[str]:
+    return [f for f in fields if rules.rule(f) is not None and rules.rule(f).checks]
+
+
+def code_columns(df: DataFrame, rules: RuleSet, prefix: str, fields: Sequence[str] = FORM_FIELDS) -> DataFrame:
+    """Add ``<prefix><field>``: each field's first failing code, computed once per row."""
+    return df.withColumns({f"{prefix}{f}": field_code(rules, f, F.col(f)) for f in checked_fields(rules, fields)})
+
+
+def violations_from(prefix: str, rules: RuleSet, fields: Sequence[str] = FORM_FIELDS) -> Column:
+    """``array<struct<field, code>>`` built from code columns, in form order; empty when none fail."""
+    items = [
+        F.when(F.col(f"{prefix}{f}").isNotNull(), F.struct(F.lit(f).alias("field"), F.col(f"{prefix}{f}").alias("code")))
+        for f in checked_fields(rules, fields)
+    ]
+    return F.array_compact(F.array(*items)).cast(VIOLATION_TYPE)
+
+
+def with_violations(df: DataFrame, rules: RuleSet, out: str, fields: Sequence[str] = FORM_FIELDS) -> DataFrame:
+    """Add ``out``, the failing ``(field, code)`` pairs; the codes are a projection of their own."""
+    prefix = f"_{rules.name}_"
+    coded = code_columns(df, rules, prefix, fields)
+    return coded.withColumn(out, violations_from(prefix, rules, fields)).drop(
+        *[f"{prefix}{f}" for f in checked_fields(rules, fields)]
+    )
+
+
 def violations(rules: RuleSet, fields: Sequence[str] = FORM_FIELDS) -> Column:
-    """``array<struct<field, code>>`` of failing fields, in form order; empty when none fail."""
+    """``array<struct<field, code>>`` of failing fields, in form order, as a single expression."""
     items = [
         F.when(code.isNotNull(), F.struct(F.lit(f).alias("field"), code.alias("code")))
-        for f in fields
+        for f in checked_fields(rules, fields)
         for code in [field_code(rules, f, F.col(f))]
-        if rules.rule(f) is not None and rules.rule(f).checks
     ]
     return F.array_compact(F.array(*items)).cast(VIOLATION_TYPE)
 
 
 def violation_rows(df: DataFrame, rules: RuleSet, key: str = "submission_id") -> DataFrame:
     """One ``(key, field, code)`` row per failing field of each row."""
-    return df.select(key, F.inline(violations(rules)))
+    return with_violations(df.select(key, *FORM_FIELDS), rules, "_v").select(key, F.inline("_v"))

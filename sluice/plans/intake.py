@@ -25,7 +25,7 @@ from sluice.operators.rules import (
     FORM_FIELDS,
     field_code,
     violation_rows,
-    violations,
+    with_violations,
 )
 from sluice.plans import inputs
 from sluice.plans.sql_fragments import INTAKE_CTES, PER_FIELD, WS_CHARS
@@ -80,7 +80,8 @@ def quarantine_reason_counts(spark: SparkSession, root: str) -> DataFrame:
     """Daily rejected requests per field and blocking code."""
     n = inputs.normalized(spark, root)
     return (
-        n.select("submission_id", utc_day("ts").alias("day"), F.inline(violations(BLOCKING_RULES)))
+        with_violations(n, BLOCKING_RULES, "_v")
+        .select("submission_id", utc_day("ts").alias("day"), F.inline("_v"))
         .groupBy("day", "field", "code")
         .agg(F.count(F.lit(1)).alias("requests"))
     )
@@ -90,7 +91,8 @@ def advisory_reason_counts(spark: SparkSession, root: str) -> DataFrame:
     """Daily requests per field and advisory code."""
     n = inputs.normalized(spark, root)
     return (
-        n.select("submission_id", utc_day("ts").alias("day"), F.inline(violations(ADVISORY_RULES)))
+        with_violations(n, ADVISORY_RULES, "_v")
+        .select("submission_id", utc_day("ts").alias("day"), F.inline("_v"))
         .groupBy("day", "field", "code")
         .agg(F.count(F.lit(1)).alias("requests"))
     )
