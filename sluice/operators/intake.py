@@ -55,10 +55,6 @@ def check_requests_strict(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def accepted_rows(checked: DataFrame) -> DataFrame:
-    return checked.filter("accepted").select(*REQUEST_COLUMNS)
-
-
 def write_split(checked: DataFrame, accepted_path: str, quarantine_path: str) -> None:
     """Write accepted rows and the quarantine (with reasons) as two Parquet tables.
 

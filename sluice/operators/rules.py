@@ -138,16 +138,6 @@ def with_violations(df: DataFrame, rules: RuleSet, out: str, fields: Sequence[st
     )
 
 
-def violations(rules: RuleSet, fields: Sequence[str] = FORM_FIELDS) -> Column:
-    """``array<struct<field, code>>`` of failing fields, in form order, as a single expression."""
-    items = [
-        F.when(code.isNotNull(), F.struct(F.lit(f).alias("field"), code.alias("code")))
-        for f in checked_fields(rules, fields)
-        for code in [field_code(rules, f, F.col(f))]
-    ]
-    return F.array_compact(F.array(*items)).cast(VIOLATION_TYPE)
-
-
 def violation_rows(df: DataFrame, rules: RuleSet, key: str = "submission_id") -> DataFrame:
     """One ``(key, field, code)`` row per failing field of each row."""
     return with_violations(df.select(key, *FORM_FIELDS), rules, "_v").select(key, F.inline("_v"))
