@@ -1,9 +1,10 @@
 """File-channel jobs: parse intake lines, report their lateness, and run the full intake.
 
-``intake_lines_to_requests`` processes each line once: its stream checkpoint records
+``intake_lines_to_requests`` processes each line once: its stream checkpoints record
 which input files were handled, so a rerun or a restart after a failure only reads
 new files.  A request keeps the line with the least ``line_id`` even when that line
-arrives in a later run, because requests are upserted into keyed tables.
+arrives in a later run: the least line per request lives in the stream's state and
+requests are upserted into keyed tables.
 """
 
 from __future__ import annotations
@@ -82,37 +83,33 @@ def process_lines(spark: SparkSession, folder: str, out: str, file_glob: str | N
                   max_files: int | None = None) -> DataFrame:
     """Run the file intake over new line files in ``folder``; return all requests so far.
 
-    Per micro-batch: lines that do not parse go to ``unparseable``; the valid ones are
-    reduced to the least ``line_id`` per request, compared with the stored line of
-    each request, cleaned and checked, and upserted into ``accepted`` or
-    ``quarantine`` (removing the request from the other table).
+    Two queries read the same files, each with its own checkpoint.  One writes the
+    lines that do not parse to ``unparseable``.  The other keeps, in the state
+    store, the least ``line_id`` of each request (a ``min`` of the line's struct,
+    so a smaller line arriving later wins); every micro-batch cleans and checks the
+    requests whose line changed and upserts them into ``accepted`` or
+    ``quarantine``, removing them from the other table.
     """
     tables = IntakeTables(out)
+    parsed = parse_lines(source_stream(spark, folder, "intake_lines", file_glob, max_files))
+
+    run_until_caught_up(
+        parsed.filter(~F.col("valid")).select("line_id", "received_at", "line"),
+        lambda df, b: tables.unparseable.write(df, b),
+        f"{tables.checkpoint}/unparseable",
+        mode="append",
+    )
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(df).persist()
+        checked = check_requests(clean_fields(df)).join(df.select("submission_id", "line_id"), "submission_id")
+        staged = checked.persist()
         try:
-            tables.unparseable.write(
-                parsed.filter(~F.col("valid")).select("line_id", "received_at", "line"), batch_id
-            )
-            new = first_line_per_request(parsed)
-            stored = tables.requests(spark, before=batch_id).select(
-                "submission_id", F.col("line_id").alias("_stored_line")
-            )
-            winners = new.join(stored, "submission_id", "left").filter(
-                F.col("_stored_line").isNull() | (F.col("line_id") < F.col("_stored_line"))
-            )
-            checked = check_requests(clean_fields(winners)).join(
-                winners.select("submission_id", "line_id"), "submission_id"
-            ).persist()
-            tables.accepted.write(checked, batch_id, deleted=~F.col("accepted"))
-            tables.quarantine.write(checked, batch_id, deleted=F.col("accepted"))
-            checked.unpersist()
+            tables.accepted.write(staged, batch_id, deleted=~F.col("accepted"))
+            tables.quarantine.write(staged, batch_id, deleted=F.col("accepted"))
         finally:
-            parsed.unpersist()
+            staged.unpersist()
 
-    run_until_caught_up(source_stream(spark, folder, "intake_lines", file_glob, max_files), on_batch,
-                        tables.checkpoint, mode="append")
+    run_until_caught_up(first_line_per_request(parsed), on_batch, f"{tables.checkpoint}/requests")
     return tables.requests(spark).select(*REQUEST_COLUMNS, "accepted", "reasons")
 
 
