@@ -298,7 +298,7 @@ def stream_threshold_flags(
     def on_batch(df: DataFrame, batch_id: int) -> None:
         new = df.select("seq", "user_id", "ts", "value").dropDuplicates(["seq"])
         users = new.select("user_id").distinct()
-        stored = table.read(spark, before=batch_id).join(users, "user_id", "left_semi")
+        stored = table.read(spark, before=batch_id, only=users)
         readings = stored.select("seq", "user_id", "ts", "value").unionByName(new).dropDuplicates(["seq"])
         flags = threshold_flags(readings, **scan)
         old = stored.select(

@@ -86,11 +86,13 @@ class KeyedTable:
             return None
         return spark.read.parquet(self.path)
 
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The current rows: the latest write per key, without deleted keys.
 
         ``before`` limits the view to batches below that id, which is what a batch
-        that is being (re)processed must see of the table.
+        that is being (re)processed must see of the table.  ``only`` keeps the rows
+        matching it on its columns before the latest versions are resolved; those
+        columns must never change for a key (a reading's user, say).
         """
         values = self._values(spark)
         raw = self.raw(spark)
@@ -104,6 +106,8 @@ class KeyedTable:
                 *self.keys, *values, F.lit(False).alias(DELETED), F.lit(snap).alias("batch_id")
             )
             raw = base.unionByName(raw.filter(F.col("batch_id") > snap).select(*self.keys, *values, DELETED, "batch_id"))
+        if only is not None:
+            raw = raw.join(only, only.columns, "left_semi")
         latest = raw.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values, DELETED), F.col("batch_id")).alias("_row")
         )
