@@ -55,20 +55,27 @@ def check_requests_strict(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def write_split(checked: DataFrame, accepted_path: str, quarantine_path: str) -> None:
-    """Write accepted rows and the quarantine (with reasons) as two Parquet tables.
+def accepted_path(out: str) -> str:
+    """The accepted table of a split written under ``out``."""
+    return f"{out.rstrip('/')}/accepted=true"
 
-    Both are overwritten as a whole, so running the job again on the same input
-    leaves them unchanged.  The checked rows are computed once and reused.
+
+def quarantine_path(out: str) -> str:
+    """The quarantine table (rows with their reasons) of a split written under ``out``."""
+    return f"{out.rstrip('/')}/accepted=false"
+
+
+def write_split(checked: DataFrame, out: str) -> None:
+    """Write accepted rows and the quarantine as two tables in one pass over the data.
+
+    The rows are written partitioned by ``accepted``, so ``accepted_path(out)`` and
+    ``quarantine_path(out)`` are two Parquet tables of the same schema and nothing
+    is cached.  ``out`` is overwritten as a whole, so running the job again on the
+    same input leaves both tables unchanged.
     """
-    staged = checked.persist()
-    try:
-        staged.filter("accepted").write.mode("overwrite").parquet(accepted_path)
-        staged.filter(~F.col("accepted")).write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        staged.unpersist()
+    checked.write.mode("overwrite").partitionBy("accepted").parquet(out)
 
 
-def read_split(spark, accepted_path: str, quarantine_path: str) -> DataFrame:
+def read_split(spark, out: str) -> DataFrame:
     """Both written tables together, as one checked DataFrame."""
-    return spark.read.parquet(accepted_path).unionByName(spark.read.parquet(quarantine_path))
+    return spark.read.parquet(out).withColumn("accepted", F.col("accepted").cast("boolean"))

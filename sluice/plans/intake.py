@@ -54,10 +54,10 @@ def advisory_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_quote_intake(checked: DataFrame, out: str) -> DataFrame:
-    """Write ``accepted`` and ``quarantine`` tables under ``out`` and return both together."""
+    """Write the accepted table and the quarantine under ``out`` and return both together."""
     spark = checked.sparkSession
-    write_split(checked, f"{out}/accepted", f"{out}/quarantine")
-    return read_split(spark, f"{out}/accepted", f"{out}/quarantine")
+    write_split(checked, out)
+    return read_split(spark, out).select(*checked.columns)
 
 
 def quote_intake_batch(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -123,3 +123,22 @@ def test_split_partitions_the_input(spark):
         ("name", "blocking"), ("name", "advisory"), ("email", "blocking"),
     ]
     assert all(strict[i].accepted <= checked[i].accepted for i in checked)
+
+
+def test_split_tables_are_written_once_and_rerun_safely(spark, data_dir, scratch):
+    import os
+
+    from sluice.operators.intake import accepted_path, quarantine_path
+    from sluice.plans.intake import quote_intake_batch
+
+    root = os.path.join(data_dir, "odd")
+    out = f"{scratch}/split"
+    first = quote_intake_batch(spark, root, out=out).count()
+    n_acc = spark.read.parquet(accepted_path(out)).count()
+    n_q = spark.read.parquet(quarantine_path(out)).count()
+    again = quote_intake_batch(spark, root, out=out)
+    assert spark.read.parquet(accepted_path(out)).count() == n_acc
+    assert spark.read.parquet(quarantine_path(out)).count() == n_q
+    assert first == again.count() == n_acc + n_q
+    assert again.select("submission_id").distinct().count() == n_acc + n_q
+    assert spark.read.parquet(quarantine_path(out)).filter("size(reasons) = 0").count() == 0
