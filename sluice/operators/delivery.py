@@ -84,6 +84,16 @@ def classify_deliveries(log: DataFrame) -> DataFrame:
     return classify_replies(log.select(*LOG_COLUMNS).distinct())
 
 
+def delivered_ids(log: DataFrame) -> DataFrame:
+    """Submissions with at least one successful attempt, one row each.
+
+    Only a 2xx reply can be a success, so that filter runs first (and reaches the
+    Parquet scan); repeated log rows need no de-duplication for an existence test.
+    """
+    replies = log.filter(F.col("status").between(200, 299)).select(*LOG_COLUMNS)
+    return classify_replies(replies).filter(F.col("outcome") == "success").select("submission_id").distinct()
+
+
 def attempt_stats(classified: DataFrame) -> DataFrame:
     """Per submission: attempts, first and last attempt, first success and final state.
 

@@ -9,6 +9,7 @@ from sluice.functions.json import js_json_object
 from sluice.functions.text import seconds_between, utc_day, utc_month
 from sluice.operators.delivery import (
     attempt_stats,
+    delivered_ids,
     failures_before_first_success,
     final_status,
     pending,
@@ -21,6 +22,7 @@ from sluice.plans.sql_fragments import month as _month
 from sluice.plans.sql_fragments import seconds as _seconds
 from sluice.plans.sql_fragments import with_ctes as _with
 from sluice.session import new_run_folder
+from sluice.sources.tables import read_table
 
 
 # Microsecond ISO-8601 with offset, so written timestamps read back unchanged.
@@ -132,13 +134,7 @@ def delivery_outcome_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def _delivered_flags(spark: SparkSession, root: str) -> DataFrame:
     """Checked requests with ``delivered``: accepted and at least one successful attempt."""
-    delivered = (
-        inputs.classified(spark, root)
-        .filter(F.col("outcome") == "success")
-        .select("submission_id")
-        .distinct()
-        .withColumn("_success", F.lit(True))
-    )
+    delivered = delivered_ids(read_table(spark, root, "delivery_log")).withColumn("_success", F.lit(True))
     return (
         inputs.checked(spark, root)
         .select("submission_id", "ts", "user_id", "service", "accepted")
