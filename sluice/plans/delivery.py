@@ -76,6 +76,35 @@ def resend_queue(spark: SparkSession, root: str, path: str | None = None) -> Dat
     )
 
 
+# Upper bounds, in hours, of the waiting-time buckets of the backlog report.
+BACKLOG_BUCKETS = ((1, "under 1 hour"), (24, "1 to 24 hours"), (168, "1 to 7 days"))
+BACKLOG_OLDEST = "over 7 days"
+
+
+def delivery_backlog_by_age(spark: SparkSession, root: str) -> DataFrame:
+    """Pending accepted requests by how long they have waited, to size resend jobs.
+
+    Waiting time is measured up to the latest time seen in the request table or
+    the delivery log, so the report is the same whenever it is run on the same
+    tables.  Each bucket reports its requests and its oldest request time.
+    """
+    log = read_table(spark, root, "delivery_log")
+    reqs = inputs.requests(spark, root)
+    # One scalar: the latest time in either table, in epoch microseconds.
+    latest = F.max(F.unix_micros("ts")).alias("t")
+    as_of = reqs.select(latest).unionByName(log.select(latest)).agg(F.max("t").alias("as_of")).first()["as_of"]
+    pend = pending_quotes(spark, root).select("submission_id", "ts")
+    hours = (F.lit(as_of) - F.unix_micros("ts")) / F.lit(3_600_000_000.0)
+    bucket = F.when(hours < BACKLOG_BUCKETS[0][0], BACKLOG_BUCKETS[0][1])
+    for limit, label in BACKLOG_BUCKETS[1:]:
+        bucket = bucket.when(hours < limit, label)
+    bucket = bucket.otherwise(BACKLOG_OLDEST)
+    return (
+        pend.groupBy(bucket.alias("age"))
+        .agg(F.count(F.lit(1)).alias("pending"), F.min("ts").alias("oldest_ts"))
+    )
+
+
 def delivery_latency(spark: SparkSession, root: str) -> DataFrame:
     """Time from each accepted request to its first successful delivery."""
     acc = inputs.accepted(spark, root).select("submission_id", "ts")
@@ -322,3 +351,20 @@ SELECT 'never_attempted', submission_id, 0 FROM checked
 WHERE accepted AND submission_id NOT IN (SELECT submission_id FROM stats)
 """,
 )
+
+DELIVERY_BACKLOG_BY_AGE_SQL = _with(
+    _BOTH_CTES + [
+        ("pend", """
+SELECT c.submission_id, c.ts FROM checked c LEFT JOIN stats s USING (submission_id)
+WHERE c.accepted AND s.first_success_ts IS NULL
+"""),
+        ("as_of", "SELECT greatest((SELECT max(ts) FROM quote_requests), (SELECT max(ts) FROM delivery_log)) AS as_of"),
+    ],
+    f"""
+SELECT CASE WHEN h < 1 THEN 'under 1 hour' WHEN h < 24 THEN '1 to 24 hours' WHEN h < 168 THEN '1 to 7 days'
+            ELSE 'over 7 days' END AS age,
+  count(*) AS pending, min(ts) AS oldest_ts
+FROM (SELECT p.ts, {_seconds('a.as_of', 'p.ts')} / 3600.0 AS h FROM pend p, as_of a)
+GROUP BY 1
+""",
+)

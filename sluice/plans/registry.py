@@ -46,6 +46,7 @@ JOBS: dict[str, Job] = {
     "intake_funnel_daily": delivery.intake_funnel_daily,
     "monthly_intake_report": delivery.monthly_intake_report,
     "delivery_orphans": delivery.delivery_orphans,
+    "delivery_backlog_by_age": delivery.delivery_backlog_by_age,
     "load_catalog": locale.load_catalog,
     "catalog_gaps": locale.catalog_gaps,
     "latest_language": locale.latest_language,
