@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.operators.rules import ADVISORY_RULES, BLOCKING_RULES, FORM_FIELDS, with_violations
+from sluice.operators.rules import ADVISORY_RULES, BLOCKING_RULES, FORM_FIELDS, RuleSet, with_violations
 
 REQUEST_COLUMNS = ("submission_id", "ts", "user_id", *FORM_FIELDS)
 
 STRICT_REASON_TYPE = "array<struct<field:string,code:string,rule_set:string>>"
 
 
-def check_requests(cleaned: DataFrame) -> DataFrame:
-    """Add ``accepted`` and ``reasons``: only the markup's blocking constraints reject.
+def check_requests(cleaned: DataFrame, rules: RuleSet = BLOCKING_RULES) -> DataFrame:
+    """Add ``accepted`` and ``reasons``: only ``rules`` (the markup's blocking constraints) reject.
 
     ``reasons`` lists ``(field, code)`` in form order and is empty for accepted rows.
     """
-    return with_violations(cleaned.select(*REQUEST_COLUMNS), BLOCKING_RULES, "reasons").select(
+    return with_violations(cleaned.select(*REQUEST_COLUMNS), rules, "reasons").select(
         *REQUEST_COLUMNS, (F.size("reasons") == 0).alias("accepted"), "reasons"
     )
 
@@ -55,6 +55,11 @@ def check_requests_strict(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def split_submissions(cleaned: DataFrame, strict: bool = False) -> DataFrame:
+    """Checked requests; with ``strict`` the advisory checks reject as well."""
+    return check_requests_strict(cleaned) if strict else check_requests(cleaned)
+
+
 def accepted_path(out: str) -> str:
     """The accepted table of a split written under ``out``."""
     return f"{out.rstrip('/')}/accepted=true"

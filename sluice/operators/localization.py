@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.text import blank_if_null
+from sluice.operators.keyed import latest_values
 
 DEFAULT_LOCALE = "es"
 NO_SELECTOR_LOCALE = "en"
@@ -35,10 +36,8 @@ def latest_language(choices: DataFrame) -> DataFrame:
     ``max`` of a ``(ts, seq, lang)`` struct is exact under repeats and arrival order,
     and its partial aggregate keeps a heavy user from landing in one task.
     """
-    last = F.max(F.struct("ts", "seq", blank_if_null("lang").alias("lang"))).alias("last")
-    return choices.groupBy("user_id").agg(last).select(
-        "user_id", F.col("last.lang").alias("lang"), F.col("last.ts").alias("ts"), F.col("last.seq").alias("seq")
-    )
+    blanked = choices.withColumn("lang", blank_if_null("lang"))
+    return latest_values(blanked, ["user_id"], ["ts", "seq"], ["lang"]).select("user_id", "lang", "ts", "seq")
 
 
 def catalog_locales(catalog: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.text import seconds_between, utc_day
+from sluice.operators.keyed import first_values
 from sluice.operators.ordered import hot_key_table, previous_values
 from sluice.plans import inputs
 from sluice.plans.sql_fragments import FIRST_SEEN, FLAGS, INTAKE_CTES, LOCALE_CTES
@@ -24,17 +25,16 @@ def viewport(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "viewport_events")
 
 
-def first_seen(events: DataFrame) -> DataFrame:
-    """First visible event per ``(user_id, item)``: least ts, then least seq at that ts.
+def first_seen(events: DataFrame, keys: tuple[str, ...] = ("user_id", "item"), condition=None) -> DataFrame:
+    """First event per key meeting ``condition`` (default: visible): least ts, then least seq.
 
     A ``min`` of ``(ts, seq)`` is exact under repeats and any arrival order, and
-    its partial aggregate keeps a heavy user spread over many tasks.
+    its partial aggregate keeps a heavy user spread over many tasks.  Later events
+    never undo a first sighting.
     """
-    return (
-        events.filter(F.col("visible"))
-        .groupBy("user_id", "item")
-        .agg(F.min(F.struct("ts", "seq")).alias("_f"))
-        .select("user_id", "item", F.col("_f.ts").alias("first_ts"), F.col("_f.seq").alias("first_seq"))
+    cond = F.col("visible") if condition is None else condition
+    return first_values(events, list(keys), ["ts", "seq"], condition=cond).select(
+        *keys, F.col("ts").alias("first_ts"), F.col("seq").alias("first_seq")
     )
 
 

@@ -20,12 +20,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.text import blank_if_null, utc_hour
+from sluice.functions.text import utc_hour
 from sluice.operators.delivery import LOG_COLUMNS, classify_replies
 from sluice.operators.intake import check_requests
 from sluice.operators.normalize import clean_fields
 from sluice.plans.field_checks import KEYS as FIELD_KEYS, checked_events
-from sluice.plans.viewport import threshold_flags
+from sluice.operators.localization import latest_language
+from sluice.plans.viewport import first_seen, threshold_flags
 from sluice.plans.sql_fragments import (
     ATTEMPT_STATS,
     CLASSIFIED,
@@ -102,10 +103,8 @@ LANGUAGE_STATE = "user_id bigint, lang string, ts timestamp, seq bigint"
 
 
 def latest_language_updates(choices: DataFrame) -> DataFrame:
-    last = F.max(F.struct("ts", "seq", blank_if_null("lang").alias("lang"))).alias("last")
-    return choices.groupBy("user_id").agg(last).select(
-        "user_id", F.col("last.lang").alias("lang"), F.col("last.ts").alias("ts"), F.col("last.seq").alias("seq")
-    )
+    """The batch reduction of saved languages; on a stream it runs as a stateful aggregate."""
+    return latest_language(choices)
 
 
 def stream_latest_language(
@@ -130,13 +129,7 @@ def stream_first_seen(
 ) -> DataFrame:
     """Keep first-seen times current; a late event with an earlier time corrects them."""
     table = KeyedTable(f"{out}/state", ["user_id", "item"], FIRST_SEEN_STATE, compact_every=COMPACT_EVERY)
-    stream = (
-        source_stream(spark, folder, "viewport_events", file_glob, max_files)
-        .filter(F.col("visible"))
-        .groupBy("user_id", "item")
-        .agg(F.min(F.struct("ts", "seq")).alias("_f"))
-        .select("user_id", "item", F.col("_f.ts").alias("first_ts"), F.col("_f.seq").alias("first_seq"))
-    )
+    stream = first_seen(source_stream(spark, folder, "viewport_events", file_glob, max_files))
     run_until_caught_up(stream, lambda df, b: table.write(df, b), f"{out}/checkpoint", state_partitions=state_partitions)
     return table.read(spark)
 
