@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.text import blank_if_null, seconds_between, utc_day
 from sluice.operators.ordered import HOT_KEY_ROWS, hot_key_table, previous_values
-from sluice.operators.rules import ADVISORY_RULES, FORM_FIELDS, field_code
+from sluice.operators.rules import ADVISORY_RULES, FORM_FIELDS, RuleSet, field_code
 from sluice.plans.sql_fragments import FIELD_CTES
 from sluice.plans.sql_fragments import day as _day
 from sluice.plans.sql_fragments import seconds as _seconds
@@ -26,19 +26,19 @@ from sluice.sources.tables import read_table
 KEYS = ["record_id", "field"]
 
 
-def advisory_code_of(field: Column, value: Column) -> Column:
-    """The advisory code of ``value`` for the row's own field, null when valid."""
+def advisory_code_of(field: Column, value: Column, rules: RuleSet = ADVISORY_RULES) -> Column:
+    """The code of ``value`` under ``rules`` for the row's own field, null when valid."""
     expr = None
     for f in FORM_FIELDS:
-        code = field_code(ADVISORY_RULES, f, value)
+        code = field_code(rules, f, value)
         expr = F.when(field == f, code) if expr is None else expr.when(field == f, code)
     return expr
 
 
-def checked_events(events: DataFrame) -> DataFrame:
-    """Field events with ``code`` and ``invalid``; null values read as empty."""
+def checked_events(events: DataFrame, rules: RuleSet = ADVISORY_RULES) -> DataFrame:
+    """Field events with ``code`` and ``invalid`` under ``rules`` (the page's checks); null reads as empty."""
     return events.filter(F.col("kind").isin("blur", "input")).withColumn(
-        "code", advisory_code_of(F.col("field"), blank_if_null("value"))
+        "code", advisory_code_of(F.col("field"), blank_if_null("value"), rules)
     ).withColumn("invalid", F.col("code").isNotNull())
 
 
