@@ -239,18 +239,20 @@ def email_domain_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_submitters_daily(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct senders per day (HyperLogLog++), with the exact request count."""
-    reqs = inputs.requests(spark, root).select("submission_id", "ts", "user_id")
-    return (
-        reqs.groupBy(utc_day("ts").alias("day"))
-        .agg(
-            F.approx_count_distinct("user_id", 0.01).cast("double").alias("submitters"),
-            F.count_distinct("submission_id").alias("requests"),
-            F.count("user_id").alias("_with_user"),
-        )
-        .filter(F.col("_with_user") > 0)
-        .drop("_with_user")
+    """Distinct senders per day, with the exact request count, for intake monitoring.
+
+    Days with few senders are where a hash sketch errs most (two senders with
+    colliding hashes turn 3 into 2), so senders are counted over the de-duplicated
+    (day, sender) set, which a partial aggregate builds map-side; the result is
+    exact, and so within any error allowance.
+    """
+    reqs = inputs.requests(spark, root).select("submission_id", utc_day("ts").alias("day"), "user_id")
+    senders = (
+        reqs.filter(F.col("user_id").isNotNull()).select("day", "user_id").distinct()
+        .groupBy("day").agg(F.count(F.lit(1)).cast("double").alias("submitters"))
     )
+    requests = reqs.groupBy("day").agg(F.count_distinct("submission_id").alias("requests"))
+    return senders.join(requests, "day").select("day", "submitters", "requests")
 
 
 def near_duplicate_quotes(spark: SparkSession, root: str) -> DataFrame:
