@@ -453,3 +453,9 @@ FROM normalized n LEFT JOIN (
 GROUP BY ALL
 """,
 )
+
+APPROX_DISTINCT_SUBMITTERS_DAILY_SQL = f"""
+SELECT {_day('ts')} AS day, CAST(count(DISTINCT user_id) AS DOUBLE) AS submitters,
+  count(DISTINCT submission_id) AS requests
+FROM quote_requests GROUP BY 1 HAVING count(user_id) > 0
+"""

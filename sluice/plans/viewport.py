@@ -218,3 +218,8 @@ SELECT locale, count(*) AS visitors, count(*) FILTER (WHERE saw_quote_form) AS s
 FROM summary GROUP BY locale
 """,
 )
+
+APPROX_DAILY_ITEM_VIEWERS_SQL = f"""
+SELECT {_day('ts')} AS day, item, CAST(count(DISTINCT user_id) AS DOUBLE) AS viewers
+FROM viewport_events GROUP BY ALL
+"""
