@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.llm.labelled import labelled_sample
 from sluice.llm.text_arrays import Adam, segment_max, sigmoid, text_blocks
 
 CODES = 512
@@ -113,14 +114,9 @@ def fit_network(texts: list[str | None], labels: list[int], how: Training = Trai
     return QualityNetwork(**p)
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "label", how: Training = Training()) -> QualityNetwork:
-    """Fit on a bounded sample of labelled rows, chosen by a hash of their text."""
-    rows = (
-        labelled.select(F.col(text).alias("t"), F.col(label).cast("int").alias("y"))
-        .where(F.col("y").isNotNull() & (F.octet_length(F.coalesce("t", F.lit(""))) <= how.max_bytes))
-        .orderBy(F.xxhash64("t"), "y").limit(how.max_texts).collect()
-    )
-    return fit_network([r.t for r in rows], [r.y for r in rows], how)
+def train(docs: DataFrame, labels: DataFrame, how: Training = Training(), **columns: str) -> QualityNetwork:
+    """Fit on a bounded sample of the labelled documents; see ``labelled_sample``."""
+    return fit_network(*labelled_sample(docs, labels, how.max_texts, how.max_bytes, **columns), how)
 
 
 def quality_score(network: QualityNetwork, text: Column) -> Column:

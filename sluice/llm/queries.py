@@ -23,8 +23,7 @@ def _fold(modulus: int):
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document; every fifth fold of ids is held out of the fit."""
     docs = table(spark, root, "documents").select("doc_id", "text")
-    labels = table(spark, root, "labels").select("doc_id", F.col("quality").alias("label"))
-    network = quality_cnn.train(docs.join(labels, "doc_id").where(_fold(5) != 0))
+    network = quality_cnn.train(docs, table(spark, root, "labels").where(_fold(5) != 0), label="quality")
     scored = docs.select("doc_id", (_fold(5) == 0).alias("held_out"),
                          quality_cnn.quality_score(network, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
@@ -32,8 +31,7 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def toxicity_network(spark: SparkSession, root: str, docs: DataFrame) -> toxicity_cnn.ToxicityNetwork:
     """The toxicity network fitted on the labelled ones of ``docs`` outside the held-out fold."""
-    labels = table(spark, root, "labels").select("doc_id", F.col("toxic").alias("label"))
-    return toxicity_cnn.train(docs.select("doc_id", "text").join(labels, "doc_id").where(_fold(3) != 1))
+    return toxicity_cnn.train(docs, table(spark, root, "labels").where(_fold(3) != 1), label="toxic")
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
