@@ -15,7 +15,9 @@ empty table gives no pieces; other columns of the input are not carried along.
 from __future__ import annotations
 
 import base64
+import re
 import zlib
+from array import array
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -26,10 +28,13 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-END_TOKEN = 0
+END_TOKEN = bytes(4)  # id 0
 
 # How byte-level BPE vocabularies of this family split a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+SPLIT_SPACE = r"\s+(?!\S)|\s+"
+
+LONGER_WHITE_SPACE = re.compile(r"\s\s")
 
 
 @dataclass(frozen=True)
@@ -44,11 +49,29 @@ class Capacities:
         return np.array([length, 1, length * length], float) / [self.tokens, self.documents, self.attention]
 
 
+class Tokenizer:
+    """Token ids of whole texts as little-endian 32-bit values.
+
+    The split pattern looks ahead only to part longer runs of white space; texts without
+    any take the same pattern without that part, which is matched much faster.
+    """
+
+    def __init__(self, ranks_file: str):
+        with open(ranks_file, "rb") as f:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+        self.full, self.plain = (
+            tiktoken.Encoding("packing", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+            for pattern in (f"{SPLIT_WORDS}|{SPLIT_SPACE}", f"{SPLIT_WORDS}|\\s")
+        )
+
+    def ids(self, text: str) -> bytes:
+        encoding = self.full if LONGER_WHITE_SPACE.search(text) else self.plain
+        return array("I", encoding.encode_ordinary(text)).tobytes()
+
+
 @lru_cache(maxsize=1)
-def _encoding(ranks_file: str) -> tiktoken.Encoding:
-    with open(ranks_file, "rb") as f:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+def _tokenizer(ranks_file: str) -> Tokenizer:
+    return Tokenizer(ranks_file)
 
 
 def cut(length: int, size: int) -> list[tuple[int, int]]:
@@ -64,10 +87,10 @@ def pieces(docs: DataFrame, ranks_file: str, size: int = 2048, key: str = "doc_i
 
     @F.arrow_udf(f"array<struct<piece: int, start: bigint, length: bigint, ids_crc32: bigint{extra}>>")
     def tokenize(texts: pa.Array) -> pa.Array:
-        encoding = _encoding(ranks_file)
+        tokenizer = _tokenizer(ranks_file)
         rows = []
         for t in texts:
-            ids = np.array(encoding.encode_ordinary(t.as_py() or "") + [END_TOKEN], "<u4")
+            ids = np.frombuffer(tokenizer.ids(t.as_py() or "") + END_TOKEN, "<u4")
             rows.append([
                 {"piece": i, "start": a, "length": n, "ids_crc32": zlib.crc32(ids[a:a + n].tobytes())}
                 | ({"ids": ids[a:a + n].astype(np.int32)} if keep_ids else {})
