@@ -6,13 +6,9 @@ window partition is one group's rows of two adjacent buckets: a group that sends
 great many requests is spread over many small partitions, and no pair of rows is
 ever materialized.
 
-Contacts are the connected components of the "shares a sender or an e-mail" relation,
-found by label propagation: every request starts with its own id as label, each
-iteration gives every group the least label of its members and every member the
-least label of its groups, then follows labels one more step (a request takes the
-label of its label).  Each iteration is a few joins and aggregates and is
-checkpointed into the shared checkpoint folder, so lineage stays short and a lost
-executor only costs the current iteration.
+Contacts are the connected components of the "shares a sender or an e-mail" relation.
+Linking every request to the least one of its sender and of its e-mail gives the same
+components as linking all pairs, with at most two edges a request.
 """
 
 from __future__ import annotations
@@ -23,6 +19,7 @@ from pyspark.sql.window import Window
 
 from sluice.functions.patterns import ADVISORY_EMAIL_FOLDED
 from sluice.functions.text import fold_js_whitespace, js_trim
+from sluice.operators.components import connected_components
 
 # Two requests are resubmissions when at most this many seconds apart.
 RESUBMIT_SECONDS = 600
@@ -67,46 +64,20 @@ def near_duplicates(requests: DataFrame, seconds: int = RESUBMIT_SECONDS) -> Dat
     )
 
 
-def connected_components(links: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """``(node, component)`` where the component is the least node linked to it.
-
-    ``links`` has ``node bigint`` and ``grp string``: nodes sharing a ``grp`` are
-    linked.  Nodes without any group must be included with a null ``grp``.
-    """
-    member = links.filter(F.col("grp").isNotNull()).select("node", "grp").distinct().checkpoint()
-    labels = links.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_iterations):
-        group_min = member.join(labels, "node").groupBy("grp").agg(F.min("label").alias("gmin"))
-        pulled = member.join(group_min, "grp").groupBy("node").agg(F.min("gmin").alias("pulled"))
-        stepped = (
-            labels.join(pulled, "node", "left")
-            .select("node", F.least("label", F.coalesce("pulled", "label")).alias("label"))
-        )
-        # Follow each label once more: a node takes its label's label.
-        hop = stepped.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-        jumped = stepped.join(hop, "label", "left").select(
-            "node", F.least("label", F.coalesce("hop", "label")).alias("label")
-        ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle within {max_iterations} iterations")
-
-
 def contact_clusters(requests: DataFrame) -> DataFrame:
     """``(submission_id, cluster_id, cluster_size)``: contacts linked by sender or e-mail."""
     base = requests.select("submission_id", "user_id", email_key(F.col("email")).alias("_email"))
-    links = base.select(
-        F.col("submission_id").alias("node"),
-        F.explode(F.array(
-            F.when(F.col("user_id").isNotNull(), F.concat(F.lit("u:"), F.col("user_id").cast("string"))),
-            F.when(F.col("_email").isNotNull(), F.concat(F.lit("e:"), F.col("_email"))),
-        )).alias("grp"),
-    )
-    comps = connected_components(links)
+    groups = [F.struct(F.lit(kind).alias("kind"), F.col(c).cast("string").alias("value"))
+              for kind, c in (("user", "user_id"), ("email", "_email"))]
+    members = base.select(F.col("submission_id").alias("node"), F.explode(F.array(*groups)).alias("shared")).select(
+        "node", "shared.*").where(F.col("value").isNotNull())
+    # ``kind`` is no grouping column of ``least``: both sides are shuffled for the join,
+    # so the rows of a sender with very many requests can be split.
+    keyed = members.withColumn("key", F.concat_ws(":", "kind", "value"))
+    least = keyed.groupBy("key").agg(F.min("node").alias("least"), F.max("kind").alias("kind"))
+    edges = keyed.join(least, ["key", "kind"]).select("node", "least")
+    alone = base.select(F.col("submission_id").alias("node"), F.col("submission_id").alias("least"))
+    comps = connected_components(edges.union(alone))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comps.join(sizes, "component").select(
         F.col("node").alias("submission_id"), F.col("component").alias("cluster_id"), "cluster_size"

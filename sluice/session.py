@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings this library is designed around; ``build_session`` applies them and a
 # cluster's own configuration should carry the same values.
@@ -43,7 +43,7 @@ def work_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not master.startswith("local") or master.startswith("local-cluster"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
     root = tempfile.mkdtemp(prefix="sluice-work-")
     spark.sparkContext.setCheckpointDir(root)
@@ -53,3 +53,11 @@ def work_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared work folder."""
     return f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write a frame to the shared work folder and read it back, which ends its lineage."""
+    spark = df.sparkSession
+    path = new_run_folder(spark, job)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
