@@ -15,44 +15,30 @@ gives an empty result; columns named like the added ones are replaced.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluice.llm.bitmap import BITS, bitmap_words, flag_hits, positions
 from sluice.llm.columns import text_of, without
 
-FILTER_BITS = 1 << 26  # 2**20 words of 64 positions
-HASHES = 2
 ADDED = ("text_sha256", "keep_id", "group_size", "kept")
 
 
-def _positions(text: Column, filter_bits: int) -> list[Column]:
-    return [F.pmod(F.xxhash64(text, F.lit(i)), F.lit(filter_bits)) for i in range(HASHES)]
-
-
-def repeated_positions(docs: DataFrame, text: str, filter_bits: int = FILTER_BITS) -> DataFrame:
-    """Filter words ``(word, bits)`` with a bit for every position hit more than once."""
-    hits = docs.select(F.explode(F.array(*_positions(text_of(text), filter_bits))).alias("position"))
-    return (
-        hits.groupBy("position").agg(F.count("*").alias("n")).where("n > 1")
-        .groupBy(F.expr("position div 64").alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(position % 64 as int))")).alias("bits"))
-    )
+def repeated_positions(docs: DataFrame, text: str, filter_bits: int = BITS) -> DataFrame:
+    """A Bloom filter with every position that the texts hit more than once."""
+    hits = docs.select(F.explode(F.array(*positions(text_of(text), filter_bits))).alias("position"))
+    return bitmap_words(hits.groupBy("position").agg(F.count("*").alias("n")).where("n > 1"))
 
 
 def mark_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                    filter_bits: int = FILTER_BITS) -> DataFrame:
+                    filter_bits: int = BITS) -> DataFrame:
     """Every row with its text's digest, the id that stays, the group's size and ``kept``."""
     docs = without(docs, ADDED)
-    words = F.broadcast(repeated_positions(docs, text, filter_bits))
     rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"),
                        F.col(key).alias("id"), text_of(text).alias("content"))
-    rows = rows.select("*", *[p.alias(f"p{i}") for i, p in enumerate(_positions(F.col("content"), filter_bits))])
-    for i in range(HASHES):
-        rows = rows.join(words.select(F.col("word").alias(f"w{i}"), F.col("bits").alias(f"b{i}")),
-                         F.expr(f"w{i} = p{i} div 64 and getbit(b{i}, cast(p{i} % 64 as int)) = 1"), "left")
-    maybe = F.expr(" and ".join(f"w{i} is not null" for i in range(HASHES)))
+    rows = flag_hits(rows, "maybe", positions(F.col("content"), filter_bits), repeated_positions(docs, text, filter_bits))
     rows = rows.select("row", "id", F.sha2("content", 256).alias("text_sha256"),
-                       F.octet_length("content").alias("size"), maybe.alias("maybe"))
+                       F.octet_length("content").alias("size"), "maybe")
     single = rows.where("not maybe").select(
         "row.*", "text_sha256", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"))
@@ -67,7 +53,7 @@ def mark_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
 
 def drop_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                    filter_bits: int = FILTER_BITS) -> DataFrame:
+                    filter_bits: int = BITS) -> DataFrame:
     """One row of each text, with the columns of ``docs``."""
     kept = mark_duplicates(docs, key, text, filter_bits).where("kept")
     repeated = kept.where("group_size > 1").dropDuplicates([key, "text_sha256"])

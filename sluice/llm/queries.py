@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import decontaminate, exact_dedup, packing, quality_cnn, toxicity_cnn
+from sluice.llm import decontaminate, exact_dedup, near_dedup, packing, quality_cnn, toxicity_cnn
 from sluice.session import new_run_folder
 
 
@@ -74,3 +74,8 @@ def pack_documents(spark: SparkSession, docs: DataFrame, vocabulary: str | None
     path = new_run_folder(spark, "pieces")
     packing.pieces(docs, vocabulary).write.parquet(path)
     return packing.pack(spark.read.parquet(path))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share most of their word pairs."""
+    return near_dedup.group_near_duplicates(table(spark, root, "documents"), near_dedup.Matching(words=2))

@@ -216,3 +216,8 @@ def toxicity_score(network: ToxicityNetwork, text: Column) -> Column:
         return pa.array(network.scores(texts))
 
     return score(text)
+
+
+def drop_toxic(docs: DataFrame, network: ToxicityNetwork, text: str = "text") -> DataFrame:
+    """The documents that score below ``DECISION``, with their own columns."""
+    return docs.where(toxicity_score(network, F.col(text)) < DECISION)
