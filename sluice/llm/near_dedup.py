@@ -7,8 +7,9 @@
 3. In every bucket a hub is compared with the other members: edges form a star, never all
    pairs.  The first hub is the set with the most copies, the usual origin of a group.
    Then hubs leave their buckets, and while a bucket still joins documents that no
-   confirmed link connects, further hubs are taken from its smallest components.  When
-   the loop ends, every pair that shares a bucket is either connected or compared.
+   confirmed link connects, a few more hubs are taken from its smallest components.  The loop
+   ends with the first round that confirms no link, so its cost grows with the rows in
+   buckets and not with the pairs in them.
 
 Defined cases: null, empty and wordless texts have no shingles and link with nothing; a
 one-word text has that word as its shingle; rows repeated with one id count as one
@@ -30,6 +31,8 @@ from sluice.llm.text_arrays import LOWER, SPACE, SpanHasher, mix, text_blocks, w
 from sluice.operators.components import connected_components
 from sluice.session import stored
 
+LATER_HUBS = 8  # in a bucket, in every round after the first
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -135,7 +138,7 @@ def _linked_sets(sets: DataFrame, docs: DataFrame, how: Matching) -> DataFrame:
     # both tables and a bucket with very many members can be split over tasks.
     members = sets.select("node", "n", (-F.col("copies")).alias("rank"), F.explode("buckets").alias("bucket")) \
         .withColumn("component", F.col("node")).withColumn("side", F.col("bucket") % 2)
-    components, tested, hubs_per_bucket = None, None, 1
+    components, tested = None, None
     while True:
         mixed = members.groupBy("bucket").agg(
             F.min("component").alias("lo"), F.max("component").alias("hi"), F.max("side").alias("side"))
@@ -143,15 +146,17 @@ def _linked_sets(sets: DataFrame, docs: DataFrame, how: Matching) -> DataFrame:
         if components is not None and members.isEmpty():
             return components
         hub = F.struct("rank", F.xxhash64("node", "bucket").alias("tie"), "node", "n", "component")
-        hubs = stored(members.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(hubs_per_bucket)).alias("share"))
+        share = F.pmod(F.xxhash64("node"), F.lit(1 if components is None else LATER_HUBS))
+        hubs = stored(members.groupBy("bucket", share.alias("share"))
                       .agg(F.min(hub).alias("hub"), F.max("side").alias("side")), "near-hubs")
         pairs = _pairs(members, hubs, how)
         pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "near-pairs")
         found = stored(_confirm(pairs, docs, how), "near-links")
         tested = pairs.select("a", "b") if tested is None else tested.union(pairs.select("a", "b"))
-        if components is None or not found.isEmpty():
-            edges = found if components is None else components.union(found)
-            components = stored(connected_components(edges), "near-components")
+        if components is not None and found.isEmpty():
+            return components
+        components = stored(connected_components(found if components is None else components.union(found)),
+                            "near-components")
         sizes = components.groupBy("component").agg(F.count("*").alias("size"))
         members = (
             members.join(hubs.select("bucket", "hub.node"), ["bucket", "node"], "left_anti").drop("component", "rank")
@@ -159,7 +164,6 @@ def _linked_sets(sets: DataFrame, docs: DataFrame, how: Matching) -> DataFrame:
             .withColumn("component", F.coalesce("component", "node")).withColumn("rank", F.coalesce("size", F.lit(1)))
             .drop("size")
         )
-        hubs_per_bucket *= 64
 
 
 def group_near_duplicates(docs: DataFrame, how: Matching = Matching(), key: str = "doc_id",
