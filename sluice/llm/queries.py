@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import decontaminate, exact_dedup, near_dedup, packing, quality_cnn, toxicity_cnn
+from sluice.llm import decontaminate, exact_dedup, near_dedup, packing, page_text, quality_cnn, toxicity_cnn
+from sluice.llm.personal_data import KINDS, find_personal_data
 from sluice.session import new_run_folder
 
 
@@ -79,3 +80,14 @@ def pack_documents(spark: SparkSession, docs: DataFrame, vocabulary: str | None
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share most of their word pairs."""
     return near_dedup.group_near_duplicates(table(spark, root, "documents"), near_dedup.Matching(words=2))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and all spans."""
+    found = find_personal_data(table(spark, root, "documents"))
+    return found.select("doc_id", *[f"n_{k}" for k in KINDS], F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract_text(table(spark, root, "pages")).select("page_id", "url", "text", "n_chars")
