@@ -73,19 +73,25 @@ def first_json_char(c: Column | str) -> Column:
     return F.substring(F.ltrim(col_of(c), F.lit(JSON_WHITESPACE)), 1, 1)
 
 
-def object_members(c: Column | str, members: list[str]) -> Column:
-    """Members of a JSON object text as VARIANTs, plus ``_corrupt`` (non-null when malformed).
+# A browser's JSON.parse knows neither single quotes nor NaN.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-    Of repeated keys the last one counts, as in a browser's ``JSON.parse``; unknown
-    members are skipped without being materialized.
+
+def object_members(c: Column | str, members: list[str], kind: str = "string") -> Column:
+    """Members of a JSON object text, plus ``_corrupt`` (non-null when malformed).
+
+    As ``string`` a member is its text, a JSON string without its quotes; ``variant``
+    keeps its type, but is malformed when an object inside it repeats a key.  Of repeated
+    keys the last one counts, as in a browser's ``JSON.parse``; unknown members are
+    skipped without being materialized.
     """
-    schema = ", ".join(f"`{m}` variant" for m in members) + ", _corrupt string"
-    return F.from_json(col_of(c), schema, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
+    schema = ", ".join(f"`{m}` {kind}" for m in members) + ", _corrupt string"
+    return F.from_json(col_of(c), schema, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE", **_STRICT})
 
 
 def array_elements(c: Column | str) -> Column:
     """Elements of a JSON array text, each as its JSON text; null when the text is malformed."""
-    return F.from_json(col_of(c), "array<string>")
+    return F.from_json(col_of(c), "array<string>", _STRICT)
 
 
 def variant_type(v: Column) -> Column:

@@ -47,7 +47,8 @@ def classify_replies(log: DataFrame) -> DataFrame:
     parsed = shaped.select(
         *LOG_COLUMNS,
         "_first",
-        F.when(F.col("_first") == "{", object_members("body", ["result", "error"])).alias("_obj"),
+        F.when(F.col("_first") == "{", object_members("body", ["result"])).alias("_obj"),
+        F.when(F.col("_first") == "{", object_members("body", ["error"], "variant")).alias("_typed"),
         F.when(F.col("_first") == "[", array_elements("body")).alias("_arr"),
         F.when(~F.col("_first").isin("{", "["), parse_json_value("body")).alias("_other"),
         single_value_of_blanked(F.col("_blanked")).alias("_single"),
@@ -63,8 +64,8 @@ def classify_replies(log: DataFrame) -> DataFrame:
         *LOG_COLUMNS,
         F.coalesce(obj_ok, F.lit(False)).alias("_obj_ok"),
         F.coalesce(other_ok, F.lit(False)).alias("_other_ok"),
-        string_of(obj["result"]).alias("_result"),
-        string_of(obj["error"]).alias("_error"),
+        obj["result"].alias("_result"),
+        string_of(F.col("_typed")["error"]).alias("_error"),
     )
     outcome = (
         F.when(F.col("_obj_ok") & (F.col("_result") == F.lit("success")), "success")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sluice.operators.rules import ADVISORY_RULES, BLOCKING_RULES, FORM_FIELDS, RuleSet, with_violations
 
@@ -55,11 +56,6 @@ def check_requests_strict(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def split_submissions(cleaned: DataFrame, strict: bool = False) -> DataFrame:
-    """Checked requests; with ``strict`` the advisory checks reject as well."""
-    return check_requests_strict(cleaned) if strict else check_requests(cleaned)
-
-
 def accepted_path(out: str) -> str:
     """The accepted table of a split written under ``out``."""
     return f"{out.rstrip('/')}/accepted=true"
@@ -81,6 +77,6 @@ def write_split(checked: DataFrame, out: str) -> None:
     checked.write.mode("overwrite").partitionBy("accepted").parquet(out)
 
 
-def read_split(spark, out: str) -> DataFrame:
-    """Both written tables together, as one checked DataFrame."""
-    return spark.read.parquet(out).withColumn("accepted", F.col("accepted").cast("boolean"))
+def read_split(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
+    """Both written tables together, with the schema of what was written."""
+    return spark.read.schema(schema).parquet(out)

@@ -39,7 +39,6 @@ def export_payloads(spark: SparkSession, root: str, path: str | None = None) ->
     out = payloads(inputs.accepted(spark, root))
     if path:
         out.select("payload").write.mode("overwrite").text(path)
-        return spark.read.text(path).select(F.col("value").alias("payload"))
     return out
 
 

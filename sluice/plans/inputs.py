@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sluice.operators.delivery import classify_deliveries
 from sluice.operators.intake import check_requests
 from sluice.operators.localization import latest_language, resolve_visitor_locale
-from sluice.operators.normalize import normalize_quotes
+from sluice.operators.normalize import clean_fields, normalize_quotes
 from sluice.sources.catalog import load_catalog
 from sluice.sources.tables import read_table
 
@@ -24,8 +24,18 @@ def normalized(spark: SparkSession, root: str) -> DataFrame:
     return normalize_quotes(requests(spark, root))
 
 
+def cleaned(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned rows as stored, copies included, for jobs that reduce a row before de-duplicating."""
+    return clean_fields(requests(spark, root))
+
+
 def checked(spark: SparkSession, root: str) -> DataFrame:
-    return check_requests(normalized(spark, root))
+    """Every request once, with its verdict.
+
+    Copies of a request are identical, so the rules run before the de-duplication: a
+    report that only counts verdicts then shuffles no form texts.
+    """
+    return check_requests(cleaned(spark, root)).dropDuplicates(["submission_id"])
 
 
 def accepted(spark: SparkSession, root: str) -> DataFrame:

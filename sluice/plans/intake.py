@@ -45,19 +45,19 @@ def normalize_quotes(spark: SparkSession, root: str) -> DataFrame:
 
 def blocking_violations(spark: SparkSession, root: str) -> DataFrame:
     """Each field that breaks the markup's declared constraints, with its first code."""
-    return violation_rows(inputs.normalized(spark, root), BLOCKING_RULES)
+    return violation_rows(inputs.cleaned(spark, root), BLOCKING_RULES).dropDuplicates(["submission_id", "field"])
 
 
 def advisory_violations(spark: SparkSession, root: str) -> DataFrame:
     """Each field that fails the page script's own checks (trimmed; never blocking)."""
-    return violation_rows(inputs.normalized(spark, root), ADVISORY_RULES)
+    return violation_rows(inputs.cleaned(spark, root), ADVISORY_RULES).dropDuplicates(["submission_id", "field"])
 
 
 def run_quote_intake(checked: DataFrame, out: str) -> DataFrame:
     """Write the accepted table and the quarantine under ``out`` and return both together."""
     spark = checked.sparkSession
     write_split(checked, out)
-    return read_split(spark, out).select(*checked.columns)
+    return read_split(spark, out, checked.schema).select(*checked.columns)
 
 
 def quote_intake_batch(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -78,10 +78,10 @@ def split_quotes_strict(spark: SparkSession, root: str, out: str | None = None)
 
 def quarantine_reason_counts(spark: SparkSession, root: str) -> DataFrame:
     """Daily rejected requests per field and blocking code."""
-    n = inputs.normalized(spark, root)
     return (
-        with_violations(n, BLOCKING_RULES, "_v")
-        .select("submission_id", utc_day("ts").alias("day"), F.inline("_v"))
+        with_violations(inputs.cleaned(spark, root), BLOCKING_RULES, "_v")
+        .select("submission_id", utc_day("ts").alias("day"), "_v").dropDuplicates(["submission_id"])
+        .select("day", F.inline("_v"))
         .groupBy("day", "field", "code")
         .agg(F.count(F.lit(1)).alias("requests"))
     )
@@ -89,10 +89,10 @@ def quarantine_reason_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def advisory_reason_counts(spark: SparkSession, root: str) -> DataFrame:
     """Daily requests per field and advisory code."""
-    n = inputs.normalized(spark, root)
     return (
-        with_violations(n, ADVISORY_RULES, "_v")
-        .select("submission_id", utc_day("ts").alias("day"), F.inline("_v"))
+        with_violations(inputs.cleaned(spark, root), ADVISORY_RULES, "_v")
+        .select("submission_id", utc_day("ts").alias("day"), "_v").dropDuplicates(["submission_id"])
+        .select("day", F.inline("_v"))
         .groupBy("day", "field", "code")
         .agg(F.count(F.lit(1)).alias("requests"))
     )
@@ -108,12 +108,13 @@ def _per_field_codes(df: DataFrame) -> DataFrame:
         )
         for f in FORM_FIELDS
     ])
-    return df.select("submission_id", F.inline(pairs))
+    return df.select("submission_id", pairs.alias("pairs")).dropDuplicates(["submission_id"]).select(
+        "submission_id", F.inline("pairs"))
 
 
 def rule_set_disagreement(spark: SparkSession, root: str) -> DataFrame:
     """Fields that exactly one of the two rule sets rejects."""
-    return _per_field_codes(inputs.normalized(spark, root)).filter(
+    return _per_field_codes(inputs.cleaned(spark, root)).filter(
         F.col("blocking_code").isNull() != F.col("advisory_code").isNull()
     )
 
@@ -121,7 +122,7 @@ def rule_set_disagreement(spark: SparkSession, root: str) -> DataFrame:
 def rule_set_agreement_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per field: requests failing both rule sets, only one of them, or neither."""
     b, a = F.col("blocking_code").isNotNull(), F.col("advisory_code").isNotNull()
-    return _per_field_codes(inputs.normalized(spark, root)).groupBy("field").agg(
+    return _per_field_codes(inputs.cleaned(spark, root)).groupBy("field").agg(
         F.count(F.when(b & a, 1)).alias("both"),
         F.count(F.when(b & ~a, 1)).alias("blocking_only"),
         F.count(F.when(~b & a, 1)).alias("advisory_only"),
@@ -139,18 +140,20 @@ def accepted_daily_by_service(spark: SparkSession, root: str) -> DataFrame:
 
 def intake_data_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per form column of the stored requests: nulls, blanks, white-space-only, line breaks, length."""
-    raw = inputs.requests(spark, root).dropDuplicates(["submission_id"])
-    aggs = []
+    seen, aggs = [], []
     for f in FORM_FIELDS:
         c = F.col(f)
+        seen.append(F.struct(
+            c.isNull().alias("nulls"), (c == "").alias("blanks"), is_js_whitespace_only(c).alias("whitespace_only"),
+            has_line_break(c).alias("line_breaks"), utf16_units(c).alias("units"),
+        ).alias(f"{f}_seen"))
         aggs += [
             F.count(F.lit(1)).alias(f"{f}__rows"),
-            F.count(F.when(c.isNull(), 1)).alias(f"{f}__nulls"),
-            F.count(F.when(c == "", 1)).alias(f"{f}__blanks"),
-            F.count(F.when(is_js_whitespace_only(c), 1)).alias(f"{f}__whitespace_only"),
-            F.count(F.when(has_line_break(c), 1)).alias(f"{f}__line_breaks"),
-            F.max(utf16_units(c)).alias(f"{f}__max_units"),
+            *[F.count_if(F.col(f"{f}_seen.{m}")).alias(f"{f}__{m}")
+              for m in ("nulls", "blanks", "whitespace_only", "line_breaks")],
+            F.max(f"{f}_seen.units").alias(f"{f}__max_units"),
         ]
+    raw = inputs.requests(spark, root).select("submission_id", *seen).dropDuplicates(["submission_id"])
     wide = raw.agg(*aggs)
     metrics = ("rows", "nulls", "blanks", "whitespace_only", "line_breaks", "max_units")
     rows = F.array(*[
@@ -160,12 +163,18 @@ def intake_data_profile(spark: SparkSession, root: str) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
+def _message_lengths(spark: SparkSession, root: str) -> DataFrame:
+    """``(submission_id, service, units)`` of every request once."""
+    return inputs.cleaned(spark, root).select(
+        "submission_id", "service", utf16_units("message").alias("units")).dropDuplicates(["submission_id"])
+
+
 def message_length_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per cleaned service: message lengths in UTF-16 units, empties and over-limit counts."""
-    units = utf16_units("message")
-    return inputs.normalized(spark, root).groupBy("service").agg(
+    units = F.col("units")
+    return _message_lengths(spark, root).groupBy("service").agg(
         F.count(F.lit(1)).alias("requests"),
-        F.count(F.when(F.col("message") == "", 1)).alias("empty_messages"),
+        F.count_if(units == 0).alias("empty_messages"),
         F.max(units).alias("max_units"),
         F.avg(units).alias("avg_units"),
         F.count(F.when(units > 500, 1)).alias("over_limit"),
@@ -174,10 +183,9 @@ def message_length_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_message_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate quartiles and 99th percentile of message length per service."""
-    units = utf16_units("message")
-    q = F.percentile_approx(units, [0.25, 0.5, 0.75, 0.99], 10_000)
+    q = F.percentile_approx("units", [0.25, 0.5, 0.75, 0.99], 10_000)
     return (
-        inputs.normalized(spark, root)
+        _message_lengths(spark, root)
         .groupBy("service")
         .agg(F.count(F.lit(1)).alias("requests"), q.alias("q"))
         .select(
@@ -239,20 +247,13 @@ def email_domain_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_submitters_daily(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct senders per day, with the exact request count, for intake monitoring.
-
-    Days with few senders are where a hash sketch errs most (two senders with
-    colliding hashes turn 3 into 2), so senders are counted over the de-duplicated
-    (day, sender) set, which a partial aggregate builds map-side; the result is
-    exact, and so within any error allowance.
-    """
-    reqs = inputs.requests(spark, root).select("submission_id", utc_day("ts").alias("day"), "user_id")
-    senders = (
-        reqs.filter(F.col("user_id").isNotNull()).select("day", "user_id").distinct()
-        .groupBy("day").agg(F.count(F.lit(1)).cast("double").alias("submitters"))
-    )
-    requests = reqs.groupBy("day").agg(F.count_distinct("submission_id").alias("requests"))
-    return senders.join(requests, "day").select("day", "submitters", "requests")
+    """Distinct senders per day from a sketch, with the exact request count, for monitoring."""
+    per_request = inputs.requests(spark, root).groupBy(utc_day("ts").alias("day"), "submission_id").agg(
+        F.any_value("user_id").alias("user_id"))
+    senders = F.hll_sketch_estimate(F.hll_sketch_agg("user_id")).cast("double")
+    return per_request.groupBy("day").agg(
+        senders.alias("submitters"), F.count(F.lit(1)).alias("requests"), F.count("user_id").alias("known")
+    ).where("known > 0").select("day", "submitters", "requests")
 
 
 def near_duplicate_quotes(spark: SparkSession, root: str) -> DataFrame:
@@ -453,9 +454,3 @@ FROM normalized n LEFT JOIN (
 GROUP BY ALL
 """,
 )
-
-APPROX_DISTINCT_SUBMITTERS_DAILY_SQL = f"""
-SELECT {_day('ts')} AS day, CAST(count(DISTINCT user_id) AS DOUBLE) AS submitters,
-  count(DISTINCT submission_id) AS requests
-FROM quote_requests GROUP BY 1 HAVING count(user_id) > 0
-"""

@@ -23,7 +23,7 @@ from sluice.plans.sql_fragments import with_ctes as _with
 from sluice.session import new_run_folder
 from sluice.sources.intake_lines import PARSED_COLUMNS, first_line_per_request, parse_lines
 from sluice.sources.tables import read_table
-from sluice.streaming.jobs import COMPACT_EVERY, run_until_caught_up, source_stream
+from sluice.streaming.jobs import COMPACT_EVERY, dataset_glob, run_until_caught_up, source_stream
 from sluice.streaming.state_table import KeyedTable
 
 CHECKED_SCHEMA = (
@@ -34,18 +34,12 @@ UNPARSEABLE_SCHEMA = "line_id bigint, received_at timestamp, line string"
 
 
 def read_intake_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Parse every intake line; valid lines to a request table, invalid ones to a quarantine."""
+    """Parse every intake line once into ``out``: requests in ``valid=true``, the quarantine
+    of lines that do not parse in ``valid=false``."""
     parsed = parse_lines(read_table(spark, root, "intake_lines"))
     out = out or new_run_folder(spark, "read_intake_lines")
-    staged = parsed.persist()
-    try:
-        staged.filter("valid").select(*PARSED_COLUMNS[2:]).write.mode("overwrite").parquet(f"{out}/requests")
-        staged.filter(~F.col("valid")).select("line_id", "received_at", "line").write.mode("overwrite").parquet(
-            f"{out}/unparseable"
-        )
-        return staged.select(*PARSED_COLUMNS)
-    finally:
-        staged.unpersist()
+    parsed.write.mode("overwrite").partitionBy("valid").parquet(out)
+    return spark.read.schema(parsed.schema).parquet(out).select(*PARSED_COLUMNS)
 
 
 def intake_lateness_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -115,7 +109,8 @@ def process_lines(spark: SparkSession, folder: str, out: str, file_glob: str | N
 
 def intake_lines_to_requests(spark: SparkSession, root: str) -> DataFrame:
     """The whole file intake over the stored intake lines, in a fresh job folder."""
-    return process_lines(spark, root, new_run_folder(spark, "intake_lines_to_requests"), "intake_lines.parquet")
+    return process_lines(spark, root, new_run_folder(spark, "intake_lines_to_requests"),
+                         dataset_glob("intake_lines"))
 
 
 # Reference SQL (DuckDB) ----------------------------------------------------------

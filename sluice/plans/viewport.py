@@ -95,16 +95,9 @@ def time_to_quote_form(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_daily_item_viewers(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct visitors per day and element, for dashboards.
-
-    There are many (day, element) groups and most are small, where a hash sketch
-    is both costly (one sketch per group per task) and visibly wrong (two visitors
-    whose hashes collide make 4 viewers read as 3).  The count is therefore taken
-    over the de-duplicated (day, element, visitor) set, which a partial aggregate
-    builds map-side; it is exact, and so within any error allowance.
-    """
-    seen = viewport(spark, root).select(utc_day("ts").alias("day"), "item", "user_id").distinct()
-    return seen.groupBy("day", "item").agg(F.count(F.lit(1)).cast("double").alias("viewers"))
+    """Distinct visitors per day and element from one sketch each, for dashboards."""
+    viewers = F.hll_sketch_estimate(F.hll_sketch_agg("user_id")).cast("double")
+    return viewport(spark, root).groupBy(utc_day("ts").alias("day"), "item").agg(viewers.alias("viewers"))
 
 
 def approx_scroll_depth_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -218,8 +211,3 @@ SELECT locale, count(*) AS visitors, count(*) FILTER (WHERE saw_quote_form) AS s
 FROM summary GROUP BY locale
 """,
 )
-
-APPROX_DAILY_ITEM_VIEWERS_SQL = f"""
-SELECT {_day('ts')} AS day, item, CAST(count(DISTINCT user_id) AS DOUBLE) AS viewers
-FROM viewport_events GROUP BY ALL
-"""

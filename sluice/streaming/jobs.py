@@ -64,10 +64,15 @@ def _state_partitions(spark: SparkSession, n: int | None):
 def source_stream(
     spark: SparkSession, folder: str, table: str, file_glob: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """Files of ``table`` arriving in ``folder`` as a stream; ``file_glob`` selects file names."""
+    """Files of ``table`` arriving in ``folder`` as a stream.
+
+    ``file_glob`` selects files, or folders of part files, inside ``folder``; nothing
+    that matches is an error, not an empty stream.
+    """
     reader = spark.readStream.schema(SCHEMAS[table]).format("parquet")
     if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+        folder = f"{folder.rstrip('/')}/{file_glob}"
+        spark.read.schema(SCHEMAS[table]).parquet(folder)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.load(folder)
@@ -311,39 +316,44 @@ def stream_threshold_flags(
 # ---------------------------------------------------------------- (spark, root) forms
 
 
-def _glob(table: str) -> str:
-    return f"{table}.parquet"
+def dataset_glob(table: str) -> str:
+    """Pattern of a stored table, be it one file or a folder of part files.
+
+    A streaming source lists what a pattern matches but refuses the path of a single
+    file, so the last letter is written as a pattern.
+    """
+    return f"{table}.parque[t]"
 
 
 def latest_language_stream_job(spark: SparkSession, root: str) -> DataFrame:
-    return stream_latest_language(spark, root, new_run_folder(spark, "stream_latest_language"), _glob("language_choices"))
+    return stream_latest_language(spark, root, new_run_folder(spark, "stream_latest_language"), dataset_glob("language_choices"))
 
 
 def first_seen_stream_job(spark: SparkSession, root: str) -> DataFrame:
-    return stream_first_seen(spark, root, new_run_folder(spark, "stream_first_seen"), _glob("viewport_events"))
+    return stream_first_seen(spark, root, new_run_folder(spark, "stream_first_seen"), dataset_glob("viewport_events"))
 
 
 def open_field_errors_stream_job(spark: SparkSession, root: str) -> DataFrame:
-    return stream_open_field_errors(spark, root, new_run_folder(spark, "stream_open_field_errors"), _glob("field_checks"))
+    return stream_open_field_errors(spark, root, new_run_folder(spark, "stream_open_field_errors"), dataset_glob("field_checks"))
 
 
 def delivery_status_stream_job(spark: SparkSession, root: str) -> DataFrame:
-    return stream_delivery_status(spark, root, new_run_folder(spark, "stream_delivery_status"), _glob("delivery_log"))
+    return stream_delivery_status(spark, root, new_run_folder(spark, "stream_delivery_status"), dataset_glob("delivery_log"))
 
 
 def hourly_accepted_stream_job(spark: SparkSession, root: str) -> DataFrame:
-    return stream_hourly_accepted(spark, root, new_run_folder(spark, "stream_hourly_accepted"), _glob("quote_requests"))
+    return stream_hourly_accepted(spark, root, new_run_folder(spark, "stream_hourly_accepted"), dataset_glob("quote_requests"))
 
 
 def pending_quotes_stream_job(spark: SparkSession, root: str) -> DataFrame:
     return stream_pending_quotes(
         spark, root, root, new_run_folder(spark, "stream_pending_quotes"),
-        _glob("quote_requests"), _glob("delivery_log"),
+        dataset_glob("quote_requests"), dataset_glob("delivery_log"),
     )
 
 
 def threshold_flags_stream_job(spark: SparkSession, root: str) -> DataFrame:
-    return stream_threshold_flags(spark, root, new_run_folder(spark, "stream_threshold_flags"), _glob("viewport_events"))
+    return stream_threshold_flags(spark, root, new_run_folder(spark, "stream_threshold_flags"), dataset_glob("viewport_events"))
 
 
 # Reference SQL (DuckDB): each stream's final table equals a batch statement -----

@@ -5,6 +5,7 @@ import os
 import re
 
 from sluice.functions.text import JS_WHITESPACE
+from sluice.operators.components import connected_components
 from sluice.operators.contacts import contact_clusters, near_duplicates
 from sluice.operators.normalize import normalize_quotes
 from sluice.sources.tables import read_table
@@ -101,3 +102,9 @@ def test_near_duplicates_match_brute_force(spark):
             t0, i0 = min(cands)
             expected[i] = (i0, (t - t0).total_seconds())
     assert got == expected
+
+
+def test_long_chain_with_the_least_id_at_its_far_end(spark):
+    # A made-up chain of 300 requests whose ids fall along it.
+    edges = spark.createDataFrame([(i + 1, i) for i in range(300)], "a bigint, b bigint")
+    assert {r.component for r in connected_components(edges).collect()} == {0}

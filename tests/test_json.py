@@ -90,3 +90,20 @@ def test_export_then_read_round_trip(spark, scratch):
     good = sorted(tuple(r[f] for f in FORM_FIELDS) for r in back.filter("_corrupt_record IS NULL").collect())
     assert good == sorted(rows)
     assert len(back.filter("_corrupt_record IS NOT NULL").select("name", "_corrupt_record").collect()) == 1
+
+
+def test_replies_that_only_a_lenient_parser_reads(spark):
+    # Made-up reply bodies: single quotes, NaN and keys repeated inside a member.
+    bodies = {
+        "{'result':'success'}": "connection_error", '{"result":"success","x":NaN}': "connection_error",
+        "[NaN]": "connection_error", "['a']": "connection_error",
+        '{"result":"success","error":{"a":1,"a":1}}': "success", '{"result":{"a":1,"a":2}}': "server_error",
+        '{"result":["success"]}': "server_error", '{"result":"no","error":"full"}': "server_error",
+    }
+    from sluice.operators.delivery import classify_deliveries
+
+    log = spark.createDataFrame([(i, None, 200, b) for i, b in enumerate(bodies)],
+                                "submission_id bigint, ts timestamp, status int, body string")
+    got = {r.body: (r.outcome, r.error) for r in classify_deliveries(log).collect()}
+    assert {b: o for b, (o, _) in got.items()} == bodies
+    assert got['{"result":"no","error":"full"}'][1] == "full"
