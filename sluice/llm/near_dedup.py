@@ -31,7 +31,7 @@ from sluice.llm.text_arrays import LOWER, SPACE, SpanHasher, mix, text_blocks, w
 from sluice.operators.components import connected_components
 from sluice.session import stored
 
-LATER_HUBS = 8  # in a bucket, in every round after the first
+LATER_HUBS = 2  # in a bucket, in every round after the first
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,8 @@ class Signer:
         self.choice = mix(n + np.uint64(1)).reshape(self.bins, self.bins)  # [empty bin, donor]
         self.odd = mix(np.arange(self.bins, dtype=np.uint64)) | np.uint64(1)
 
-    def bands(self, shingles: np.ndarray) -> np.ndarray:
+    def bands(self, shingles: np.ndarray) -> tuple[np.ndarray, bytes]:
+        """A hash of every band, and the signature with one byte a bin."""
         bin_of = (mix(shingles) % np.uint64(self.bins)).astype(np.int64)
         least, full = np.zeros(self.bins, np.uint64), np.zeros(self.bins, bool)
         least[bin_of[::-1]] = shingles[::-1]  # sorted, so the least is written last
@@ -84,23 +85,27 @@ class Signer:
             donors = np.flatnonzero(full)
             empty = np.flatnonzero(~full)
             least[empty] = least[donors[self.choice[np.ix_(empty, donors)].argmin(1)]]
-        return mix((mix(least) * self.odd).reshape(self.how.bands, -1).sum(1)).astype(np.int64)
+        mixed = mix(least)
+        hashes = mix((mixed * self.odd).reshape(self.how.bands, -1).sum(1)).astype(np.int64)
+        return hashes, (mixed & np.uint64(255)).astype(np.uint8).tobytes()
 
 
 def sketch(text: Column, how: Matching) -> Column:
     """Size of the shingle set, a hash of the whole set, and its buckets."""
 
-    @F.arrow_udf("struct<n: bigint, set_key: bigint, buckets: array<bigint>>")
+    @F.arrow_udf("struct<n: bigint, set_key: bigint, buckets: array<bigint>, signature: binary>")
     def of(texts: pa.Array) -> pa.Array:
         signer = Signer(how)
-        n, keys, buckets = [], [], []
+        n, keys, buckets, signatures = [], [], [], []
         for s in shingle_sets(texts, how.words):
             n.append(len(s))
             keys.append(int(mix(s + np.uint64(len(s))).sum(dtype=np.uint64).astype(np.int64)) if len(s) else None)
-            buckets.append(signer.bands(s) if len(s) else [])
+            bands, signature = signer.bands(s) if len(s) else ([], b"")
+            buckets.append(bands)
+            signatures.append(signature)
         return pa.StructArray.from_arrays(
-            [pa.array(n, pa.int64()), pa.array(keys, pa.int64()), pa.array(buckets, pa.list_(pa.int64()))],
-            ["n", "set_key", "buckets"])
+            [pa.array(n, pa.int64()), pa.array(keys, pa.int64()), pa.array(buckets, pa.list_(pa.int64())),
+             pa.array(signatures, pa.binary())], ["n", "set_key", "buckets", "signature"])
 
     return of(text)
 
@@ -116,9 +121,30 @@ def _shared(a: Column, b: Column, words: int) -> Column:
     return count(a, b)
 
 
-def _confirm(pairs: DataFrame, docs: DataFrame, how: Matching) -> DataFrame:
+def _plausible(left: Column, right: Column, n_sum: Column, how: Matching) -> Column:
+    """Whether two signatures agree in as many bins as linked documents' do.
+
+    The bar lies five standard deviations below their mean, fewer filled bins counting as
+    a smaller sample, so that only hopeless pairs are spared the comparison of full sets.
+    """
+    bins, p = how.bands * how.rows, how.percent / 100
+
+    @F.arrow_udf("boolean")
+    def test(a: pa.Array, b: pa.Array, n: pa.Array) -> pa.Array:
+        x, y = (np.frombuffer(b"".join(c.to_pylist()), np.uint8).reshape(-1, bins) for c in (a, b))
+        filled = bins * (1 - np.exp(-n.to_numpy(zero_copy_only=False) / 2 / bins))
+        return pa.array((x == y).mean(1) >= p - 5 * np.sqrt(p * (1 - p) / filled))
+
+    return test(left, right, n_sum)
+
+
+def _confirm(pairs: DataFrame, sets: DataFrame, docs: DataFrame, how: Matching) -> DataFrame:
     """The pairs ``(a, b)`` whose full sets are similar enough."""
-    texts = flag_keys(docs, pairs.select("a").union(pairs.select("b")), "id", "asked").where("asked").drop("asked")
+    signed = pairs.join(sets.select(F.col("node").alias("a"), F.col("signature").alias("x")), "a").join(
+        sets.select(F.col("node").alias("b"), F.col("signature").alias("y")), "b")
+    pairs = stored(signed.where(_plausible(F.col("x"), F.col("y"), F.col("n_sum"), how)).select("a", "b", "n_sum"),
+                   "near-plausible")
+    texts = flag_keys(docs, pairs.select("a").union(pairs.select("b")).distinct(), "id", "asked").where("asked").drop("asked")
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     shared = both.select("a", "b", "n_sum", _shared(F.col("text_a"), F.col("text_b"), how.words).alias("n"))
     return shared.where(F.col("n") * 100 >= how.percent * (F.col("n_sum") - F.col("n"))).select("a", "b")
@@ -151,7 +177,7 @@ def _linked_sets(sets: DataFrame, docs: DataFrame, how: Matching) -> DataFrame:
                       .agg(F.min(hub).alias("hub"), F.max("side").alias("side")), "near-hubs")
         pairs = _pairs(members, hubs, how)
         pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "near-pairs")
-        found = stored(_confirm(pairs, docs, how), "near-links")
+        found = stored(_confirm(pairs, sets, docs, how), "near-links")
         tested = pairs.select("a", "b") if tested is None else tested.union(pairs.select("a", "b"))
         if components is not None and found.isEmpty():
             return components
@@ -176,8 +202,9 @@ def group_near_duplicates(docs: DataFrame, how: Matching = Matching(), key: str
     sketches = stored(docs.select("id", sketch(F.col("text"), how).alias("s")).select("id", "s.*"), "near-sketches")
     sets = stored(
         sketches.where("n > 0").groupBy("set_key")
-        .agg(F.min(F.struct("id", "buckets")).alias("first"), F.max("n").alias("n"), F.count("*").alias("copies"))
-        .select("set_key", "n", "copies", F.col("first.id").alias("node"), "first.buckets"), "near-sets")
+        .agg(F.min(F.struct("id", "buckets", "signature")).alias("first"), F.max("n").alias("n"), F.count("*").alias("copies"))
+        .select("set_key", "n", "copies", F.col("first.id").alias("node"), "first.buckets",
+                "first.signature"), "near-sets")
     components = _linked_sets(sets, docs, how)
     grouped = (
         sketches.where("n > 0").join(sets.select("set_key", "n", "node"), ["set_key", "n"])
