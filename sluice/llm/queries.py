@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import decontaminate, exact_dedup, near_dedup, packing, page_text, quality_cnn, toxicity_cnn
+from sluice.llm import decontaminate, exact_dedup, near_dedup, packing, page_text, repeats, quality_cnn, toxicity_cnn
 from sluice.llm.personal_data import KINDS, find_personal_data
 from sluice.session import new_run_folder
 
@@ -91,3 +91,11 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     return page_text.extract_text(table(spark, root, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur elsewhere."""
+    left = repeats.remove_repeats(table(spark, root, "documents"))
+    n_removed = F.expr("aggregate(removed, 0L, (n, s) -> n + s.b - s.a)")
+    return left.select("doc_id", F.col("n_bytes").cast("long").alias("n_bytes"), n_removed.alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
