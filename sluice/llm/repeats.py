@@ -89,6 +89,17 @@ def maximal_repeats(strings: list[bytes], groups: np.ndarray, shortest: int) ->
             stack.append((here, start))
 
 
+def merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Ranges in order, with overlapping and touching ones as one."""
+    out: list[tuple[int, int]] = []
+    for a, b in sorted(ranges):
+        if out and a <= out[-1][1]:
+            out[-1] = (out[-1][0], max(b, out[-1][1]))
+        else:
+            out.append((a, b))
+    return out
+
+
 def _contexts(docs: DataFrame, length: int) -> DataFrame:
     """Every anchor of every text with the bytes that windows around it can reach."""
 
@@ -121,7 +132,7 @@ def _repeated_parts(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.
                 _, slot, count = np.unique(offsets - left[company[which]], return_inverse=True, return_counts=True)
                 for i, at in zip(which[count[slot] > 1], offsets[count[slot] > 1]):
                     parts[company[i]].append((int(at), int(at) + size))
-        out = rows[["anchor", "left", "key"]].assign(parts=[[{"a": a, "b": b} for a, b in p] for p in parts])
+        out = rows[["anchor", "left", "key"]].assign(parts=[[{"a": a, "b": b} for a, b in merged(p)] for p in parts])
         return out[[bool(p) for p in parts]]
 
     held = None
@@ -166,21 +177,20 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", t
     docs = docs.select(F.col(key).alias("id"), F.encode(F.coalesce(text, F.lit("")), "utf-8").alias("bytes"))
     flagged = flag_keys(docs, parts.select("id").distinct(), "id", "asked")
     touched = flagged.where("asked").join(parts, "id", "left").drop("asked")
-    merged = F.expr("""aggregate(array_sort(coalesce(parts, array())), cast(array() as array<struct<a: bigint, b: bigint>>),
-        (m, p) -> if(size(m) > 0 and p.a <= element_at(m, -1).b,
-            concat(slice(m, 1, size(m) - 1), array(struct(element_at(m, -1).a as a, greatest(element_at(m, -1).b, p.b) as b))),
-            concat(m, array(p))))""")
-
-    @F.arrow_udf("binary")
-    def cut(data: pa.Array, removed: pa.Array) -> pa.Array:
-        out = []
-        for d, spans in zip(data.to_pylist(), removed.to_pylist()):
-            edges = [0, *(x for s in spans for x in (s["a"], s["b"])), len(d)]
-            out.append(b"".join(d[a:b] for a, b in zip(edges[::2], edges[1::2])))
-        return pa.array(out, pa.binary())
-
-    touched = touched.select("id", "bytes", merged.alias("removed"))
-    touched = touched.select("id", F.octet_length("bytes").alias("n_bytes"), "removed", cut("bytes", "removed").alias("kept"))
+
+    @F.arrow_udf("struct<removed: array<struct<a: bigint, b: bigint>>, kept: binary>")
+    def cut(data: pa.Array, found: pa.Array) -> pa.Array:
+        rows = []
+        for d, spans in zip(data.to_pylist(), found.to_pylist()):
+            removed = merged([(s["a"], s["b"]) for s in spans or []])
+            edges = [0, *(x for span in removed for x in span), len(d)]
+            rows.append({"removed": [{"a": a, "b": b} for a, b in removed],
+                         "kept": b"".join(d[a:b] for a, b in zip(edges[::2], edges[1::2]))})
+        span = pa.struct([("a", pa.int64()), ("b", pa.int64())])
+        return pa.array(rows, pa.struct([("removed", pa.list_(span)), ("kept", pa.binary())]))
+
+    touched = touched.select("id", F.octet_length("bytes").alias("n_bytes"), cut("bytes", "parts").alias("c")).select(
+        "id", "n_bytes", "c.removed", "c.kept")
     rest = flagged.where("not asked").select(
         "id", F.octet_length("bytes"), F.expr("cast(array() as array<struct<a: bigint, b: bigint>>)"), "bytes")
     return touched.union(rest).withColumnRenamed("id", key)
