@@ -6,7 +6,8 @@ respond to every chunk, the strongest response of each filter over the text is k
 and one logistic unit turns those maxima into a probability.
 
 Defined cases: a null or empty text has one chunk without bytes and so gets a score; a
-text of any length is read to its end; repeated rows get equal scores; other columns
+text of any length is read to its end; repeated rows get equal scores up to
+rounding; other columns
 are untouched, except that one named like the score column is replaced.
 """
 

@@ -29,7 +29,7 @@ from sluice.session import stored
 
 LENGTH = 200
 GRAM = 64
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 18
 _CONTEXTS = [("anchor", pa.int64()), ("at", pa.int64()), ("left", pa.int32()), ("context", pa.binary())]
 
 

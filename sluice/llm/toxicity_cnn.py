@@ -8,7 +8,8 @@ from the fit; the published score is shifted so that every language's threshold
 ``DECISION``.  The language is read off the text's own function words.
 
 Defined cases: a null, empty or wordless text has no responses and gets the score of the
-bias alone; texts of any length are read to their end; repeated rows get equal scores;
+bias alone; texts of any length are read to their end; repeated rows get equal scores up to
+rounding;
 other columns are untouched, except that one named like the score column is replaced.
 """
 

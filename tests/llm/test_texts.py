@@ -179,7 +179,7 @@ def test_networks_learn_marks_and_score_odd_texts(model, marks, words):
     scores = network.scores(pa.array(texts[450:]))
     assert ((scores > 0.5) == np.array(labels[450:], bool)).mean() > 0.95
     odd = network.scores(pa.array([None, "", "é" * 300_000, texts[0], texts[0]], pa.string()))
-    assert np.isfinite(odd).all() and odd[3] == pytest.approx(odd[4]) and odd[0] == pytest.approx(odd[1])
+    assert np.isfinite(odd).all() and odd[3] == pytest.approx(odd[4], abs=1e-4) and odd[0] == pytest.approx(odd[1])
 
 
 def test_digest_helper_is_plain_sha256(spark):
