@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.bitmap import drop_keys, flag_keys
-from sluice.llm.text_arrays import LOWER, SPACE, SpanHasher, mix, text_blocks, word_bounds
+from sluice.llm.text_arrays import LOWER, SPACE, SpanHasher, distinct, mix, text_blocks, word_bounds
 from sluice.operators.components import connected_components
 from sluice.session import stored
 
@@ -59,7 +59,7 @@ def shingle_sets(texts: pa.Array, words: int):
         joined = mix(joined)
         for a, b in zip(ranges[:-1], ranges[1:]):
             if b - a >= words:
-                yield np.unique(joined[a:b - words + 1])
+                yield distinct(joined[a:b - words + 1])
             elif b > a:
                 yield mix(np.array([sum((int(h) * 31**i for i, h in enumerate(hashed[a:b], 1)), 0) % 2**64], np.uint64))
             else:

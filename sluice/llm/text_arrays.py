@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 18
+BLOCK_BYTES = 1 << 16  # arrays of larger blocks go back to the system and are mapped anew each time
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -57,12 +57,26 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def _new_powers(base: int, n: int) -> np.ndarray:
     p = np.full(n, base, np.uint64)
     p[:1] = 1
     return np.cumprod(p, dtype=np.uint64)
 
 
+_POWERS = {base: _new_powers(base, BLOCK_BYTES + 1) for base in (_MULTIPLIER, _INVERSE)}
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers; kept for a block, made anew only for one longer text."""
+    return _POWERS[base][:n] if n <= BLOCK_BYTES + 1 else _new_powers(base, n)
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; faster than ``np.unique``, which hashes before it sorts."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
 class SpanHasher:
     """64-bit hashes of many byte ranges of one array, each in constant time."""
 
