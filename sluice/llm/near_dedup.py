@@ -5,7 +5,8 @@
    the two bins picks (optimal densification), so short texts compare as fairly as long.
 2. Bands of the signature are buckets.  Documents with equal sets count as one from here.
 3. In every bucket a hub is compared with the other members: edges form a star, never all
-   pairs.  The first hub is the set with the most copies, the usual origin of a group.
+   pairs.  The first hub is the set that meets the most others over all its buckets, the
+   usual origin of a group, so most buckets of a group agree on it.
    Then hubs leave their buckets, and while a bucket still joins documents that no
    confirmed link connects, a few more hubs are taken from its smallest components.  The loop
    ends with the first round that confirms no link, so its cost grows with the rows in
@@ -162,8 +163,12 @@ def _linked_sets(sets: DataFrame, docs: DataFrame, how: Matching) -> DataFrame:
     """``(node, component)`` of the sets with a confirmed link."""
     # ``side`` follows from the bucket but is no grouping column, so joins on both shuffle
     # both tables and a bucket with very many members can be split over tasks.
-    members = sets.select("node", "n", (-F.col("copies")).alias("rank"), F.explode("buckets").alias("bucket")) \
+    members = sets.select("node", "n", F.explode("buckets").alias("bucket")) \
         .withColumn("component", F.col("node")).withColumn("side", F.col("bucket") % 2)
+    peers = members.groupBy("bucket").agg(F.count("*").alias("size"), F.max("side").alias("side")).where("size > 1")
+    members = stored(members.join(peers, ["bucket", "side"]), "near-met")
+    met = members.groupBy("node").agg((-F.sum("size")).alias("rank"))
+    members = members.drop("size").join(met, "node")
     components, tested = None, None
     while True:
         mixed = members.groupBy("bucket").agg(
@@ -202,9 +207,8 @@ def group_near_duplicates(docs: DataFrame, how: Matching = Matching(), key: str
     sketches = stored(docs.select("id", sketch(F.col("text"), how).alias("s")).select("id", "s.*"), "near-sketches")
     sets = stored(
         sketches.where("n > 0").groupBy("set_key")
-        .agg(F.min(F.struct("id", "buckets", "signature")).alias("first"), F.max("n").alias("n"), F.count("*").alias("copies"))
-        .select("set_key", "n", "copies", F.col("first.id").alias("node"), "first.buckets",
-                "first.signature"), "near-sets")
+        .agg(F.min(F.struct("id", "buckets", "signature")).alias("first"), F.max("n").alias("n"))
+        .select("set_key", "n", F.col("first.id").alias("node"), "first.buckets", "first.signature"), "near-sets")
     components = _linked_sets(sets, docs, how)
     grouped = (
         sketches.where("n > 0").join(sets.select("set_key", "n", "node"), ["set_key", "n"])
