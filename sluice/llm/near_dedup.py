@@ -5,12 +5,12 @@
    the two bins picks (optimal densification), so short texts compare as fairly as long.
 2. Bands of the signature are buckets.  Documents with equal sets count as one from here.
 3. In every bucket a hub is compared with the other members: edges form a star, never all
-   pairs.  The first hub is the set that meets the most others over all its buckets, the
-   usual origin of a group, so most buckets of a group agree on it.
-   Then hubs leave their buckets, and while a bucket still joins documents that no
-   confirmed link connects, a few more hubs are taken from its smallest components.  The loop
-   ends with the first round that confirms no link, so its cost grows with the rows in
-   buckets and not with the pairs in them.
+   pairs.  The hub is the set that meets the most others over all its buckets, the usual
+   origin of a group, so most buckets of a group agree on it.
+4. Buckets that still join documents which no confirmed link connects are finished by a
+   prefix filter: shingles are ranked from rare to common, and two sets can only be similar
+   enough if they share one among the first of both.  Every such pair of different
+   components is compared, so no link within a bucket depends on the choice of its hub.
 
 Defined cases: null, empty and wordless texts have no shingles and link with nothing; a
 one-word text has that word as its shingle; rows repeated with one id count as one
@@ -32,7 +32,7 @@ from sluice.llm.text_arrays import LOWER, SPACE, SpanHasher, distinct, mix, text
 from sluice.operators.components import connected_components
 from sluice.session import stored
 
-LATER_HUBS = 2  # in a bucket, in every round after the first
+RARITY_BINS = 1 << 20  # counters of shingles by hash; fewer only make rare ones look common
 
 
 @dataclass(frozen=True)
@@ -159,6 +159,44 @@ def _pairs(members: DataFrame, hubs: DataFrame, how: Matching) -> DataFrame:
         (F.col("n") + F.col("hub.n")).alias("n_sum")).distinct()
 
 
+def _rare_pairs(nodes: DataFrame, docs: DataFrame, how: Matching) -> DataFrame:
+    """All pairs of ``nodes`` in different components that can be similar enough.
+
+    A link shares ``percent`` of the larger set, so the least shared shingle in any common
+    order lies within the first ``100 - percent`` percent of both sets, plus one.
+    """
+    flagged = flag_keys(docs, nodes.select("node"), "id", "asked").where("asked").drop("asked")
+    texts = stored(nodes.join(flagged.toDF("node", "text"), "node").dropDuplicates(["node"]), "near-open")
+
+    @F.arrow_udf("array<int>")
+    def bins(column: pa.Array) -> pa.Array:
+        found = [(s % np.uint64(RARITY_BINS)).astype(np.int32) for s in shingle_sets(column, how.words)]
+        return pa.array(found, pa.list_(pa.int32()))
+
+    counted = texts.select(F.explode(bins("text")).alias("bin")).groupBy("bin").agg(F.count("*").alias("n")).where("n > 1")
+    counted = counted.select("bin", F.least("n", F.lit(2**31 - 1)).cast("int").alias("n")).toArrow()
+    counts = np.ones(RARITY_BINS, np.int32)
+    counts[counted["bin"].to_numpy()] = counted["n"].to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(counts)
+
+    @F.arrow_udf("array<struct<shingle: bigint, place: int>>")
+    def prefix(column: pa.Array) -> pa.Array:
+        rows = []
+        for s in shingle_sets(column, how.words):
+            often = shared.value[(s % np.uint64(RARITY_BINS)).astype(np.int64)]
+            first = np.lexsort((s, often))[:len(s) - -(-how.percent * len(s) // 100) + 1]
+            rows.append([{"shingle": h, "place": i} for i, (h, n) in enumerate(
+                zip(s[first].astype(np.int64).tolist(), often[first].tolist())) if n > 1])
+        return pa.array(rows, pa.list_(pa.struct([("shingle", pa.int64()), ("place", pa.int32())])))
+
+    rare = stored(texts.select("node", "n", "component", F.inline(prefix("text"))), "near-rare")
+    a, b = rare.alias("a"), rare.alias("b")
+    # What two sets share after their first common shingle is bounded by what is left of them.
+    enough = F.expr(f"least(a.n - a.place, b.n - b.place) * {100 + how.percent} >= {how.percent} * (a.n + b.n)")
+    return a.join(b, F.expr("a.shingle = b.shingle and a.node < b.node and a.component != b.component") & enough).select(
+        F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.expr("a.n + b.n").alias("n_sum")).distinct()
+
+
 def _linked_sets(sets: DataFrame, docs: DataFrame, how: Matching) -> DataFrame:
     """``(node, component)`` of the sets with a confirmed link."""
     # ``side`` follows from the bucket but is no grouping column, so joins on both shuffle
@@ -168,33 +206,22 @@ def _linked_sets(sets: DataFrame, docs: DataFrame, how: Matching) -> DataFrame:
     peers = members.groupBy("bucket").agg(F.count("*").alias("size"), F.max("side").alias("side")).where("size > 1")
     members = stored(members.join(peers, ["bucket", "side"]), "near-met")
     met = members.groupBy("node").agg((-F.sum("size")).alias("rank"))
-    members = members.drop("size").join(met, "node")
-    components, tested = None, None
-    while True:
-        mixed = members.groupBy("bucket").agg(
-            F.min("component").alias("lo"), F.max("component").alias("hi"), F.max("side").alias("side"))
-        members = stored(members.join(mixed.where("lo != hi").drop("lo", "hi"), ["bucket", "side"]), "near-members")
-        if components is not None and members.isEmpty():
-            return components
-        hub = F.struct("rank", F.xxhash64("node", "bucket").alias("tie"), "node", "n", "component")
-        share = F.pmod(F.xxhash64("node"), F.lit(1 if components is None else LATER_HUBS))
-        hubs = stored(members.groupBy("bucket", share.alias("share"))
-                      .agg(F.min(hub).alias("hub"), F.max("side").alias("side")), "near-hubs")
-        pairs = _pairs(members, hubs, how)
-        pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "near-pairs")
-        found = stored(_confirm(pairs, sets, docs, how), "near-links")
-        tested = pairs.select("a", "b") if tested is None else tested.union(pairs.select("a", "b"))
-        if components is not None and found.isEmpty():
-            return components
-        components = stored(connected_components(found if components is None else components.union(found)),
-                            "near-components")
-        sizes = components.groupBy("component").agg(F.count("*").alias("size"))
-        members = (
-            members.join(hubs.select("bucket", "hub.node"), ["bucket", "node"], "left_anti").drop("component", "rank")
-            .join(components.join(sizes, "component"), "node", "left")
-            .withColumn("component", F.coalesce("component", "node")).withColumn("rank", F.coalesce("size", F.lit(1)))
-            .drop("size")
-        )
+    members = stored(members.drop("size").join(met, "node"), "near-members")
+    hub = F.struct("rank", F.xxhash64("node", "bucket").alias("tie"), "node", "n", "component")
+    hubs = members.groupBy("bucket").agg(F.min(hub).alias("hub"), F.max("side").alias("side"))
+    tested = stored(_pairs(members, hubs, how), "near-pairs")
+    found = stored(_confirm(tested, sets, docs, how), "near-links")
+    components = stored(connected_components(found), "near-components")
+
+    members = stored(members.drop("component", "rank").join(components, "node", "left")
+                     .withColumn("component", F.coalesce("component", "node")), "near-members")
+    mixed = members.groupBy("bucket").agg(
+        F.min("component").alias("lo"), F.max("component").alias("hi"), F.max("side").alias("side")).where("lo != hi")
+    nodes = stored(members.join(mixed.select("bucket", "side"), ["bucket", "side"]).select("node", "n", "component").distinct(),
+                   "near-nodes")
+    pairs = stored(_rare_pairs(nodes, docs, how).join(tested, ["a", "b"], "left_anti"), "near-pairs")
+    found = stored(_confirm(pairs, sets, docs, how), "near-links")
+    return stored(connected_components(components.union(found)), "near-components")
 
 
 def group_near_duplicates(docs: DataFrame, how: Matching = Matching(), key: str = "doc_id",

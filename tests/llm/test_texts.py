@@ -83,6 +83,16 @@ def test_near_duplicates_match_brute_force(spark, words):
     assert group_near_duplicates(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_links_inside_a_family_of_similar_texts(spark):
+    form = [f"form{i}" for i in range(300)]  # a filled-in form: any two texts are 71 percent alike
+    texts = [form + [f"own{i}x{k}" for k in range(60)] for i in range(60)]
+    for i in range(0, 20, 2):  # but these pairs 85 percent
+        texts[i + 1][300:330] = texts[i][300:330]
+    docs = frame(spark, [" ".join(t) for t in texts])
+    rows = group_near_duplicates(docs, Matching(words=1, bands=2, rows=1)).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i - i % 2 if i < 20 else i for i in range(60)}
+
+
 def test_repeated_strings_match_brute_force(spark, words):
     shared = " ".join(words(60)).encode()
     texts = [b"x" + shared[:250] + b"yy", shared[30:290], "é".encode() * 180, b"no repeat", b"", shared[:199]]
