@@ -1,8 +1,8 @@
 """Main text of web pages: chrome by its markup, site templates by their recurrence.
 
 A page is parsed once into blocks of text.  What its markup names as menu, header,
-footer, sidebar, notice, advert, form, script or comments is left out at once.  Of the
-rest, everything outside an ``article`` or ``main`` element may still be a site's
+footer, sidebar, notice, advert, form, script or comments is left out at once; a class or
+id does so as a whole name, and never for an element that holds the article.  Of the rest, everything outside an ``article`` or ``main`` element may still be a site's
 template: every element subtree there is hashed, Spark counts on how many pages of the
 host each hash occurs, and blocks inside a subtree that recurs on ``min_pages`` pages or
 more are deleted.  Text inside the article is never deleted for recurring, since licence
@@ -16,7 +16,6 @@ the added ``text`` and ``n_chars`` are replaced.
 
 from __future__ import annotations
 
-import re
 from hashlib import blake2b
 from html.parser import HTMLParser
 
@@ -33,34 +32,40 @@ MAIN = {"article", "main"}
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong "
              "sub sup time tt u var wbr".split())
-# Elements, ARIA roles and words in class or id that mark what is not the article.
+# Elements, ARIA roles and classes or ids that mark what is not the article.
 CHROME_TAGS = set("head title nav header footer aside form script style noscript template button select textarea "
                   "dialog menu iframe svg object".split())
 CHROME_ROLES = set("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
-CHROME_WORDS = set("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie "
+CHROME_NAMES = set("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie "
                    "cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice popup promo "
                    "related replies share sidebar signup social sponsor sponsored subscribe toolbar widget".split())
-_NAME_PARTS = re.compile(r"[a-z0-9]+")
 
 
 def _is_chrome(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-    if tag in CHROME_TAGS:
-        return True
-    for name, value in attrs:
-        if name == "hidden" or name == "role" and (value or "").lower() in CHROME_ROLES:
-            return True
-        if name in ("class", "id") and tag not in ("html", "body", "main"):
-            words = CHROME_WORDS.intersection(_NAME_PARTS.findall((value or "").lower()))
-            if words if tag != "article" else words & {"comment", "comments"}:
-                return True
-    return False
+    return tag in CHROME_TAGS or any(
+        name == "hidden" or name == "role" and (value or "").lower() in CHROME_ROLES for name, value in attrs)
+
+
+def _is_marked(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether a class or id names the element as chrome."""
+    if tag in ("html", "body", "main"):
+        return False
+    names = {n for name, value in attrs if name in ("class", "id") for n in (value or "").lower().split()}
+    return not names.isdisjoint(CHROME_NAMES if tag != "article" else {"comment", "comments"})
 
 
 class _Element:
-    __slots__ = ("tag", "chrome", "main", "content", "hash")
+    __slots__ = ("tag", "parent", "chrome", "marks", "content", "hash")
 
-    def __init__(self, tag: str, chrome: bool, main: bool):
-        self.tag, self.chrome, self.main, self.content, self.hash = tag, chrome, main, [], 0
+    def __init__(self, tag: str, parent: _Element | None = None, chrome: bool = False, marked: bool = False):
+        self.tag, self.parent, self.chrome, self.content, self.hash = tag, parent, chrome, [], 0
+        self.marks = (parent.marks if parent else ()) + ((self,) if marked else ())  # marked ones from the root to here
+
+    def inside(self, tag: str) -> bool:
+        e = self.parent
+        while e and e.tag != tag:
+            e = e.parent
+        return e is not None
 
 
 class PageReader(HTMLParser):
@@ -68,12 +73,13 @@ class PageReader(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open = [_Element("", False, False)]
-        self.blocks: list[tuple[list[str], list[_Element]]] = [([], [])]
+        self.open = [_Element("")]
+        self.elements: list[_Element] = []
+        self.blocks: list[list[tuple[str, _Element]]] = [[]]
 
     def _break(self) -> None:
-        if self.blocks[-1][0]:
-            self.blocks.append(([], []))
+        if self.blocks[-1]:
+            self.blocks.append([])
 
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
@@ -86,11 +92,16 @@ class PageReader(HTMLParser):
         if tag in ("p", "li") and self.open[-1].tag in (tag, *INLINE):
             for i in range(len(self.open) - 1, 0, -1):  # a new paragraph ends an open one
                 if self.open[i].tag == tag:
-                    self._close(i)
-                if self.open[i:] and self.open[i].tag not in INLINE:
+                    del self.open[i:]
+                    break
+                if self.open[i].tag not in INLINE:
                     break
         top = self.open[-1]
-        self.open.append(_Element(tag, top.chrome or _is_chrome(tag, attrs), top.main or tag in MAIN))
+        e = _Element(tag, top, top.chrome or _is_chrome(tag, attrs), _is_marked(tag, attrs))
+        self.open.append(e)
+        if not e.chrome:
+            self.elements.append(e)
+            top.content.append(e)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -100,35 +111,60 @@ class PageReader(HTMLParser):
     def handle_endtag(self, tag):
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
-                self._close(i)
+                del self.open[i:]
                 break
         if tag not in INLINE:
             self._break()
 
     def handle_data(self, data):
         top = self.open[-1]
-        if top.chrome:
-            return
-        text, within = self.blocks[-1]
-        text.append(data)
-        if not top.main:
-            top.content.append(" ".join(data.split()))
-            within.extend(e for e in self.open[1:] if e not in within and e.tag not in ("html", "body"))
-
-    def _close(self, first: int) -> None:
-        while len(self.open) > first:
-            e = self.open.pop()
-            if e.content:
-                e.hash = int.from_bytes(blake2b("\0".join([e.tag, *e.content]).encode(errors="replace"),
-                                                digest_size=8).digest(), "little", signed=True)
-                self.open[-1].content.append(str(e.hash))
+        if not top.chrome:
+            self.blocks[-1].append((data, top))
+            top.content.append(data)
+
+    def _holders(self) -> set[_Element]:
+        """Marked elements that hold the article or main element, which their mark does not remove.
+
+        Of several articles, such as teasers in a marked box, those with the fewest marks
+        around them count, and only those inside the main element if there is one.
+        """
+        found = [e for e in self.elements if e.tag in MAIN and e not in e.marks]
+        mains = [e for e in found if e.tag == "main"]
+        articles = [e for e in found if e.tag == "article" and (not mains or e.inside("main"))]
+        holders: set[_Element] = set()
+        for group in (mains, articles):
+            fewest = min((len(e.marks) for e in group), default=0)
+            holders.update(m for e in group if len(e.marks) == fewest for m in e.marks)
+        return holders
+
+    @staticmethod
+    def _subtrees(e: _Element) -> list[int]:
+        """Hashes of the subtrees around a text that may be template."""
+        found = []
+        while e.parent and e.tag not in MAIN:
+            if e.tag not in ("html", "body"):
+                found.append(e.hash)
+            e = e.parent
+        return [] if e.parent else found
 
     def read(self, html: str) -> list[dict]:
         self.feed(html)
         self.close()
-        self._close(1)
-        cleaned = ((" ".join("".join(text).split()), within) for text, within in self.blocks)
-        return [{"text": text, "subtrees": [e.hash for e in within if e.content]} for text, within in cleaned if text]
+        holders = self._holders()
+        left = {e for e in self.elements if holders.issuperset(e.marks)} | {self.open[0]}
+        for e in reversed(self.elements):  # children before their parents
+            parts = [" ".join(c.split()) if isinstance(c, str) else str(c.hash or "") for c in e.content
+                     if isinstance(c, str) or c in left and c.tag not in MAIN]
+            if e in left and any(parts):
+                e.hash = int.from_bytes(blake2b("\0".join([e.tag, *filter(None, parts)]).encode(errors="replace"),
+                                                digest_size=8).digest(), "little", signed=True)
+        blocks = []
+        for block in self.blocks:
+            block = [(data, e) for data, e in block if e in left]
+            if text := " ".join("".join(data for data, _ in block).split()):
+                subtrees = dict.fromkeys(h for data, e in block if not data.isspace() for h in self._subtrees(e))
+                blocks.append({"text": text, "subtrees": list(subtrees)})
+        return blocks
 
 
 _BLOCKS = pa.list_(pa.struct([("text", pa.string()), ("subtrees", pa.list_(pa.int64()))]))

@@ -136,6 +136,20 @@ def test_page_text(spark):
     assert got[7] == "Welcome T7 A & bc 7 Same. All rights"  # one page is no template
 
 
+def page_texts(spark, pages):
+    rows = [(i, f"http://a.example/{i}", p) for i, p in enumerate(pages)]
+    got = page_text.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    return [r.text for r in sorted(got, key=lambda r: r.page_id)]
+
+
+def test_classes_never_remove_the_article(spark):
+    pages = ["<div class='layout has-sidebar'><article>A</article></div>", "<div id=content-no-comments><p>B</div>",
+             "<main>C<section id=share-prices>D</section></main>",
+             "<div class='page sidebar'><article>E</article><div class=related><article>no</article></div></div>",
+             "<article>F</article><div id=comments><article class=comment>no</article></div><p class='x ad'>no"]
+    assert page_texts(spark, pages) == ["A", "B", "C D", "E", "F"]
+
+
 def test_packing(spark):
     rng = np.random.default_rng(2)
     lengths = rng.integers(1, 100, 3000)
