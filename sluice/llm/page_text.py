@@ -2,10 +2,13 @@
 
 A page is parsed once into blocks of text.  What its markup names as menu, header,
 footer, sidebar, notice, advert, form, script or comments is left out at once; a class or
-id does so as a whole name, and never for an element that holds the article.  Of the rest, everything outside an ``article`` or ``main`` element may still be a site's
-template: every element subtree there is hashed, Spark counts on how many pages of the
-host each hash occurs, and blocks inside a subtree that recurs on ``min_pages`` pages or
-more are deleted.  Text inside the article is never deleted for recurring, since licence
+id does so as a whole name, and never for an element that holds the article.  The rest may
+still be a site's template: element subtrees are hashed, Spark counts on how many pages of
+the host each hash occurs, and blocks inside a subtree that recurs are deleted.
+
+Outside ``article`` and ``main`` elements, ``min_pages`` pages make a template.  Inside
+them it takes ``main_share`` of the host's pages as well, and in an article only boxes
+(``div``, ``section``, lists, tables) count: its own paragraphs may recur, since licence
 lines and syndicated paragraphs do that too.
 
 Defined cases: a null or empty page has the empty text; pages without a host in their
@@ -27,11 +30,13 @@ from sluice.llm.columns import without
 from sluice.session import stored
 
 MIN_PAGES = 5
+MAIN_SHARE = 0.5
 
 MAIN = {"article", "main"}
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong "
              "sub sup time tt u var wbr".split())
+BOXES = set("div section ul ol dl table figure fieldset details center".split())
 # Elements, ARIA roles and classes or ids that mark what is not the article.
 CHROME_TAGS = set("head title nav header footer aside form script style noscript template button select textarea "
                   "dialog menu iframe svg object".split())
@@ -139,13 +144,13 @@ class PageReader(HTMLParser):
 
     @staticmethod
     def _subtrees(e: _Element) -> list[int]:
-        """Hashes of the subtrees around a text that may be template."""
-        found = []
+        """Hashes of the subtrees around a text that may be template, odd inside article and main."""
+        around = []
         while e.parent and e.tag not in MAIN:
             if e.tag not in ("html", "body"):
-                found.append(e.hash)
+                around.append(e)
             e = e.parent
-        return [] if e.parent else found
+        return [x.hash & ~1 | (e.tag in MAIN) for x in around if e.tag != "article" or x.tag in BOXES]
 
     def read(self, html: str) -> list[dict]:
         self.feed(html)
@@ -162,8 +167,8 @@ class PageReader(HTMLParser):
         for block in self.blocks:
             block = [(data, e) for data, e in block if e in left]
             if text := " ".join("".join(data for data, _ in block).split()):
-                subtrees = dict.fromkeys(h for data, e in block if not data.isspace() for h in self._subtrees(e))
-                blocks.append({"text": text, "subtrees": list(subtrees)})
+                first, *others = map(self._subtrees, dict.fromkeys(e for data, e in block if not data.isspace()))
+                blocks.append({"text": text, "subtrees": [h for h in first if all(h in o for o in others)]})
         return blocks
 
 
@@ -178,20 +183,23 @@ def page_blocks(html: Column) -> Column:
     return read(html)
 
 
-def extract_text(pages: DataFrame, html: str = "html", url: str = "url", min_pages: int = MIN_PAGES) -> DataFrame:
+def extract_text(pages: DataFrame, html: str = "html", url: str = "url", min_pages: int = MIN_PAGES,
+                 main_share: float = MAIN_SHARE) -> DataFrame:
     """``pages`` without ``html`` and with ``text`` and its length ``n_chars``."""
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     read = pages.select(F.struct(*without(pages, [html, "text", "n_chars"]).columns).alias("page"), host.alias("host"),
                         page_blocks(F.col(html)).alias("blocks"))
-    read = stored(read.withColumn("page_key", F.xxhash64("host", "blocks")), "page-blocks")
-    unsure = F.exists("blocks", lambda b: F.size(b["subtrees"]) > 0)
-    subtrees = (
-        read.where(unsure).select("host", "page_key", F.explode(F.flatten("blocks.subtrees")).alias("subtree")).distinct()
-    )
-    template = subtrees.groupBy("host", "subtree").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
-    deleted = subtrees.join(template, ["host", "subtree"]).groupBy("page_key").agg(F.collect_set("subtree").alias("gone"))
-    checked = read.where(unsure).join(deleted, "page_key", "left").withColumn("blocks", F.expr(
+    read = stored(read, "page-blocks")
+    seen = read.select("host", F.xxhash64("host", "blocks").alias("page_key"),
+                       F.array_distinct(F.flatten("blocks.subtrees")).alias("subtrees"))
+    seen = stored(seen.dropDuplicates(["page_key"]), "page-subtrees")
+    hosts = seen.groupBy("host").agg(F.count("*").alias("host_pages"))
+    counted = seen.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").agg(
+        F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
+    least = F.when(F.expr("subtree & 1 = 1"), main_share).otherwise(0.0) * F.col("host_pages")
+    template = stored(counted.join(hosts, "host").where(F.col("pages") >= least).groupBy("host")
+                      .agg(F.collect_list("subtree").alias("gone")), "page-templates")
+    text = read.join(template, "host", "left").withColumn("blocks", F.expr(
         "if(gone is null, blocks, filter(blocks, b -> not arrays_overlap(b.subtrees, gone)))"))
-    blocks = read.where(~unsure).select("page", "blocks").union(checked.select("page", "blocks"))
-    text = blocks.select("page.*", F.array_join("blocks.text", " ").alias("text"))
+    text = text.select("page.*", F.array_join("blocks.text", " ").alias("text"))
     return text.withColumn("n_chars", F.length("text").cast("long"))

@@ -150,6 +150,12 @@ def test_classes_never_remove_the_article(spark):
     assert page_texts(spark, pages) == ["A", "B", "C D", "E", "F"]
 
 
+def test_boxes_that_recur_inside_main_are_deleted(spark):
+    page = ("<main><p>Read our notice</p><h1>T{0}</h1><article><p>By <b>us</b> {0}<div><p>Subscribe</div><p>Licence"
+            "</article></main>")
+    assert page_texts(spark, map(page.format, range(6))) == [f"T{i} By us {i} Licence" for i in range(6)]
+
+
 def test_packing(spark):
     rng = np.random.default_rng(2)
     lengths = rng.integers(1, 100, 3000)
