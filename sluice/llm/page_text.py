@@ -6,10 +6,11 @@ id does so as a whole name, and never for an element that holds the article.  Th
 still be a site's template: element subtrees are hashed, Spark counts on how many pages of
 the host each hash occurs, and blocks inside a subtree that recurs are deleted.
 
-Outside ``article`` and ``main`` elements, ``min_pages`` pages make a template.  Inside
-them it takes ``main_share`` of the host's pages as well, and in an article only boxes
-(``div``, ``section``, lists, tables) count: its own paragraphs may recur, since licence
-lines and syndicated paragraphs do that too.
+A template lies on ``min_pages`` pages at least and on a share of the host's pages, so
+text that a large host repeats now and then stays: ``share`` outside ``article`` and
+``main`` elements, ``main_share`` inside them.  In an article only boxes (``div``,
+``section``, lists, tables) count: its own paragraphs may recur, since licence lines and
+syndicated paragraphs do that too.
 
 Defined cases: a null or empty page has the empty text; pages without a host in their
 URL form one group; unclosed and misnested tags are read as far as they go; equal pages
@@ -30,6 +31,7 @@ from sluice.llm.columns import without
 from sluice.session import stored
 
 MIN_PAGES = 5
+SHARE = 0.05
 MAIN_SHARE = 0.5
 
 MAIN = {"article", "main"}
@@ -184,7 +186,7 @@ def page_blocks(html: Column) -> Column:
 
 
 def extract_text(pages: DataFrame, html: str = "html", url: str = "url", min_pages: int = MIN_PAGES,
-                 main_share: float = MAIN_SHARE) -> DataFrame:
+                 share: float = SHARE, main_share: float = MAIN_SHARE) -> DataFrame:
     """``pages`` without ``html`` and with ``text`` and its length ``n_chars``."""
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     read = pages.select(F.struct(*without(pages, [html, "text", "n_chars"]).columns).alias("page"), host.alias("host"),
@@ -196,7 +198,7 @@ def extract_text(pages: DataFrame, html: str = "html", url: str = "url", min_pag
     hosts = seen.groupBy("host").agg(F.count("*").alias("host_pages"))
     counted = seen.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").agg(
         F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
-    least = F.when(F.expr("subtree & 1 = 1"), main_share).otherwise(0.0) * F.col("host_pages")
+    least = F.when(F.expr("subtree & 1 = 1"), main_share).otherwise(share) * F.col("host_pages")
     template = stored(counted.join(hosts, "host").where(F.col("pages") >= least).groupBy("host")
                       .agg(F.collect_list("subtree").alias("gone")), "page-templates")
     text = read.join(template, "host", "left").withColumn("blocks", F.expr(

@@ -156,6 +156,11 @@ def test_boxes_that_recur_inside_main_are_deleted(spark):
     assert page_texts(spark, map(page.format, range(6))) == [f"T{i} By us {i} Licence" for i in range(6)]
 
 
+def test_templates_lie_on_a_share_of_the_pages(spark):
+    pages = [f"<div>Menu</div><p>Text {i}</p>" + "<p>A quotation</p>" * (i < 6) for i in range(200)]
+    assert page_texts(spark, pages) == [f"Text {i}" + " A quotation" * (i < 6) for i in range(200)]
+
+
 def test_packing(spark):
     rng = np.random.default_rng(2)
     lengths = rng.integers(1, 100, 3000)
