@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 END_TOKEN = bytes(4)  # id 0
+SPECIAL = {"<|endoftext|>": 50256}  # one token wherever a text holds it
 
 # How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -60,13 +61,14 @@ class Tokenizer:
         with open(ranks_file, "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
         self.full, self.plain = (
-            tiktoken.Encoding("packing", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+            tiktoken.Encoding("packing", pat_str=pattern, mergeable_ranks=ranks, special_tokens=SPECIAL)
             for pattern in (f"{SPLIT_WORDS}|{SPLIT_SPACE}", f"{SPLIT_WORDS}|\\s")
         )
 
     def ids(self, text: str) -> bytes:
         encoding = self.full if LONGER_WHITE_SPACE.search(text) else self.plain
-        return array("I", encoding.encode_ordinary(text)).tobytes()
+        special = any(s in text for s in SPECIAL)
+        return array("I", encoding.encode(text, allowed_special="all") if special else encoding.encode_ordinary(text)).tobytes()
 
 
 @lru_cache(maxsize=1)

@@ -183,8 +183,7 @@ def test_tokens_equal_the_public_tokenizer(spark):
     folder = os.environ["TOKENIZER_DIR"]
     ranks = os.path.join(folder, "byte_bpe_50k.tiktoken")
     public, own = Public.from_file(os.path.join(folder, "byte_bpe_50k.json")), Tokenizer(ranks)
-    public.encode_special_tokens = True
-    texts = ["Hello there's\n\n  two", "", " é😀\t x ", "a" * 500, "<|endoftext|> 12,5"]
+    texts = ["Hello there's\n\n  two", "", " é😀\t x ", "a" * 500, "<|endoftext|> 12,5", "a <|endoftext|> b", "a \n <|endoftext|><|endoftext|>  b"]
     for t in texts:
         assert np.frombuffer(own.ids(t), "<u4").tolist() == public.encode(t, add_special_tokens=False).ids
     packed = pack(pieces(frame(spark, [*texts, None]), ranks, size=16), Capacities(16, 16, 256)).toPandas()
