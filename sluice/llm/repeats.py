@@ -8,6 +8,10 @@ suffix array (ranks by prefix doubling, common-prefix lengths from the same rank
 scanned with a stack for the intervals of its common-prefix tree; those whose occurrences
 are preceded by different bytes are the maximal repeats, reported with all occurrences.
 
+Near the ends of a passage that very many texts share, an anchor has other surroundings in
+each of them.  Beyond ``group_contexts`` surroundings, the digests of all windows around the
+anchor are counted instead, which finds the same bytes and spreads over all tasks.
+
 Defined cases: null, empty and short texts have no repeats; matches never cross texts;
 overlapping occurrences count; repeated rows with one id get equal results; an empty
 table gives an empty result; other columns are not carried along.
@@ -16,6 +20,7 @@ table gives an empty result; other columns are not carried along.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -30,6 +35,8 @@ from sluice.session import stored
 LENGTH = 200
 GRAM = 64
 BATCH_BYTES = 1 << 18
+GROUP_CONTEXTS = 3000  # about a megabyte, of which a suffix array takes a hundred times as much
+_PARTS = "array<struct<a: bigint, b: bigint>>"
 _CONTEXTS = [("anchor", pa.int64()), ("at", pa.int64()), ("left", pa.int32()), ("context", pa.binary())]
 
 
@@ -147,7 +154,30 @@ def _repeated_parts(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.
         yield judge(held)
 
 
-def find_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", text: str = "text") -> DataFrame:
+def _counted_parts(contexts: DataFrame, length: int) -> DataFrame:
+    """What ``_repeated_parts`` finds, by counting the windows of every context."""
+
+    @F.arrow_udf("array<struct<at: int, window: binary>>")
+    def windows(column: pa.Array) -> pa.Array:
+        rows = [[{"at": i, "window": blake2b(c[i:i + length], digest_size=16).digest()} for i in range(len(c) - length + 1)]
+                for c in column.to_pylist()]
+        return pa.array(rows, pa.list_(pa.struct([("at", pa.int32()), ("window", pa.binary())])))
+
+    @F.arrow_udf(_PARTS)
+    def joined(starts: pa.Array) -> pa.Array:
+        rows = [[{"a": a, "b": b} for a, b in merged([(i, i + length) for i in s])] for s in starts.to_pylist()]
+        return pa.array(rows, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
+
+    # Equal windows at one distance from the anchor lie in different places.
+    found = contexts.select("anchor", "left", "key", "n", F.inline(windows("context"))).withColumn(
+        "distance", F.col("left") - F.col("at"))
+    again = stored(found.groupBy("distance", "window").agg(F.sum("n").alias("n")).where("n > 1").drop("n"), "repeat-windows")
+    return found.join(again, ["distance", "window"]).groupBy("anchor", "left", "key").agg(
+        F.collect_list("at").alias("starts")).select("anchor", "left", "key", joined("starts").alias("parts"))
+
+
+def find_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", text: str = "text",
+                 group_contexts: int = GROUP_CONTEXTS) -> DataFrame:
     """``(id, parts)`` with the byte ranges ``[a, b)`` of every text that occur elsewhere."""
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
 
@@ -161,19 +191,27 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", tex
     found = flag_hits(_contexts(docs, length), "again", positions(F.col("anchor")), again).where("again")
     found = stored(found.select("id", "at", "anchor", "left", F.xxhash64("context", "left").alias("key"), "context"),
                    "repeat-contexts")
-    distinct = found.groupBy("anchor", "left", "key", "context").agg(F.count("*").alias("n"))
-    parts = distinct.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(
-        lambda frames: _repeated_parts(frames, length),
-        "anchor bigint, left int, key bigint, parts array<struct<a: bigint, b: bigint>>")
+    large = stored(found.select("anchor", "key").distinct().groupBy("anchor").agg(F.count("*").alias("n"))
+                   .where(F.col("n") > group_contexts).select("anchor"), "repeat-large")
+
+    def distinct(how: str) -> DataFrame:
+        return found.join(F.broadcast(large), "anchor", how).groupBy("anchor", "left", "key", "context").agg(
+            F.count("*").alias("n"))
+
+    parts = distinct("left_anti").repartition("anchor").sortWithinPartitions("anchor").mapInPandas(
+        lambda frames: _repeated_parts(frames, length), f"anchor bigint, left int, key bigint, parts {_PARTS}")
+    if not large.isEmpty():
+        parts = parts.union(_counted_parts(stored(distinct("left_semi"), "repeat-counted"), length))
     parts = stored(parts, "repeat-parts")
     placed = found.select("id", "at", "left", "anchor", "key").join(parts.drop("left"), ["anchor", "key"]).select(
         "id", F.expr("transform(parts, p -> struct(p.a + at - left as a, p.b + at - left as b))").alias("parts"))
     return placed.groupBy("id").agg(F.flatten(F.collect_set("parts")).alias("parts"))
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", text: str = "text",
+                   group_contexts: int = GROUP_CONTEXTS) -> DataFrame:
     """``(key, n_bytes, removed, kept)``: removed byte ranges, merged, and the bytes left."""
-    parts = stored(find_repeats(docs, length, key, text), "repeats")
+    parts = stored(find_repeats(docs, length, key, text, group_contexts), "repeats")
     docs = docs.select(F.col(key).alias("id"), F.encode(F.coalesce(text, F.lit("")), "utf-8").alias("bytes"))
     flagged = flag_keys(docs, parts.select("id").distinct(), "id", "asked")
     touched = flagged.where("asked").join(parts, "id", "left").drop("asked")

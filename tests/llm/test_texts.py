@@ -108,6 +108,14 @@ def test_repeated_strings_match_brute_force(spark, words):
     assert got[len(texts)].n_bytes == 0
 
 
+def test_large_groups_of_repeats_are_counted(spark, words):
+    shared = " ".join(words(60))[:300]
+    docs = frame(spark, [" ".join(words(40)) + shared[i % 7:] + " ".join(words(40)) for i in range(30)] + ["the " * 150])
+    whole = {r.doc_id: r for r in remove_repeats(docs).collect()}
+    assert all(r.removed for r in whole.values())
+    assert {r.doc_id: r for r in remove_repeats(docs, group_contexts=0).collect()} == whole
+
+
 def test_maximal_repeats_list_all_occurrences():
     strings = [b"--abcde++", b"==abcdf__", b"abc"]
     found = {(n, tuple(sorted(zip(s.tolist(), o.tolist())))) for n, s, o in maximal_repeats(strings, np.zeros(3, int), 3)}
