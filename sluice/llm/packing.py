@@ -72,7 +72,8 @@ class Tokenizer:
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(ranks_file: str) -> Tokenizer:
+def shared_tokenizer(ranks_file: str) -> Tokenizer:
+    """The vocabulary's tokenizer, built once in each Python worker."""
     return Tokenizer(ranks_file)
 
 
@@ -89,7 +90,7 @@ def pieces(docs: DataFrame, ranks_file: str, size: int = 2048, key: str = "doc_i
 
     @F.arrow_udf(f"array<struct<piece: int, start: bigint, length: bigint, ids_crc32: bigint{extra}>>")
     def tokenize(texts: pa.Array) -> pa.Array:
-        tokenizer = _tokenizer(ranks_file)
+        tokenizer = shared_tokenizer(ranks_file)
         rows = []
         for t in texts:
             ids = np.frombuffer(tokenizer.ids(t.as_py() or "") + END_TOKEN, "<u4")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm import decontaminate, exact_dedup, near_dedup, packing, page_text, repeats, quality_cnn, toxicity_cnn
 from sluice.llm.personal_data import KINDS, find_personal_data
+from sluice.llm.token_files import read_token_files, write_token_files
 from sluice.session import new_run_folder
 
 
@@ -61,6 +62,18 @@ def benchmark_overlaps(spark: SparkSession, root: str) -> DataFrame:
         decontaminate.is_contaminated().alias("contaminated"), "overlap.spans")
 
 
+def byte_ranks() -> str:
+    """The file of byte-level BPE ranks in TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in the token files, and a checksum of its ids as read from them."""
+    folder = new_run_folder(spark, "tokens")
+    files = write_token_files(table(spark, root, "documents"), folder, byte_ranks())
+    return read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every document placed in sequences of 2048 tokens."""
     return pack_documents(spark, table(spark, root, "documents"))
@@ -71,7 +84,7 @@ def pack_documents(spark: SparkSession, docs: DataFrame, vocabulary: str | None
 
     ``vocabulary`` is a file of byte-level BPE ranks, by default the one in TOKENIZER_DIR.
     """
-    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    vocabulary = vocabulary or byte_ranks()
     path = new_run_folder(spark, "pieces")
     packing.pieces(docs, vocabulary).write.parquet(path)
     return packing.pack(spark.read.parquet(path))
