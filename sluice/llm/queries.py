@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm import decontaminate, exact_dedup, near_dedup, packing, page_text, repeats, quality_cnn, toxicity_cnn
 from sluice.llm.personal_data import KINDS, find_personal_data
+from sluice.llm.ranked_search import rank_documents
 from sluice.llm.token_files import read_token_files, write_token_files
 from sluice.session import new_run_folder
 
@@ -112,3 +113,8 @@ def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
     n_removed = F.expr("aggregate(removed, 0L, (n, s) -> n + s.b - s.a)")
     return left.select("doc_id", F.col("n_bytes").cast("long").alias("n_bytes"), n_removed.alias("n_removed"),
                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark text best."""
+    return rank_documents(table(spark, root, "documents"), table(spark, root, "benchmark"))
