@@ -37,7 +37,7 @@ WORD = np.zeros(256, bool)
 WORD[[*range(ord("0"), ord("9") + 1), *range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(128, 256)]] = True
 
 BLOCK_SIZE = 1 << 22  # characters of query texts in one pass over the documents
-GRID_CELLS = 1 << 20  # about 60 bytes each in the tree and while it is built
+GRID_CELLS = 1 << 18
 RANGES = 512  # document ranges opened together
 NO_KEY = -(1 << 63)
 _ONES = np.array([bin(i).count("1") for i in range(16)])
@@ -189,27 +189,21 @@ def _search_block(docs: DataFrame, queries: list[np.ndarray], size: int, cells:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = [Best(size) for _ in shared.value]
 
-        def look(held: list[pa.RecordBatch]) -> None:
-            table = pa.Table.from_batches(held).combine_chunks().sort_by("key")
-            keys, n, terms, tfs = (table[c].combine_chunks() for c in ("key", "n", "terms", "tfs"))
+        def look(table: pa.RecordBatch) -> None:
+            keys, n, terms, tfs = (table.sort_by("key")[c] for c in ("key", "n", "terms", "tfs"))
             owner = np.repeat(np.arange(len(n)), terms.value_lengths().to_numpy())
             rows, tf = terms.flatten().to_numpy(), tfs.flatten().to_numpy().astype(np.int64)
-            if len(rows):
-                m = 10 + 90 * n.to_numpy() * n_docs // n_words
-                tree = ImpactTree(rows, owner, 1_000_000_000 * tf // (1000 * tf + 8 * m[owner]))
-                for (at, w), top in zip(shared.value, best):
-                    if len(at):
-                        search(tree, at, w, keys.to_numpy(), top)
-
-        held, n = [], 0
+            m = 10 + 90 * n.to_numpy() * n_docs // n_words
+            tree = ImpactTree(rows, owner, 1_000_000_000 * tf // (1000 * tf + 8 * m[owner]))
+            for (at, w), top in zip(shared.value, best):
+                if len(at):
+                    search(tree, at, w, keys.to_numpy(), top)
+
         for batch in batches:
-            held.append(batch)
-            n += len(batch["terms"].flatten())
-            if n > cells:
-                look(held)
-                held, n = [], 0
-        if held:
-            look(held)
+            grid = np.cumsum(batch["terms"].value_lengths().to_numpy()) // cells
+            edges = [0, *(np.flatnonzero(grid[1:] != grid[:-1]) + 1).tolist(), len(grid)]
+            for a, b in zip(edges[:-1], edges[1:]):
+                look(batch.slice(a, b - a))
         rows = [np.concatenate([np.zeros(0, np.int64), *x]) for x in zip(
             *((np.full(len(b.keys), i), b.keys, b.scores) for i, b in enumerate(best)))]
         if rows:
