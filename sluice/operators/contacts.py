@@ -1,10 +1,9 @@
 """Grouping requests by contact: resubmissions and transitively linked requests.
 
-Resubmissions are found with a time-range window per (sender, e-mail, service,
-message).  Each request is also copied into the next 10-minute bucket, so the
-window partition is one group's rows of two adjacent buckets: a group that sends a
-great many requests is spread over many small partitions, and no pair of rows is
-ever materialized.
+Resubmissions are found with one ordered scan per (sender, e-mail, service, message):
+every request also sends a probe back in time, and the request next to it is the first
+one it repeats.  No pair of rows is ever made, and a group that sends a great many
+requests is scanned in time chunks.
 
 Contacts are the connected components of the "shares a sender or an e-mail" relation.
 Linking every request to the least one of its sender and of its e-mail gives the same
@@ -13,13 +12,15 @@ components as linking all pairs, with at most two edges a request.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from sluice.functions.patterns import ADVISORY_EMAIL_FOLDED
-from sluice.functions.text import fold_js_whitespace, js_trim
+from sluice.functions.text import fold_js_whitespace, js_trim, seconds_between
 from sluice.operators.components import connected_components
+from sluice.operators.ordered import previous_values
 
 # Two requests are resubmissions when at most this many seconds apart.
 RESUBMIT_SECONDS = 600
@@ -31,37 +32,31 @@ def email_key(email: Column) -> Column:
     return F.when(fold_js_whitespace(t).rlike(ADVISORY_EMAIL_FOLDED), F.lower(t))
 
 
-def near_duplicates(requests: DataFrame, seconds: int = RESUBMIT_SECONDS) -> DataFrame:
-    """``(submission_id, original_id, gap_seconds)`` for each request matching an earlier one.
+def first_matches(requests: DataFrame, ids: Sequence[str], seconds: int = RESUBMIT_SECONDS, **scan) -> DataFrame:
+    """``ids`` of every request with a sender, those of its first match, and their times.
 
-    A match has the same non-null sender, the same e-mail after trimming and
-    lower-casing, the same service and message, and a time at most ``seconds``
-    earlier (ties broken by id).  The original is the earliest such request.
+    A match has the same non-null sender, the same e-mail after trimming and lower-casing,
+    the same service and message, and a time at most ``seconds`` earlier.  Requests are
+    ordered by time, then by ``ids``; one without an earlier match is its own.  The columns
+    of the match are called ``first_<id>`` and ``first_ts``.
     """
-    bucket_micros = seconds * 1_000_000
-    group = ["user_id", "_email", "service", "message"]
-    base = (
-        requests.filter(F.col("user_id").isNotNull())
-        .select(
-            "submission_id", "ts", "user_id", F.lower(js_trim("email")).alias("_email"), "service", "message",
-            F.unix_micros("ts").alias("_us"),
-        )
-        .withColumn("_bucket", F.floor(F.col("_us") / F.lit(bucket_micros)))
-    )
-    # Each row is its own bucket's member and the next bucket's look-back row.
-    spread = base.withColumn("_own", F.lit(True)).unionByName(
-        base.withColumn("_bucket", F.col("_bucket") + 1).withColumn("_own", F.lit(False))
-    )
-    w = Window.partitionBy(*group, "_bucket").orderBy("_us").rangeBetween(-bucket_micros, 0)
-    earliest = F.min(F.struct("_us", "submission_id", "ts")).over(w)
-    found = spread.withColumn("_first", earliest).filter(
-        F.col("_own") & (F.col("_first.submission_id") != F.col("submission_id"))
-    )
-    return found.select(
-        "submission_id",
-        F.col("_first.submission_id").alias("original_id"),
-        ((F.col("_us") - F.col("_first._us")) / F.lit(1_000_000.0)).alias("gap_seconds"),
-    )
+    group = ["user_id", "email_key", "service", "message"]
+    rows = requests.where("user_id is not null and ts is not null").select(
+        *ids, "ts", "user_id", F.lower(js_trim("email")).alias("email_key"), "service", "message")
+    # A probe stands before all requests of its time; the next request of its group is the
+    # first match of the one that sent it.
+    sent = rows.select(*group, F.col("ts").alias("at"), F.lit(True).alias("real"), *ids, "ts")
+    probes = rows.select(*group, F.timestamp_micros(F.unix_micros("ts") - seconds * 1_000_000), F.lit(False), *ids, "ts")
+    found = previous_values(sent.union(probes), group, ["at", "real", *ids], ["ts", *ids], only_from=F.col("real"),
+                            direction="next", prefix="first_", **scan)
+    return found.where("not real").select(*ids, "ts", *[f"first_{c}" for c in ids], "first_ts")
+
+
+def near_duplicates(requests: DataFrame, seconds: int = RESUBMIT_SECONDS, **scan) -> DataFrame:
+    """``(submission_id, original_id, gap_seconds)`` for each request matching an earlier one."""
+    found = first_matches(requests, ["submission_id"], seconds, **scan).where("first_submission_id != submission_id")
+    return found.select("submission_id", F.col("first_submission_id").alias("original_id"),
+                        seconds_between("ts", "first_ts").alias("gap_seconds"))
 
 
 def contact_clusters(requests: DataFrame) -> DataFrame:

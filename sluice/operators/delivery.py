@@ -21,6 +21,9 @@ from sluice.functions.json import (
     single_value_of_blanked,
     variant_type,
 )
+from sluice.functions.text import seconds_between
+from sluice.operators.ordered import CHUNK_MICROS
+from sluice.operators.runs import runs_between
 
 LOG_COLUMNS = ("submission_id", "ts", "status", "body")
 
@@ -147,3 +150,26 @@ def failures_before_first_success(classified: DataFrame) -> DataFrame:
         .groupBy("submission_id", "first_success_ts")
         .agg(F.count(F.when(F.col("ts") < F.col("first_success_ts"), 1)).alias("failures"))
     )
+
+
+def outages(classified: DataFrame, chunk_micros: int = CHUNK_MICROS) -> DataFrame:
+    """Periods in which no attempt of any submission got a usable reply.
+
+    A time is down when every attempt at it failed to connect.  An outage is a run of
+    successive attempt times that are down; it ends with the next time that is not.
+    """
+    failed = F.col("outcome") == "connection_error"
+    times = classified.groupBy("ts").agg(F.bool_and(failed).alias("down"), F.count(F.lit(1)).alias("n"))
+    times = runs_between(times, "ts", ~F.col("down"), chunk_micros)
+    down = F.col("down")
+    found = times.groupBy("after_ts").agg(
+        F.min(F.when(down, F.col("ts"))).alias("start_ts"), F.max(F.when(down, F.col("ts"))).alias("last_ts"),
+        F.sum(F.when(down, F.col("n"))).alias("attempts"), F.max(F.when(~down, F.col("ts"))).alias("answered_ts"),
+    ).where("start_ts is not null")
+    # A submission counts once in an outage, however often it was tried.
+    tried = classified.where(failed).select("ts", "submission_id").join(times.where(down).select("ts", "after_ts"), "ts")
+    senders = tried.groupBy("after_ts").agg(F.count_distinct("submission_id").alias("submissions")) \
+        .withColumnRenamed("after_ts", "of_ts")
+    return found.join(senders, F.expr("after_ts <=> of_ts")).select(
+        "start_ts", "last_ts", "attempts", "submissions", "answered_ts",
+        seconds_between("answered_ts", "start_ts").alias("seconds"))

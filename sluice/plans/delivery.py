@@ -12,6 +12,7 @@ from sluice.operators.delivery import (
     delivered_ids,
     failures_before_first_success,
     final_status,
+    outages,
     pending,
 )
 from sluice.operators.rules import FORM_FIELDS
@@ -225,6 +226,11 @@ def delivery_orphans(spark: SparkSession, root: str) -> DataFrame:
     return unknown.unionByName(never)
 
 
+def receiver_outages(spark: SparkSession, root: str) -> DataFrame:
+    """When the receiver gave no usable reply to anyone, and when it answered again."""
+    return outages(inputs.classified(spark, root))
+
+
 # Reference SQL (DuckDB) ----------------------------------------------------------
 
 _DELIVERY_CTES = [("classified", CLASSIFIED), ("stats", ATTEMPT_STATS)]
@@ -367,3 +373,21 @@ FROM (SELECT p.ts, {_seconds('a.as_of', 'p.ts')} / 3600.0 AS h FROM pend p, as_o
 GROUP BY 1
 """,
 )
+
+RECEIVER_OUTAGES_SQL = _with(
+    _DELIVERY_CTES + [
+        ("times", "SELECT ts, bool_and(outcome = 'connection_error') AS down FROM classified GROUP BY ts"),
+        ("runs", """
+SELECT *, count(*) FILTER (WHERE NOT down) OVER (ORDER BY ts) AS run, lead(ts) OVER (ORDER BY ts) AS next_ts FROM times
+"""),
+        ("spans", """
+SELECT min(ts) AS start_ts, max(ts) AS last_ts, arg_max({'t': next_ts}, ts).t AS answered_ts
+FROM runs WHERE down GROUP BY run
+"""),
+    ],
+    f"""
+SELECT s.*, count(*) AS attempts, count(DISTINCT submission_id) AS submissions,
+  {_seconds('answered_ts', 'start_ts')} AS seconds
+FROM spans s JOIN classified c ON c.ts BETWEEN s.start_ts AND s.last_ts GROUP BY ALL
+""",
+)

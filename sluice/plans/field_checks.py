@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.text import blank_if_null, seconds_between, utc_day
+from sluice.operators.normalize import clean_fields
 from sluice.operators.ordered import HOT_KEY_ROWS, hot_key_table, previous_values
-from sluice.operators.rules import ADVISORY_RULES, FORM_FIELDS, RuleSet, field_code
-from sluice.plans.sql_fragments import FIELD_CTES
+from sluice.operators.rules import ADVISORY_RULES, BLOCKING_RULES, FORM_FIELDS, RuleSet, field_code, with_violations
+from sluice.plans.sql_fragments import CHECKED, CODES, FIELD_CTES, normalized_from
 from sluice.plans.sql_fragments import day as _day
 from sluice.plans.sql_fragments import seconds as _seconds
 from sluice.plans.sql_fragments import with_ctes as _with
@@ -161,6 +162,20 @@ def field_error_episodes(spark: SparkSession, root: str) -> DataFrame:
     return error_episodes(field_events(spark, root))
 
 
+def rebuild_form_drafts(spark: SparkSession, root: str) -> DataFrame:
+    """Each form as its visitor left it, with what keeps it from being sent.
+
+    Every field has the value of its last event.  All five are found in one aggregate that
+    is combined where the events are read, so a form with very many events costs no more.
+    """
+    events = read_table(spark, root, "field_checks").where(F.col("field").isin(*FORM_FIELDS))
+    last = [F.max(F.when(F.col("field") == f, F.struct("ts", "seq", "value"))).alias(f) for f in FORM_FIELDS]
+    forms = events.groupBy("record_id").agg(F.max("ts").alias("last_ts"), *last)
+    cleaned = clean_fields(forms.select("record_id", "last_ts", *[F.col(f"{f}.value").alias(f) for f in FORM_FIELDS]))
+    return with_violations(cleaned, BLOCKING_RULES, "reasons").select(
+        "record_id", "last_ts", *FORM_FIELDS, (F.size("reasons") == 0).alias("ready"), "reasons")
+
+
 # Reference SQL (DuckDB) ----------------------------------------------------------
 
 OPEN_FIELD_ERRORS_SQL = _with(FIELD_CTES, "SELECT * FROM open_errors")
@@ -214,3 +229,16 @@ JOIN (SELECT *, row_number() OVER (PARTITION BY record_id, field ORDER BY ts, se
   ON e.record_id = s.record_id AND e.field = s.field AND e.n = s.n
 """,
 )
+
+REBUILD_FORM_DRAFTS_SQL = _with(
+    [
+        ("last_values", """
+SELECT record_id, field, max(ts) AS last_ts, arg_max({'v': value}, (ts, seq)).v AS value
+FROM field_checks WHERE field IN ('name', 'email', 'phone', 'service', 'message') GROUP BY ALL
+"""),
+        ("drafts", "SELECT record_id AS submission_id, max(last_ts) AS ts, NULL AS user_id, " + ", ".join(
+            f"max(value) FILTER (WHERE field = '{f}') AS {f}" for f in FORM_FIELDS) + " FROM last_values GROUP BY record_id"),
+        ("normalized", normalized_from("drafts")), ("codes", CODES), ("checked", CHECKED),
+    ],
+    "SELECT * EXCLUDE (user_id, accepted) RENAME (submission_id AS record_id, ts AS last_ts), accepted AS ready FROM checked",
+)

@@ -134,19 +134,23 @@ def language_switch_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def request_locale_as_of(spark: SparkSession, root: str) -> DataFrame:
-    """The locale the sender's page showed at the time of each request.
+    """The locale the sender's page showed at the time of each request."""
+    found = locale_at_request(inputs.normalized(spark, root), read_table(spark, root, "language_choices"),
+                              read_table(spark, root, "visitors"))
+    return flag_supported(found, inputs.catalog(spark, root)).select("submission_id", "user_id", "ts", "locale", "supported")
+
+
+def locale_at_request(requests: DataFrame, choices: DataFrame, visitors: DataFrame) -> DataFrame:
+    """``(submission_id, user_id, ts, locale)``: what each sender's page showed when it sent.
 
     The saved language as of a request is the sender's last choice at or before the
     request's time.  Requests and choices of a user are merged into one ordered
     stream per user, and each request takes the last choice before it: an as-of join
     written as an ordered scan, so no pair of rows is ever materialized.
     """
-    reqs = inputs.normalized(spark, root).select("submission_id", "user_id", "ts")
-    choices = (
-        read_table(spark, root, "language_choices")
-        .dropDuplicates(["seq"])
-        .select("user_id", "ts", "seq", blank_if_null("lang").alias("lang"))
-    )
+    reqs = requests.select("submission_id", "user_id", "ts")
+    senders = reqs.select("user_id").union(choices.select("user_id"))
+    choices = choices.dropDuplicates(["seq"]).select("user_id", "ts", "seq", blank_if_null("lang").alias("lang"))
     # A choice at the same time as a request counts as saved before it: choices sort
     # first at equal ts, then by seq.
     events = reqs.select(
@@ -158,28 +162,21 @@ def request_locale_as_of(spark: SparkSession, root: str) -> DataFrame:
             F.lit(None).cast("bigint").alias("submission_id"),
         )
     )
-    senders = read_table(spark, root, "quote_requests").select("user_id").unionByName(
-        read_table(spark, root, "language_choices").select("user_id")
-    )
     scanned = previous_values(
         events, ["user_id"], ["ts", "kind", "seq"], ["lang"], only_from=F.col("kind") == 0, inclusive=False,
         hot=hot_key_table(senders, ["user_id"]),
     ).filter(F.col("kind") == 1).select("submission_id", F.col("prev_lang").alias("saved"))
-    has_sel = read_table(spark, root, "visitors").select("user_id", "has_selector")
-    resolved = (
+    return (
         reqs.join(scanned, "submission_id", "left")
-        .join(has_sel, "user_id", "left")
+        .join(visitors.select("user_id", "has_selector"), "user_id", "left")
         .withColumn(
             "locale",
             F.when(F.col("has_selector").isNull(), F.lit(DEFAULT_LOCALE)).otherwise(
                 locale_rule(F.col("has_selector"), F.col("saved"))
             ),
         )
+        .select("submission_id", "user_id", "ts", "locale")
     )
-    return flag_supported(resolved, inputs.catalog(spark, root)).select(
-        "submission_id", "user_id", "ts", "locale", "supported"
-    )
-
 
 
 # Reference SQL (DuckDB) ----------------------------------------------------------

@@ -44,7 +44,7 @@ def seconds(later: str, earlier: str) -> str:
 
 
 def with_ctes(ctes: list[tuple[str, str]], final: str) -> str:
-    return "WITH " + ",\n".join(f"{n} AS (\n{body}\n)" for n, body in ctes) + "\n" + final
+    return "WITH RECURSIVE " + ",\n".join(f"{n} AS (\n{body}\n)" for n, body in ctes) + "\n" + final
 
 
 SERVICES = ", ".join(f"'{s}'" for s in SERVICE_CODES)
@@ -111,6 +111,25 @@ PER_FIELD = "\nUNION ALL\n".join(
 
 INTAKE_CTES = [("normalized", NORMALIZED), ("codes", CODES), ("checked", CHECKED)]
 
+# Contacts: every request is tied to the least one of its sender and of its e-mail, and
+# the ids of requests that are least in both are handed along these ties.
+_CONTACT_KEY = f"CASE WHEN regexp_full_match({jtrim('email')}, '{RE2_ADVISORY_EMAIL}') THEN lower({jtrim('email')}) END"
+
+CONTACT_CTES = [
+    ("ties", f"""
+SELECT submission_id AS a, min(submission_id) OVER (PARTITION BY user_id) AS b FROM normalized WHERE user_id IS NOT NULL
+UNION SELECT submission_id, min(submission_id) OVER (PARTITION BY k)
+FROM (SELECT submission_id, {_CONTACT_KEY} AS k FROM normalized) WHERE k IS NOT NULL
+UNION SELECT submission_id, submission_id FROM normalized
+"""),
+    ("both_ways", "SELECT a, b FROM ties UNION SELECT b, a FROM ties"),
+    ("handed", """
+SELECT a AS node, a AS label FROM ties GROUP BY a HAVING min(b) = a
+UNION SELECT t.b, h.label FROM handed h JOIN both_ways t ON t.a = h.node
+"""),
+    ("contacts", "SELECT node AS submission_id, min(label) AS contact_id FROM handed GROUP BY node"),
+]
+
 CLASSIFIED = """
 SELECT submission_id, ts, status, body, outcome,
   CASE WHEN outcome = 'server_error' AND json_type(body) = 'OBJECT' AND json_type(body, '$.error') = 'VARCHAR'

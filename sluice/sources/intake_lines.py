@@ -11,6 +11,8 @@ stays on the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,10 +28,13 @@ def _absent_or_null(t: Column) -> Column:
     return t.isNull() | (t == "VOID")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """One row per line: ``valid`` and the record columns (all null for invalid lines)."""
+def parse_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per line: ``valid`` and the record columns (all null for invalid lines).
+
+    Further columns of ``lines`` named in ``keep`` stay.
+    """
     v = strict_json(F.col("line"))
-    typed = lines.select("line_id", "received_at", "line", v.alias("_v")).select(
+    typed = lines.select("line_id", "received_at", "line", *keep, v.alias("_v")).select(
         "*",
         *[variant_type(member(F.col("_v"), k)).alias(f"_t_{k}") for k in ("submission_id", "ts", "user_id", *FORM_FIELDS)],
         F.try_variant_get(F.col("_v"), "$.ts", "string").alias("_ts_text"),
@@ -53,7 +58,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         return F.when(F.col("valid"), F.try_variant_get(F.col("_v"), path, typ))
 
     return typed.withColumn("valid", valid).select(
-        "line_id", "received_at", "line", "valid",
+        "line_id", "received_at", "line", *keep, "valid",
         value("$.submission_id", "bigint").alias("submission_id"),
         F.when(F.col("valid"), ts_value).alias("ts"),
         value("$.user_id", "bigint").alias("user_id"),

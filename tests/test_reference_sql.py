@@ -1,25 +1,39 @@
-"""Every job with reference SQL equals that SQL run by DuckDB over the same tables."""
+"""Every job with reference SQL equals that SQL run by DuckDB over the same tables.
+
+The SQL of a job stands in its module under the job's name in capitals with ``_SQL``.
+"""
 
 import os
 
 import pytest
 
 from compare import diff, duckdb_over
-from sluice.plans.oracles import ORACLE_SQL
-from sluice.plans.registry import JOBS
+from sluice.plans import archive, contacts, delivery, field_checks, intake, lines, locale, upserts, viewport, visits
+from sluice.streaming import jobs as streams
+
+MODULES = (archive, contacts, delivery, field_checks, intake, lines, locale, upserts, viewport, visits, streams)
+
+
+def _job(module, name):
+    """The job of a statement; streams run over a whole table under another name."""
+    if name.startswith("STREAM_"):
+        return getattr(module, f"{name[7:-4].lower()}_stream_job", None)
+    return getattr(module, name[:-4].lower())
+
 
-FOLDERS = ["sf0.001", "odd"]
-NAMES = sorted(n for n in ORACLE_SQL if n in JOBS)
+JOBS = {name[:-4].lower(): (_job(module, name), sql) for module in MODULES for name, sql in vars(module).items()
+        if name.endswith("_SQL") and not name.startswith("_") and _job(module, name)}
 
 
-@pytest.fixture(scope="module", params=FOLDERS)
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def folder(request, data_dir):
     path = os.path.join(data_dir, request.param)
     return path, duckdb_over(path)
 
 
-@pytest.mark.parametrize("name", NAMES)
+@pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_equals_reference_sql(spark, folder, name):
     path, con = folder
-    ok, message = diff(JOBS[name](spark, path), con, ORACLE_SQL[name])
+    job, sql = JOBS[name]
+    ok, message = diff(job(spark, path), con, sql)
     assert ok, message
