@@ -1,4 +1,4 @@
-"""Keeping the columns an operator adds apart from those the caller brings."""
+"""How operators take the frames they are given: their columns, and their batches."""
 
 from __future__ import annotations
 
@@ -17,3 +17,18 @@ def without(df: DataFrame, names: Iterable[str]) -> DataFrame:
 def text_of(column: str) -> Column:
     """The column's text, a null as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))
+
+
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, with 1,000 rows a batch for Python workers where the session keeps Spark's 10,000.
+
+    Texts are long rows: ten thousand of them are single buffers of many megabytes, which
+    an executor then holds several times over.
+    """
+    conf = docs.sparkSession.conf
+    if conf.get(BATCH_ROWS) == "10000":
+        conf.set(BATCH_ROWS, "1000")
+    return docs

@@ -26,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.columns import without
+from sluice.llm.columns import in_small_batches, without
 
 WINDOW = 13
 ONE_IN = 20  # contaminated: one word in so many lies inside a benchmark window
@@ -121,7 +121,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
 
     Spans of one block are disjoint; with several blocks use ``hit_words`` to count.
     """
-    docs = without(docs, ["overlap"])
+    docs = without(in_small_batches(docs), ["overlap"])
     context = docs.sparkSession.sparkContext
     blocks = list(_blocks(benchmark, item_key, item_text, block_texts)) or [[]]
     parts = F.array(*[_scan_column(context.broadcast(block), window)(F.col(text)) for block in blocks])

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.bitmap import drop_keys, flag_keys
+from sluice.llm.columns import in_small_batches
 from sluice.llm.text_arrays import LOWER, SPACE, SpanHasher, distinct, mix, text_blocks, word_bounds
 from sluice.operators.components import connected_components
 from sluice.session import stored
@@ -230,7 +231,7 @@ def group_near_duplicates(docs: DataFrame, how: Matching = Matching(), key: str
 
     ``component_id`` is the least key reachable over links; its document is the one kept.
     """
-    docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    docs = in_small_batches(docs).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     sketches = stored(docs.select("id", sketch(F.col("text"), how).alias("s")).select("id", "s.*"), "near-sketches")
     sets = stored(
         sketches.where("n > 0").groupBy("set_key")

@@ -28,6 +28,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluice.llm.columns import in_small_batches
+
 END_TOKEN = bytes(4)  # id 0
 SPECIAL = {"<|endoftext|>": 50256}  # one token wherever a text holds it
 
@@ -102,7 +104,7 @@ def pieces(docs: DataFrame, ranks_file: str, size: int = 2048, key: str = "doc_i
         fields = [("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]
         return pa.array(rows, pa.list_(pa.struct(fields + [("ids", pa.list_(pa.int32()))] * keep_ids)))
 
-    return docs.select(F.col(key).alias("key"), tokenize(F.col(text)).alias("p")).select("key", F.inline("p")) \
+    return in_small_batches(docs).select(F.col(key).alias("key"), tokenize(F.col(text)).alias("p")).select("key", F.inline("p")) \
         .withColumnRenamed("key", key)
 
 

@@ -2,8 +2,10 @@
 
 A suffix array over a whole corpus fits no machine, so equal strings are first brought
 together.  In every window of ``length`` bytes the 64-byte grams with the least hash are
-anchors; equal windows have equal anchors.  Each anchor that occurs again is sent, with
-the bytes that any window around it can reach, to the task of its hash.  There an enhanced
+anchors; equal windows have equal anchors.  Anchors are counted with a hash of the bytes
+that any window around them can reach.  Where these are the same everywhere, they repeat as
+a whole.  Of the others every distinct surrounding is cut out once and sent to the task of
+its anchor.  There an enhanced
 suffix array (ranks by prefix doubling, common-prefix lengths from the same ranks) is
 scanned with a stack for the intervals of its common-prefix tree; those whose occurrences
 are preceded by different bytes are the maximal repeats, reported with all occurrences.
@@ -28,8 +30,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.bitmap import bitmap_words, flag_hits, flag_keys, positions
-from sluice.llm.text_arrays import SpanHasher
+from sluice.llm.bitmap import flag_keys
+from sluice.llm.columns import in_small_batches
+from sluice.llm.text_arrays import SpanHasher, mix
 from sluice.session import stored
 
 LENGTH = 200
@@ -37,7 +40,6 @@ GRAM = 64
 BATCH_BYTES = 1 << 18
 GROUP_CONTEXTS = 3000  # about a megabyte, of which a suffix array takes a hundred times as much
 _PARTS = "array<struct<a: bigint, b: bigint>>"
-_CONTEXTS = [("anchor", pa.int64()), ("at", pa.int64()), ("left", pa.int32()), ("context", pa.binary())]
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -49,17 +51,21 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return values
 
 
-def anchors(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the grams that are least in some window of ``length`` bytes."""
+def anchors(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, SpanHasher | None]:
+    """Positions and hashes of the grams that are least in some window of ``length`` bytes.
+
+    The third value hashes any other spans of the text.
+    """
     if len(text) < length:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), None
     at = np.arange(len(text) - GRAM + 1)
-    hashes = SpanHasher(np.frombuffer(text, np.uint8))(at, at + GRAM)
+    span = SpanHasher(np.frombuffer(text, np.uint8))
+    hashes = span(at, at + GRAM)
     width = length - GRAM + 1
     least = _sliding(hashes, width, np.minimum)
     edge = np.zeros(width - 1, np.uint64)
     chosen = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), width, np.maximum) == hashes)
-    return chosen, hashes[chosen]
+    return chosen, hashes[chosen], span
 
 
 def maximal_repeats(strings: list[bytes], groups: np.ndarray, shortest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -107,23 +113,50 @@ def merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _contexts(docs: DataFrame, length: int) -> DataFrame:
-    """Every anchor of every text with the bytes that windows around it can reach."""
+def _occurrences(docs: DataFrame, length: int) -> DataFrame:
+    """Every anchor of every text, and where the bytes lie that windows around it can reach.
+
+    ``key`` is a hash of these bytes and of the anchor's place among them.
+    """
 
-    @F.arrow_udf("array<struct<anchor: bigint, at: bigint, left: int, context: binary>>")
+    @F.arrow_udf("array<struct<anchor: bigint, key: bigint, at: int, left: int, size: int>>")
     def find(texts: pa.Array) -> pa.Array:
-        rows = []
+        found, columns = [0], [[np.zeros(0, np.int64)] for _ in range(5)]
         for t in texts:
             text = (t.as_py() or "").encode()
-            rows.append([
-                {"anchor": h, "at": p, "left": (left := min(p, length - GRAM)), "context": text[p - left:p + length]}
-                for p, h in zip(*(x.tolist() for x in (lambda p, h: (p, h.astype(np.int64)))(*anchors(text, length))))
-            ])
-        return pa.array(rows, pa.list_(pa.struct(_CONTEXTS)))
+            at, hashes, span = anchors(text, length)
+            left = np.minimum(at, length - GRAM)
+            end = np.minimum(at + length, len(text))
+            key = mix(span(at - left, end) + left.astype(np.uint64)) if len(at) else hashes
+            for column, values in zip(columns, (hashes.astype(np.int64), key.astype(np.int64), at, left, end - at + left)):
+                column.append(values)
+            found.append(found[-1] + len(at))
+        kinds = [pa.int64()] * 2 + [pa.int32()] * 3
+        arrays = [pa.array(np.concatenate(c), k) for c, k in zip(columns, kinds)]
+        return pa.ListArray.from_arrays(pa.array(found, pa.int32()),
+                                        pa.StructArray.from_arrays(arrays, ["anchor", "key", "at", "left", "size"]))
 
     return docs.select("id", F.inline(find("text")))
 
 
+def _with_contexts(chosen: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(anchor, left, key, n, context)``: the bytes around one occurrence of every context."""
+    wanted = chosen.groupBy("id").agg(F.collect_list(F.struct("anchor", "left", "key", "n", "at", "size")).alias("w"))
+    texts = flag_keys(docs, chosen.select("id").distinct(), "id", "asked").where("asked").drop("asked")
+
+    @F.arrow_udf("array<binary>")
+    def cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+        rows = []
+        for t, a, b in zip(texts, starts.to_pylist(), ends.to_pylist()):
+            text = t.as_py().encode()
+            rows.append([text[i:j] for i, j in zip(a, b)])
+        return pa.array(rows, pa.list_(pa.binary()))
+
+    begin, end = F.expr("transform(w, x -> x.at - x.left)"), F.expr("transform(w, x -> x.at - x.left + x.size)")
+    both = texts.join(wanted, "id").select("w", cut("text", begin, end).alias("context"))
+    return both.select(F.inline(F.arrays_zip("w", "context"))).select("w.anchor", "w.left", "w.key", "w.n", "context")
+
+
 def _repeated_parts(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
     """Parts of each context that occur again; contexts of one anchor arrive together."""
 
@@ -179,33 +212,31 @@ def _counted_parts(contexts: DataFrame, length: int) -> DataFrame:
 def find_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", text: str = "text",
                  group_contexts: int = GROUP_CONTEXTS) -> DataFrame:
     """``(id, parts)`` with the byte ranges ``[a, b)`` of every text that occur elsewhere."""
-    docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-
-    @F.arrow_udf("array<bigint>")
-    def hashes(texts: pa.Array) -> pa.Array:
-        return pa.array([anchors((t.as_py() or "").encode(), length)[1].astype(np.int64) for t in texts],
-                        pa.list_(pa.int64()))
-
-    hits = docs.select(F.explode(hashes("text")).alias("h")).select(F.explode(F.array(*positions(F.col("h")))).alias("position"))
-    again = bitmap_words(hits.groupBy("position").agg(F.count("*").alias("n")).where("n > 1"))
-    found = flag_hits(_contexts(docs, length), "again", positions(F.col("anchor")), again).where("again")
-    found = stored(found.select("id", "at", "anchor", "left", F.xxhash64("context", "left").alias("key"), "context"),
-                   "repeat-contexts")
-    large = stored(found.select("anchor", "key").distinct().groupBy("anchor").agg(F.count("*").alias("n"))
-                   .where(F.col("n") > group_contexts).select("anchor"), "repeat-large")
-
-    def distinct(how: str) -> DataFrame:
-        return found.join(F.broadcast(large), "anchor", how).groupBy("anchor", "left", "key", "context").agg(
-            F.count("*").alias("n"))
-
-    parts = distinct("left_anti").repartition("anchor").sortWithinPartitions("anchor").mapInPandas(
+    docs = in_small_batches(docs).select(F.col(key).alias("id"), F.col(text).alias("text"))
+    found = stored(_occurrences(docs, length), "repeat-anchors").withColumn("side", F.col("anchor") % 2)
+    # ``side`` is no grouping column, so both tables are shuffled for the join and an anchor
+    # that occurs very often can be split over tasks.
+    again = found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("key") != F.max("key")).alias("mixed"),
+                                        F.max("side").alias("side")).where("n > 1").drop("n")
+    again = stored(found.join(again, ["anchor", "side"]).drop("side"), "repeat-again")
+
+    # All occurrences of these anchors have the same surroundings, which repeat as a whole.
+    equal = again.where(F.expr("not mixed") & (F.col("size") >= length)).select(
+        "id", F.expr("array(struct(bigint(at - left) as a, bigint(at - left + size) as b))").alias("parts"))
+    mixed = again.where("mixed").drop("mixed")
+    contexts = mixed.groupBy("anchor", "left", "key").agg(
+        F.count("*").alias("n"), F.min(F.struct("id", "at", "size")).alias("one"))
+    contexts = stored(_with_contexts(contexts.select("anchor", "left", "key", "n", "one.*"), docs), "repeat-contexts")
+    large = stored(contexts.groupBy("anchor").count().where(F.col("count") > group_contexts).select("anchor"), "repeat-large")
+    small = contexts if large.isEmpty() else contexts.join(large, "anchor", "left_anti")
+    parts = small.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(
         lambda frames: _repeated_parts(frames, length), f"anchor bigint, left int, key bigint, parts {_PARTS}")
     if not large.isEmpty():
-        parts = parts.union(_counted_parts(stored(distinct("left_semi"), "repeat-counted"), length))
+        parts = parts.union(_counted_parts(stored(contexts.join(large, "anchor", "left_semi"), "repeat-counted"), length))
     parts = stored(parts, "repeat-parts")
-    placed = found.select("id", "at", "left", "anchor", "key").join(parts.drop("left"), ["anchor", "key"]).select(
+    placed = mixed.select("id", "at", "left", "anchor", "key").join(parts.drop("left"), ["anchor", "key"]).select(
         "id", F.expr("transform(parts, p -> struct(p.a + at - left as a, p.b + at - left as b))").alias("parts"))
-    return placed.groupBy("id").agg(F.flatten(F.collect_set("parts")).alias("parts"))
+    return placed.union(equal).groupBy("id").agg(F.flatten(F.collect_set("parts")).alias("parts"))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", text: str = "text",
