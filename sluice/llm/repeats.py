@@ -68,38 +68,87 @@ def anchors(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray,
     return chosen, hashes[chosen], span
 
 
-def maximal_repeats(strings: list[bytes], groups: np.ndarray, shortest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """``(length, strings, offsets)`` of every maximal repeat within a group of strings."""
+def _repeat_intervals(strings: list[bytes], groups: np.ndarray, shortest: int,
+                      origins: np.ndarray | None) -> Iterator[tuple[int, np.ndarray]]:
+    """``(length, positions)`` of every maximal repeat, longer ones before those they extend.
+
+    Positions count through all strings, each with one byte more for its end.
+    """
     sizes = np.array([len(s) for s in strings]) + 1
     first = np.concatenate([[0], np.cumsum(sizes)])
     n, owner = first[-1], np.repeat(np.arange(len(strings)), sizes)
     symbols = np.frombuffer(b"\0".join(strings) + b"\0", np.uint8) + 256 * groups[owner].astype(np.int64)
     symbols[first[1:] - 1] = 256 * (int(groups.max()) + 1) + np.arange(len(strings))  # no match passes an end
-    ranks = [np.unique(symbols, return_inverse=True)[1]]
-    while 1 << (len(ranks) - 1) < sizes.max():
-        step = 1 << (len(ranks) - 1)
+    # Ranks of the prefixes of 8 symbols, 16, 32 and so on.  Prefixes that pass an end are
+    # like no other; only equal ones have to stand together.
+    eight = np.zeros(n, np.uint64)
+    for i in range(8):
+        eight[:n - i] = eight[:n - i] << np.uint64(8) | (symbols[i:] & 255).astype(np.uint64)
+    alone = np.unique((first[1:, None] - 1 - np.arange(8)).clip(0))
+    ranks = [np.unique(eight, return_inverse=True)[1] + groups[owner].astype(np.int64) * n]
+    ranks[0][alone] = (int(groups.max()) + 1) * n + alone
+    while 8 << (len(ranks) - 1) < sizes.max():
+        step = 8 << (len(ranks) - 1)
+        low = ranks[-1] if len(ranks) > 1 else np.unique(ranks[-1], return_inverse=True)[1]
         after = np.zeros(n, np.int64)
-        after[:-step] = ranks[-1][step:]
-        ranks.append(np.unique(ranks[-1] * (n + 1) + after, return_inverse=True)[1])
-    order = np.argsort(ranks[-1], kind="stable")
+        after[:-step] = low[step:]
+        ranks.append(np.unique(low * (n + 1) + after, return_inverse=True)[1])
+    place = np.zeros(n, np.int64) if origins is None else np.arange(n) - (first[:-1] + origins)[owner]
+    order = np.argsort((place - place.min()) * (n + 1) + ranks[-1], kind="stable")
     a, b = order[:-1].copy(), order[1:].copy()
-    for k in range(len(ranks) - 1, -1, -1):
-        same = (ranks[k][np.minimum(a, n - 1)] == ranks[k][np.minimum(b, n - 1)]) & (np.maximum(a, b) < n)
-        a, b = a + (same << k), b + (same << k)
-    common = np.append(a - order[:-1], 0)  # with the next suffix
-    before = np.where(np.isin(order, first[:-1]), -1 - order, symbols[order - 1])
+    for size, values in [*((8 << k, r) for k, r in enumerate(ranks))][::-1] + [(1, symbols)] * 7:
+        same = (values[np.minimum(a, n - 1)] == values[np.minimum(b, n - 1)]) & (np.maximum(a, b) < n)
+        a, b = a + same * size, b + same * size
+    common = np.append((a - order[:-1]) * (place[order[1:]] == place[order[:-1]]), 0)  # with the next suffix
+    starts = np.zeros(n, bool)
+    starts[first[:-1]] = True
+    before = np.where(starts[order], -1 - order, symbols[order - 1])
     changes = np.concatenate([[0], np.cumsum(before[1:] != before[:-1])])
-    stack: list[tuple[int, int]] = []
+    # Neighbours with long common prefixes stand together; most such stretches can be
+    # extended to the left as a whole and hold no maximal repeat.
     long = np.flatnonzero(common >= shortest)
-    for i in np.union1d(long, long + 1).tolist():
-        here, start = int(common[i]) if common[i] >= shortest else 0, i
-        while stack and stack[-1][0] > here:
-            length, start = stack.pop()
-            if changes[i] > changes[start]:
-                found = order[start:i + 1]
-                yield length, owner[found], found - first[owner[found]]
-        if here and (not stack or stack[-1][0] < here):
-            stack.append((here, start))
+    if not len(long):
+        return
+    edges = np.flatnonzero(np.diff(long) > 1)
+    low, high = long[np.concatenate([[0], edges + 1])], long[np.concatenate([edges, [len(long) - 1]])] + 1
+    diverse = changes[high] > changes[low]
+    stack: list[tuple[int, int]] = []
+    for x, y in zip(low[diverse].tolist(), high[diverse].tolist()):
+        for i, here in enumerate([*common[x:y].tolist(), 0], x):
+            start = i
+            while stack and stack[-1][0] > here:
+                length, start = stack.pop()
+                if changes[i] > changes[start]:
+                    yield length, order[start:i + 1]
+            if here and (not stack or stack[-1][0] < here):
+                stack.append((here, start))
+
+
+def maximal_repeats(strings: list[bytes], groups: np.ndarray, shortest: int,
+                    origins: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``(length, strings, offsets)`` of every maximal repeat within a group of strings.
+
+    With ``origins``, an offset in each string, occurrences only count as the same repeat at
+    one distance from them.
+    """
+    first = np.concatenate([[0], np.cumsum([len(s) + 1 for s in strings])])
+    for length, found in _repeat_intervals(strings, groups, shortest, origins):
+        which = np.searchsorted(first, found, "right") - 1
+        yield length, which, found - first[which]
+
+
+def _longest_repeats(strings: list[bytes], groups: np.ndarray, shortest: int, origins: np.ndarray) -> tuple[np.ndarray, ...]:
+    """String, start and end of what the maximal repeats cover, merged and in order."""
+    first = np.concatenate([[0], np.cumsum([len(s) + 1 for s in strings])])
+    ends = np.zeros(first[-1], np.int64)
+    for length, found in _repeat_intervals(strings, groups, shortest, origins):
+        ends[found] = np.maximum(ends[found], found + length)
+    a = np.flatnonzero(ends)
+    b = np.maximum.accumulate(ends[a]) if len(a) else a
+    new = np.concatenate([[True], a[1:] > b[:-1]])[:len(a)]
+    a, b = a[new], b[np.concatenate([new[1:], [True]])[:len(a)]]
+    which = np.searchsorted(first, a, "right") - 1
+    return which, a - first[which], b - first[which]
 
 
 def merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -166,12 +215,10 @@ def _repeated_parts(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.
         company = np.flatnonzero(np.bincount(groups)[groups] > 1)
         if len(company):
             strings = [rows["context"].iloc[i] for i in company]
-            for size, which, offsets in maximal_repeats(strings, groups[company], length):
-                # The same bytes of a text can lie in two contexts; different places keep
-                # their distance to the anchor.
-                _, slot, count = np.unique(offsets - left[company[which]], return_inverse=True, return_counts=True)
-                for i, at in zip(which[count[slot] > 1], offsets[count[slot] > 1]):
-                    parts[company[i]].append((int(at), int(at) + size))
+            # The same bytes of a text can lie in two contexts; different places keep their
+            # distance to the anchor.
+            for i, a, b in zip(*(x.tolist() for x in _longest_repeats(strings, groups[company], length, left[company]))):
+                parts[company[i]].append((a, b))
         out = rows[["anchor", "left", "key"]].assign(parts=[[{"a": a, "b": b} for a, b in merged(p)] for p in parts])
         return out[[bool(p) for p in parts]]
 
