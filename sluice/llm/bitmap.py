@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.columns import without
+from sluice.llm.columns import boxed
 
 BITS = 1 << 26
 HASHES = 2
@@ -46,6 +46,7 @@ def flag_keys(docs: DataFrame, keys: DataFrame, key: str, name: str) -> DataFram
 
 def drop_keys(docs: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows whose key is not in ``keys``; only rows that pass a filter are shuffled."""
-    flagged = flag_keys(without(docs, ["in_keys"]), keys, key, "in_keys")
-    left = flagged.where("in_keys").join(keys.toDF("k"), F.col(key) == F.col("k"), "left_anti")
-    return flagged.where("not in_keys").unionByName(left).drop("in_keys")
+    rows = boxed(docs).withColumn("own_key", F.col(f"caller_row.`{key}`"))
+    flagged = flag_keys(rows, keys, "own_key", "in_keys")
+    left = flagged.where("in_keys").join(keys.toDF("own_key"), "own_key", "left_anti")
+    return flagged.where("not in_keys").unionByName(left).select("caller_row.*")

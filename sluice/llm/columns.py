@@ -14,6 +14,14 @@ def without(df: DataFrame, names: Iterable[str]) -> DataFrame:
     return df.select(*[df[f"`{c}`"] for c in df.columns if c.lower() not in taken])
 
 
+def boxed(df: DataFrame) -> DataFrame:
+    """The caller's whole row in one column ``caller_row``.
+
+    Whatever the operator adds, ``select("caller_row.*")`` gives the caller's columns back.
+    """
+    return df.select(F.struct(*[df[f"`{c}`"] for c in df.columns]).alias("caller_row"))
+
+
 def text_of(column: str) -> Column:
     """The column's text, a null as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))

@@ -26,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.columns import in_small_batches, without
+from sluice.llm.columns import boxed, in_small_batches, without
 
 WINDOW = 13
 ONE_IN = 20  # contaminated: one word in so many lies inside a benchmark window
@@ -154,7 +154,8 @@ def is_contaminated(one_in: int = ONE_IN, overlap: str = "overlap") -> Column:
     return (hits > 0) & (hits * one_in >= F.col(f"{overlap}.n_words"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, one_in: int = ONE_IN, **how) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, one_in: int = ONE_IN, text: str = "text", **how) -> DataFrame:
     """The documents that are not contaminated, with their own columns."""
-    found = find_overlaps(docs, benchmark, **how)
-    return found.where(~is_contaminated(one_in)).drop("overlap")
+    rows = boxed(docs).withColumn("own_text", F.col(f"caller_row.`{text}`"))
+    found = find_overlaps(rows, benchmark, text="own_text", **how)
+    return found.where(~is_contaminated(one_in)).select("caller_row.*")

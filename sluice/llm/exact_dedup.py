@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.bitmap import BITS, bitmap_words, flag_hits, positions
-from sluice.llm.columns import text_of, without
+from sluice.llm.columns import boxed, text_of, without
 
 ADDED = ("text_sha256", "keep_id", "group_size", "kept")
 
@@ -55,6 +55,7 @@ def mark_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
 def drop_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                     filter_bits: int = BITS) -> DataFrame:
     """One row of each text, with the columns of ``docs``."""
-    kept = mark_duplicates(docs, key, text, filter_bits).where("kept")
-    repeated = kept.where("group_size > 1").dropDuplicates([key, "text_sha256"])
-    return kept.where("group_size = 1").unionByName(repeated).select(*without(docs, ADDED).columns)
+    rows = boxed(docs).withColumns({"own_key": F.col(f"caller_row.`{key}`"), "own_text": F.col(f"caller_row.`{text}`")})
+    kept = mark_duplicates(rows, "own_key", "own_text", filter_bits).where("kept")
+    repeated = kept.where("group_size > 1").dropDuplicates(["own_key", "text_sha256"])
+    return kept.where("group_size = 1").unionByName(repeated).select("caller_row.*")

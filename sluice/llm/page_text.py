@@ -104,7 +104,8 @@ class PageReader(HTMLParser):
                 if self.open[i].tag not in INLINE:
                     break
         top = self.open[-1]
-        e = _Element(tag, top, top.chrome or _is_chrome(tag, attrs), _is_marked(tag, attrs))
+        own = tag == "header" and (top.tag in MAIN or any(map(top.inside, MAIN)))  # holds the article's title
+        e = _Element(tag, top, top.chrome or not own and _is_chrome(tag, attrs), _is_marked(tag, attrs))
         self.open.append(e)
         if not e.chrome:
             self.elements.append(e)

@@ -78,7 +78,12 @@ class QualityNetwork:
 
 
 def fit_network(texts: list[str | None], labels: list[int], how: Training = Training()) -> QualityNetwork:
-    """Fit the filters and the logistic unit together by gradient descent."""
+    """Fit the filters and the logistic unit together by gradient descent.
+
+    Without any texts, the network gives every text a half.
+    """
+    if not texts:
+        return QualityNetwork(*(np.zeros(s, np.float32) for s in ((CODES + 1, how.filters), how.filters, how.filters, 1)))
     rng = np.random.default_rng(how.seed)
     parts = [chunk_features(d, o) for d, o in text_blocks(pa.array(texts, pa.string()))]
     x = np.concatenate([p[0] for p in parts])

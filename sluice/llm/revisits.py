@@ -27,7 +27,7 @@ NOT_MERGED = [
     "proxy-authenticate", "proxy-authorization", "te", "trailer", "transfer-encoding", "upgrade",
 ]
 # Query parameters that only tell where a visitor came from.
-TRACKING = "utm_[a-z]+|gclid|fbclid|ref"
+TRACKING = "utm_[a-z]+|gclid|fbclid"
 
 
 def canonical_url(url: Column) -> Column:

@@ -158,9 +158,22 @@ def _threshold(logits: np.ndarray, y: np.ndarray) -> float:
     return float((logits[order[k]] + below) / 2)
 
 
+def _untaught(how: Training) -> ToxicityNetwork:
+    shapes = {"words": (BUCKETS + 1, how.dimensions), "out": (how.filters * len(WIDTHS),)}
+    for w in WIDTHS:
+        shapes |= {f"w{w}": (w * how.dimensions, how.filters), f"b{w}": (how.filters,)}
+    params = {k: np.zeros(shape, np.float32) for k, shape in shapes.items()} | {"bias": np.full(1, -1, np.float32)}
+    return ToxicityNetwork(params, np.zeros(len(FUNCTION_WORDS) + 1), _language_table())
+
+
 def fit_network(texts: list[str | None], labels: list[int], how: Training = Training()) -> ToxicityNetwork:
-    """Fit by gradient descent, then set each language's threshold on rows held back."""
+    """Fit by gradient descent, then set each language's threshold on rows held back.
+
+    Without any texts, the network finds no text toxic.
+    """
     rng = np.random.default_rng(how.seed)
+    if not texts:
+        return _untaught(how)
     parts = [_word_codes(d, o) for d, o in text_blocks(pa.array(texts, pa.string()))]
     codes = np.concatenate([c for c, _ in parts])
     sizes = np.concatenate([np.diff(r) for _, r in parts])
