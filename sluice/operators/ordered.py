@@ -119,3 +119,17 @@ def previous_values(
     )
     joined = scanned.join(carry, keys + ["_chunk"], "left")
     return joined.select(*outputs(F.coalesce("_near", "_carry")))
+
+
+def numbered(df: DataFrame, order: Sequence[str], name: str = "position", chunk_micros: int = CHUNK_MICROS) -> DataFrame:
+    """Add ``name``: 1, 2, 3 and so on over the whole table in ``order``, a timestamp first.
+
+    Rows are numbered within time chunks, each a task's work, and the sizes of the chunks
+    before are added; only one row for each chunk is brought into a common order.
+    """
+    rows = df.withColumn("_chunk", F.floor(F.unix_micros(order[0]) / F.lit(chunk_micros)))
+    sizes = rows.groupBy("_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_chunk")) - F.col("_n")
+    own = F.row_number().over(Window.partitionBy("_chunk").orderBy(*order))
+    return rows.withColumn("_own", own).join(sizes.select("_chunk", before.alias("_before")), "_chunk").select(
+        *df.columns, (F.col("_before") + F.col("_own")).alias(name))

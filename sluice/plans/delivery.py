@@ -15,6 +15,7 @@ from sluice.operators.delivery import (
     outages,
     pending,
 )
+from sluice.operators.ordered import numbered
 from sluice.operators.rules import FORM_FIELDS
 from sluice.plans import inputs
 from sluice.plans.sql_fragments import ATTEMPT_STATS, CLASSIFIED, INTAKE_CTES
@@ -231,6 +232,14 @@ def receiver_outages(spark: SparkSession, root: str) -> DataFrame:
     return outages(inputs.classified(spark, root))
 
 
+def restore_receiver_sheet(spark: SparkSession, root: str) -> DataFrame:
+    """The requests the receiver took, one row for each time it did, in that order."""
+    taken = inputs.classified(spark, root).where("outcome = 'success'").select("ts", "submission_id")
+    values = inputs.normalized(spark, root).select("submission_id", *FORM_FIELDS)
+    return numbered(taken, ["ts", "submission_id"]).join(values, "submission_id", "left").select(
+        "position", "ts", "submission_id", *FORM_FIELDS)
+
+
 # Reference SQL (DuckDB) ----------------------------------------------------------
 
 _DELIVERY_CTES = [("classified", CLASSIFIED), ("stats", ATTEMPT_STATS)]
@@ -391,3 +400,13 @@ SELECT s.*, count(*) AS attempts, count(DISTINCT submission_id) AS submissions,
 FROM spans s JOIN classified c ON c.ts BETWEEN s.start_ts AND s.last_ts GROUP BY ALL
 """,
 )
+
+RESTORE_RECEIVER_SHEET_SQL = _with(
+    INTAKE_CTES + _DELIVERY_CTES,
+    """
+SELECT t.*, n.name, n.email, n.phone, n.service, n.message
+FROM (SELECT row_number() OVER (ORDER BY ts, submission_id) AS position, ts, submission_id
+      FROM classified WHERE outcome = 'success') t
+LEFT JOIN normalized n USING (submission_id)
+""",
+)

@@ -4,6 +4,17 @@ import os
 
 from sluice.plans import inputs
 from sluice.plans.contacts import contact_book, request_facts
+from sluice.plans.retention import TIED_BY, expire_contacts
+from sluice.sources.tables import read_table
+
+
+def test_expired_contacts_go_once(spark, data_dir, scratch):
+    folder, out = os.path.join(data_dir, "odd"), f"{scratch}/kept"
+    gone = expire_contacts(spark, folder, out).collect()
+    assert gone and expire_contacts(spark, out, f"{scratch}/again").count() == 0
+    for name in TIED_BY:
+        before, after, again = (read_table(spark, f, name).count() for f in (folder, out, f"{scratch}/again"))
+        assert before > after == again > 0
 
 
 def test_book_and_facts_add_up(spark, data_dir, scratch):

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from sluice.operators.ordered import previous_values
+from sluice.operators.ordered import numbered, previous_values
 
 
 def _events(n_hot=400, n_cold=60, seed=7):
@@ -53,3 +53,10 @@ def test_previous_values_matches_brute_force(spark, direction, only_flag, hot_ro
     result = {r.seq: r.n_v for r in got.collect()}
     assert result == _brute(rows, direction, only_flag)
     assert got.count() == len(rows)
+
+
+def test_numbers_run_through_all_parts(spark):
+    rows = _events()
+    df = spark.createDataFrame(rows, "k bigint, ts timestamp, seq bigint, v double, flag boolean")
+    expected = {r[2]: i for i, r in enumerate(sorted(rows, key=lambda r: (r[1], r[2])), 1)}
+    assert {r.seq: r.position for r in numbered(df, ["ts", "seq"]).collect()} == expected
