@@ -98,10 +98,10 @@ def service_interest(spark: SparkSession, root: str) -> DataFrame:
 # Reference SQL (DuckDB) ----------------------------------------------------------
 
 _ACTIVITIES = """
-SELECT user_id, ts, 0 AS kind, seq AS id, CASE WHEN visible THEN item END AS item, NULL AS accepted
+SELECT user_id, ts, 0 AS kind, seq AS id, CASE WHEN visible THEN item END AS item, CAST(NULL AS BOOLEAN) AS accepted
 FROM (SELECT DISTINCT * FROM viewport_events)
-UNION ALL SELECT user_id, ts, 1, seq, NULL, NULL FROM (SELECT DISTINCT * FROM language_choices)
-UNION ALL SELECT user_id, ts, 2, submission_id, NULL, accepted FROM checked WHERE user_id IS NOT NULL
+UNION ALL SELECT user_id, ts, 1, seq, CAST(NULL AS VARCHAR), CAST(NULL AS BOOLEAN) FROM (SELECT DISTINCT * FROM language_choices)
+UNION ALL SELECT user_id, ts, 2, submission_id, CAST(NULL AS VARCHAR), accepted FROM checked WHERE user_id IS NOT NULL
 """
 
 _VISITS = """
@@ -134,7 +134,7 @@ SELECT * FROM (SELECT *, lag(item) OVER (PARTITION BY user_id, visit ORDER BY ts
 """),
         ("moves", """
 SELECT user_id, visit, before AS from_item, item AS to_item FROM steps
-UNION ALL SELECT user_id, visit, arg_max(item, (ts, id)), NULL FROM steps GROUP BY user_id, visit
+UNION ALL SELECT user_id, visit, arg_max(item, (ts, id)), CAST(NULL AS VARCHAR) FROM steps GROUP BY user_id, visit
 """),
     ],
     """
