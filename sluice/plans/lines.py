@@ -23,7 +23,7 @@ from sluice.plans.sql_fragments import with_ctes as _with
 from sluice.session import new_run_folder
 from sluice.sources.intake_lines import PARSED_COLUMNS, first_line_per_request, parse_lines
 from sluice.sources.tables import read_table
-from sluice.streaming.jobs import COMPACT_EVERY, dataset_glob, run_until_caught_up, source_stream
+from sluice.streaming.jobs import COMPACT_EVERY, REQUEST_RANGE, dataset_glob, run_until_caught_up, source_stream
 from sluice.streaming.state_table import KeyedTable
 
 CHECKED_SCHEMA = (
@@ -59,13 +59,13 @@ class IntakeTables:
 
     def __init__(self, out: str):
         self.accepted = KeyedTable(
-            f"{out}/accepted", ["submission_id"], CHECKED_SCHEMA, compact_every=COMPACT_EVERY
+            f"{out}/accepted", ["submission_id"], CHECKED_SCHEMA, COMPACT_EVERY, bucket_range=REQUEST_RANGE
         )
         self.quarantine = KeyedTable(
-            f"{out}/quarantine", ["submission_id"], CHECKED_SCHEMA, compact_every=COMPACT_EVERY
+            f"{out}/quarantine", ["submission_id"], CHECKED_SCHEMA, COMPACT_EVERY, bucket_range=REQUEST_RANGE
         )
         self.unparseable = KeyedTable(
-            f"{out}/unparseable", ["line_id"], UNPARSEABLE_SCHEMA, compact_every=COMPACT_EVERY
+            f"{out}/unparseable", ["line_id"], UNPARSEABLE_SCHEMA, COMPACT_EVERY, bucket_range=REQUEST_RANGE
         )
         self.checkpoint = f"{out}/checkpoint"
 

@@ -1,8 +1,8 @@
 """Merging batches into stored keyed tables, so re-runs and overlaps never duplicate rows.
 
 Each merge writes only the rows it changes, as one new batch of a ``KeyedTable``;
-reading the table resolves the latest row per key.  Merging the same batch twice
-writes nothing the second time.
+reading the table resolves the latest row per key.  A merge reads only the stored buckets
+that its batch touches.  Merging the same batch twice adds no row the second time.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from sluice.plans.sql_fragments import INTAKE_CTES, LATEST
 from sluice.plans.sql_fragments import with_ctes as _with
 from sluice.session import new_run_folder
 from sluice.sources.tables import read_table
-from sluice.streaming.jobs import LANGUAGE_STATE, latest_language_updates
+from sluice.streaming.jobs import COMPACT_EVERY, LANGUAGE_STATE, REQUEST_RANGE, latest_language_updates
 from sluice.streaming.state_table import KeyedTable
 
 ACCEPTED_SCHEMA = (
@@ -35,15 +35,16 @@ class AcceptedStore:
     """The stored accepted-request table and its quarantine, keyed by ``submission_id``."""
 
     def __init__(self, folder: str):
-        self.accepted = KeyedTable(f"{folder}/accepted", ["submission_id"], ACCEPTED_SCHEMA)
-        self.quarantine = KeyedTable(f"{folder}/quarantine", ["submission_id"], QUARANTINE_SCHEMA)
+        self.accepted = KeyedTable(f"{folder}/accepted", ["submission_id"], ACCEPTED_SCHEMA, COMPACT_EVERY, bucket_range=REQUEST_RANGE)
+        self.quarantine = KeyedTable(f"{folder}/quarantine", ["submission_id"], QUARANTINE_SCHEMA, COMPACT_EVERY, bucket_range=REQUEST_RANGE)
 
     def merge(self, batch: DataFrame) -> None:
         """Clean and check a batch of raw requests; insert ids not stored yet."""
         spark = batch.sparkSession
         checked = check_requests(normalize_quotes(batch.select(*REQUEST_COLUMNS)))
-        known = self.accepted.read(spark).select("submission_id").unionByName(
-            self.quarantine.read(spark).select("submission_id")
+        ids = batch.select("submission_id").distinct()
+        known = self.accepted.read(spark, only=ids).select("submission_id").unionByName(
+            self.quarantine.read(spark, only=ids).select("submission_id")
         )
         fresh = checked.join(known, "submission_id", "left_anti").persist()
         try:
@@ -61,13 +62,13 @@ class LanguageStore:
     """The stored per-user language table ``(user_id, lang, ts, seq)``."""
 
     def __init__(self, folder: str):
-        self.table = KeyedTable(f"{folder}/language", ["user_id"], LANGUAGE_STATE)
+        self.table = KeyedTable(f"{folder}/language", ["user_id"], LANGUAGE_STATE, COMPACT_EVERY)
 
     def merge(self, batch: DataFrame) -> None:
         """A user's row is replaced only by a choice with a later ``(ts, seq)``."""
         spark = batch.sparkSession
         incoming = latest_language_updates(batch)
-        stored = self.table.read(spark).select(
+        stored = self.table.read(spark, only=batch.select("user_id").distinct()).select(
             "user_id", F.struct("ts", "seq").alias("_stored")
         )
         newer = incoming.join(stored, "user_id", "left").filter(
@@ -84,20 +85,16 @@ class LanguageStore:
 
 
 def upsert_accepted_quotes(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Merge the stored requests into an accepted table (twice, which must change nothing)."""
+    """Merge the requests into the stored table of accepted ones; ``store`` names its folder."""
     s = AcceptedStore(store or new_run_folder(spark, "upsert_accepted_quotes"))
-    reqs = read_table(spark, root, "quote_requests")
-    s.merge(reqs)
-    s.merge(reqs)
+    s.merge(read_table(spark, root, "quote_requests"))
     return s.read(spark)
 
 
 def upsert_language_state(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Merge the stored language choices into a per-user table (twice, which must change nothing)."""
+    """Merge the language choices into the stored table of users; ``store`` names its folder."""
     s = LanguageStore(store or new_run_folder(spark, "upsert_language_state"))
-    choices = read_table(spark, root, "language_choices")
-    s.merge(choices)
-    s.merge(choices)
+    s.merge(read_table(spark, root, "language_choices"))
     return s.read(spark)
 
 

@@ -21,7 +21,7 @@ from sluice.operators.normalize import clean_fields
 from sluice.operators.rules import VIOLATION_TYPE
 from sluice.operators.transport import LOG_SCHEMA, Transport, deliver
 from sluice.plans.delivery import payloads
-from sluice.streaming.jobs import COMPACT_EVERY, run_until_caught_up, source_stream
+from sluice.streaming.jobs import COMPACT_EVERY, REQUEST_RANGE, run_until_caught_up, source_stream
 from sluice.streaming.state_table import KeyedTable, path_exists
 
 CHECKED_SCHEMA = (
@@ -33,13 +33,14 @@ CHECKED_SCHEMA = (
 class IntakeOutputs:
     def __init__(self, out: str):
         self.accepted = KeyedTable(
-            f"{out}/accepted", ["submission_id"], CHECKED_SCHEMA, compact_every=COMPACT_EVERY
+            f"{out}/accepted", ["submission_id"], CHECKED_SCHEMA, COMPACT_EVERY, bucket_range=REQUEST_RANGE
         )
         self.quarantine = KeyedTable(
-            f"{out}/quarantine", ["submission_id"], CHECKED_SCHEMA, compact_every=COMPACT_EVERY
+            f"{out}/quarantine", ["submission_id"], CHECKED_SCHEMA, COMPACT_EVERY, bucket_range=REQUEST_RANGE
         )
         self.payloads = KeyedTable(
-            f"{out}/payloads", ["submission_id"], "submission_id bigint, payload string", compact_every=COMPACT_EVERY
+            f"{out}/payloads", ["submission_id"], "submission_id bigint, payload string", COMPACT_EVERY,
+            bucket_range=REQUEST_RANGE,
         )
         self.log = f"{out}/delivery_log"
         self.outcomes = f"{out}/outcomes"

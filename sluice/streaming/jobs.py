@@ -45,6 +45,9 @@ from sluice.streaming.state_table import KeyedTable
 
 # Every this many micro-batches, a state table also writes a snapshot of its rows.
 COMPACT_EVERY = 50
+# Tables of requests keep this many successive ids together: ids follow arrival, so new
+# requests leave older ranges, and their snapshots, as they are.
+REQUEST_RANGE = 1 << 22
 
 
 @contextmanager
@@ -190,7 +193,7 @@ def stream_delivery_status(
     """Classify replies as they are logged and keep each submission's delivery state."""
     from sluice.operators.delivery import attempt_stats
 
-    table = KeyedTable(f"{out}/state", ["submission_id"], DELIVERY_STATE, compact_every=COMPACT_EVERY)
+    table = KeyedTable(f"{out}/state", ["submission_id"], DELIVERY_STATE, COMPACT_EVERY, bucket_range=REQUEST_RANGE)
     attempts = classify_replies(
         source_stream(spark, folder, "delivery_log", file_glob, max_files).dropDuplicates(list(LOG_COLUMNS))
     )
@@ -241,7 +244,7 @@ def stream_pending_quotes(
     Both streams are unioned into one keyed aggregate per submission, so a success
     that arrives before its request still clears it.
     """
-    table = KeyedTable(f"{out}/state", ["submission_id"], PENDING_STATE, compact_every=COMPACT_EVERY)
+    table = KeyedTable(f"{out}/state", ["submission_id"], PENDING_STATE, COMPACT_EVERY, bucket_range=REQUEST_RANGE)
     reqs = check_requests(
         clean_fields(source_stream(spark, requests_folder, "quote_requests", requests_glob, max_files))
     ).select(
@@ -289,9 +292,10 @@ def stream_threshold_flags(
     """Header flags of readings as they arrive; a late reading corrects its successor.
 
     Each micro-batch recomputes the flags of the users it touches from their stored
-    readings plus the new ones, and writes only rows that are new or changed.
+    readings plus the new ones, and writes only rows that are new or changed.  Readings are
+    stored by user, so only the buckets of these users are read.
     """
-    table = KeyedTable(f"{out}/state", ["seq"], FLAGS_STATE, compact_every=compact_every)
+    table = KeyedTable(f"{out}/state", ["seq"], FLAGS_STATE, compact_every, bucket_by=["user_id"])
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         new = df.select("seq", "user_id", "ts", "value").dropDuplicates(["seq"])
