@@ -86,13 +86,15 @@ def good_patterns(seen: DataFrame, how: Learning = Learning()) -> DataFrame:
     ``seen`` has a row for every span with its kind, context, value and ``seed``.
     """
     edges = stored(seen.where("context != ''").groupBy("kind", "context", "value").agg(F.max("seed").alias("seed")),
-                   "pattern-graph")
-    values = edges.groupBy("kind", "value").agg(F.max(F.col("seed").cast("double")).alias("belief"))
+                   "pattern-graph").withColumns({"word": F.length("context"), "half": F.col("value") % 2})
+    # ``word`` and ``half`` are no grouping columns, so both tables are shuffled for each join
+    # and the values of a very frequent context can be split over tasks.
+    values = edges.groupBy("kind", "value").agg(F.max(F.col("seed").cast("double")).alias("belief"), F.max("half").alias("half"))
     for _ in range(how.rounds):
-        patterns = edges.join(values, ["kind", "value"]).groupBy("kind", "context").agg(
-            (F.sum("belief") / (F.count("*") + 1)).alias("score"), F.count_if("seed").alias("seeds"))
-        values = edges.join(patterns, ["kind", "context"]).groupBy("kind", "value").agg(
-            F.max(F.when(F.col("seed"), 1.0).otherwise(F.col("score"))).alias("belief"))
+        patterns = edges.join(values, ["kind", "value", "half"]).groupBy("kind", "context").agg(
+            (F.sum("belief") / (F.count("*") + 1)).alias("score"), F.count_if("seed").alias("seeds"), F.max("word").alias("word"))
+        values = edges.join(patterns, ["kind", "context", "word"]).groupBy("kind", "value").agg(
+            F.max(F.when(F.col("seed"), 1.0).otherwise(F.col("score"))).alias("belief"), F.max("half").alias("half"))
     return patterns.where((F.col("score") >= how.min_score) & (F.col("seeds") >= how.min_seeds)).select("kind", "context")
 
 
