@@ -5,9 +5,8 @@ together.  In every window of ``length`` bytes the 64-byte grams with the least
 anchors; equal windows have equal anchors.  Anchors are counted with a hash of the bytes
 that any window around them can reach.  Where these are the same everywhere, they repeat as
 a whole.  Of the others every distinct surrounding is cut out once and sent to the task of
-its anchor.  There an enhanced
-suffix array (ranks by prefix doubling, common-prefix lengths from the same ranks) is
-scanned with a stack for the intervals of its common-prefix tree; those whose occurrences
+its anchor.  There an enhanced suffix array (suffixes in order, with the lengths of their
+common prefixes) is scanned with a stack for the intervals of its common-prefix tree; those whose occurrences
 are preceded by different bytes are the maximal repeats, reported with all occurrences.
 
 Near the ends of a passage that very many texts share, an anchor has other surroundings in
@@ -39,6 +38,7 @@ LENGTH = 200
 GRAM = 64
 BATCH_BYTES = 1 << 18
 GROUP_CONTEXTS = 3000  # about a megabyte, of which a suffix array takes a hundred times as much
+END = b"\xff"  # no byte of UTF-8
 _PARTS = "array<struct<a: bigint, b: bigint>>"
 
 
@@ -68,33 +68,87 @@ def anchors(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray,
     return chosen, hashes[chosen], span
 
 
+def _ahead(values: np.ndarray, step: int) -> np.ndarray:
+    """For every place the value ``step`` places further on."""
+    out = np.zeros_like(values)
+    out[:-step] = values[step:]
+    return out
+
+
+def _suffixes(strings: list[bytes], groups: np.ndarray, first: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Suffixes of ``shortest`` bytes or more in order, and how much each shares with the next.
+
+    Ranks of level k order all places by 2**k bytes.  Up to eight, these are a number.
+    """
+    sizes, n = np.diff(first), first[-1]
+    owner = np.repeat(np.arange(len(strings)), sizes)
+    ranks = [np.frombuffer(END.join(strings) + END, np.uint8).astype(np.uint64)]
+    for k in range(3):
+        ranks.append(ranks[k] << np.uint64(8 << k) | _ahead(ranks[k], 1 << k))
+    ranks[3] = np.unique(ranks[3], return_inverse=True)[1]
+    while 1 << len(ranks) < sizes.max():
+        ranks.append(np.unique(ranks[-1] * (n + 1) + _ahead(ranks[-1], 1 << (len(ranks) - 1)), return_inverse=True)[1])
+    rest, group = first[1:][owner] - 1 - np.arange(n), groups[owner]
+    order, beyond = np.flatnonzero(rest >= shortest), _ahead(ranks[-1], min(1 << (len(ranks) - 1), n))
+    order = order[np.lexsort((beyond[order], ranks[-1][order], group[order]))]
+    x, y = order[:-1], order[1:]
+    a, b = x, y
+    for k in range(len(ranks) - 1, -1, -1):
+        same = (ranks[k][np.minimum(a, n - 1)] == ranks[k][np.minimum(b, n - 1)]) & (np.maximum(a, b) < n)
+        a, b = a + (same << k), b + (same << k)
+    return order, np.append(np.minimum(a - x, np.minimum(rest[x], rest[y])) * (group[x] == group[y]), 0)
+
+
+def _aligned_suffixes(strings: list[bytes], groups: np.ndarray, first: np.ndarray, shortest: int,
+                      origins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same for suffixes at one distance from the origins of their strings, place by place.
+
+    The order at one place follows from that at the next and the byte between them.
+    """
+    sizes = np.diff(first) - 1
+    begin = origins.max() - origins
+    end = begin + sizes
+    table = np.full((len(strings), end.max() + 1), END[0], np.uint8)
+    for row, s, a, b in zip(table, strings, begin.tolist(), end.tolist()):
+        row[a:b] = np.frombuffer(s, np.uint8)
+    groups = groups.astype(np.min_scalar_type(int(groups.max())))
+    columns, order = np.ascontiguousarray(table.T), np.arange(len(strings))
+    found, shared = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for at in range(len(columns) - 1, -1, -1):
+        order = order[np.argsort(columns[at][order], kind="stable")]
+        here = order[(begin[order] <= at) & (end[order] - at >= shortest)]
+        if len(here) < 2:
+            continue
+        here = here[np.argsort(groups[here], kind="stable")]
+        x, y = here[:-1], here[1:]
+        pairs = np.flatnonzero(groups[x] == groups[y])
+        x, y = x[pairs], y[pairs]
+        differ = table[x, at:] != table[y, at:]
+        differ[:, -1] = True
+        common = np.zeros(len(here), np.int64)
+        common[pairs] = np.minimum(differ.argmax(axis=1), np.minimum(end[x], end[y]) - at)
+        found.append(first[here] + at - begin[here])
+        shared.append(common)
+    return np.concatenate(found), np.concatenate(shared)
+
+
 def _repeat_intervals(strings: list[bytes], groups: np.ndarray, shortest: int,
                       origins: np.ndarray | None) -> Iterator[tuple[int, np.ndarray]]:
     """``(length, positions)`` of every maximal repeat, longer ones before those they extend.
 
     Positions count through all strings, each with one byte more for its end.
     """
-    sizes = np.array([len(s) for s in strings]) + 1
-    first = np.concatenate([[0], np.cumsum(sizes)])
-    n, owner = first[-1], np.repeat(np.arange(len(strings)), sizes)
-    symbols = np.frombuffer(b"\0".join(strings) + b"\0", np.uint8) + 256 * groups[owner].astype(np.int64)
-    symbols[first[1:] - 1] = 256 * (int(groups.max()) + 1) + np.arange(len(strings))  # no match passes an end
-    ranks = [np.unique(symbols, return_inverse=True)[1]]
-    while 1 << (len(ranks) - 1) < sizes.max():
-        step = 1 << (len(ranks) - 1)
-        after = np.zeros(n, np.int64)
-        after[:-step] = ranks[-1][step:]
-        ranks.append(np.unique(ranks[-1] * (n + 1) + after, return_inverse=True)[1])
-    place = np.zeros(n, np.int64) if origins is None else np.arange(n) - (first[:-1] + origins)[owner]
-    order = np.argsort((place - place.min()) * (n + 1) + ranks[-1], kind="stable")
-    a, b = order[:-1].copy(), order[1:].copy()
-    for k in range(len(ranks) - 1, -1, -1):
-        same = (ranks[k][np.minimum(a, n - 1)] == ranks[k][np.minimum(b, n - 1)]) & (np.maximum(a, b) < n)
-        a, b = a + (same << k), b + (same << k)
-    common = np.append((a - order[:-1]) * (place[order[1:]] == place[order[:-1]]), 0)  # with the next suffix
+    first = np.concatenate([[0], np.cumsum([len(s) + 1 for s in strings])])
+    if origins is None:
+        order, common = _suffixes(strings, groups, first, shortest)
+    else:
+        order, common = _aligned_suffixes(strings, groups, first, shortest, origins)
+    if not len(order):
+        return
+    n, data = first[-1], np.frombuffer(END.join(strings) + END, np.uint8)
     starts = np.zeros(n, bool)
     starts[first[:-1]] = True
-    before = np.where(starts[order], -1 - order, symbols[order - 1])
+    before = np.where(starts[order], -1 - order, data[order - 1])
     changes = np.concatenate([[0], np.cumsum(before[1:] != before[:-1])])
     # Neighbours with long common prefixes stand together; most such stretches can be
     # extended to the left as a whole and hold no maximal repeat.
