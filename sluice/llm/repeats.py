@@ -37,7 +37,7 @@ from sluice.session import stored
 LENGTH = 200
 GRAM = 64
 BATCH_BYTES = 1 << 18
-GROUP_CONTEXTS = 3000  # about a megabyte, of which a suffix array takes a hundred times as much
+GROUP_CONTEXTS = 10000  # some three megabytes, sorted in under a hundred
 END = b"\xff"  # no byte of UTF-8
 _PARTS = "array<struct<a: bigint, b: bigint>>"
 
