@@ -12,7 +12,7 @@ from sluice.llm.decontaminate import Scanner, drop_contaminated, find_overlaps,
 from sluice.llm.near_dedup import Matching, drop_near_duplicates, group_near_duplicates
 from sluice.llm.packing import Capacities, Tokenizer, best_fit, cut, pack, pieces
 from sluice.llm.personal_data import find_personal_data
-from sluice.llm.repeats import maximal_repeats, remove_repeats
+from sluice.llm.repeats import _counted_parts, maximal_repeats, remove_repeats
 
 DOCS = "doc_id bigint, text string, kept string"  # ``kept`` clashes with a column operators add
 
@@ -116,6 +116,14 @@ def test_large_groups_of_repeats_are_counted(spark, words):
     assert {r.doc_id: r for r in remove_repeats(docs, group_contexts=0).collect()} == whole
 
 
+def test_counted_windows_are_never_broadcast(spark, scratch):
+    columns = "anchor bigint, left int, key bigint, n bigint, context binary"
+    spark.createDataFrame([(1, 0, i, 1, bytearray(b"a" * 300 + b"%d" % i)) for i in range(3)], columns).write.parquet(f"{scratch}/c")
+    parts = _counted_parts(spark.read.parquet(f"{scratch}/c"), 200)
+    assert {(r.key, *r.parts[0]) for r in parts.collect()} == {(i, 0, 300) for i in range(3)}
+    assert "BroadcastHashJoin" not in parts._jdf.queryExecution().executedPlan().toString()
+
+
 def test_maximal_repeats_list_all_occurrences():
     strings = [b"--abcde++", b"==abcdf__", b"abc"]
     found = {(n, tuple(sorted(zip(s.tolist(), o.tolist())))) for n, s, o in maximal_repeats(strings, np.zeros(3, int), 3)}
