@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from sluice.operators.ordered import CHUNK_MICROS, HOT_KEY_ROWS, hot_key_table, previous_values
 from sluice.operators.rules import SERVICE_CODES
@@ -27,7 +28,9 @@ def activities(spark: SparkSession, root: str) -> DataFrame:
         return df.select("user_id", "ts", F.lit(kind).alias("kind"), F.col(key).alias("id"), item.alias("item"),
                          accepted.alias("accepted"))
 
-    views, choices = (read_table(spark, root, t).dropDuplicates(["seq"]) for t in ("viewport_events", "language_choices"))
+    # Spread by ``seq`` first: copies are then looked for in small tasks, not in those that read large files.
+    views, choices = (read_table(spark, root, t).repartition("seq").dropDuplicates(["seq"])
+                      for t in ("viewport_events", "language_choices"))
     requests = inputs.checked(spark, root).where("user_id is not null")
     return rows(views, VIEW, "seq", item=F.when(F.col("visible"), F.col("item"))).union(
         rows(choices, CHOICE, "seq")).union(rows(requests, REQUEST, "submission_id", accepted=F.col("accepted")))
@@ -64,20 +67,24 @@ def page_flow(spark: SparkSession, root: str, hot_rows: int = HOT_KEY_ROWS, chun
     the last.  Looking again at the same element is no move.
     """
     visits = with_visits(spark, root, hot_rows, chunk_micros)
-    asking = visits.where("accepted").select("user_id", "start_ts").distinct().withColumn("asked", F.lit(True))
-    scan = {"hot": _heavy_users(spark, root, hot_rows), "chunk_micros": chunk_micros}
     # The views of a user are one line; a neighbour in another visit stands for its border.
-    seen = visits.where("item is not null").select("user_id", "ts", "id", "item", "start_ts")
-    near = previous_values(seen, ["user_id"], ["ts", "id"], ["item", "start_ts"], **scan)
-    near = previous_values(near, ["user_id"], ["ts", "id"], ["start_ts"], direction="next", **scan)
+    line = {"keys": ["user_id"], "order": ["ts", "kind", "id"], "only_from": F.col("item").isNotNull(),
+            "hot": _heavy_users(spark, root, hot_rows), "chunk_micros": chunk_micros}
+    near = previous_values(visits, values=["item", "start_ts"], **line)
+    near = previous_values(near, values=["start_ts"], direction="next", **line)
     before = F.when(F.col("prev_start_ts") == F.col("start_ts"), F.col("prev_item"))
-    arrival = F.when(~before.eqNullSafe(F.col("item")), F.struct(before.alias("from_item"), F.col("item").alias("to_item")))
-    leaving = F.when(~F.col("next_start_ts").eqNullSafe(F.col("start_ts")),
-                     F.struct(F.col("item").alias("from_item"), F.lit(None).cast("string").alias("to_item")))
-    moves = near.select("user_id", "start_ts", F.inline(F.array_compact(F.array(arrival, leaving))))
+    nothing, item = F.lit(None).cast("string"), F.col("item")
+    arrival = F.when(item.isNotNull() & ~before.eqNullSafe(item), F.struct(before.alias("from_item"), item.alias("to_item")))
+    leaving = F.when(item.isNotNull() & ~F.col("next_start_ts").eqNullSafe(F.col("start_ts")),
+                     F.struct(item.alias("from_item"), nothing.alias("to_item")))
+    # An accepted request is noted as a move from nothing to nothing, which no path has.
+    request = F.when(F.col("accepted"), F.struct(nothing.alias("from_item"), nothing.alias("to_item")))
+    moves = near.select("user_id", "start_ts", F.inline(F.array_compact(F.array(arrival, leaving, request))))
     per_visit = moves.groupBy("user_id", "start_ts", "from_item", "to_item").agg(F.count(F.lit(1)).alias("moves"))
-    return per_visit.join(asking, ["user_id", "start_ts"], "left").groupBy("from_item", "to_item").agg(
-        F.sum("moves").alias("moves"), F.count(F.lit(1)).alias("visits"), F.count("asked").alias("requested"))
+    real = F.expr("from_item is not null or to_item is not null")
+    asked = F.max(~real).over(Window.partitionBy("user_id", "start_ts"))
+    return per_visit.withColumn("asked", asked).where(real).groupBy("from_item", "to_item").agg(
+        F.sum("moves").alias("moves"), F.count(F.lit(1)).alias("visits"), F.count(F.when(F.col("asked"), 1)).alias("requested"))
 
 
 def service_interest(spark: SparkSession, root: str) -> DataFrame:

@@ -19,6 +19,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from sluice.session import in_small_tasks
+
 
 def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(n, t, True) for n, t in fields])
@@ -66,7 +68,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one intake table with its fixed schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    return in_small_tasks(spark).read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
 CORRUPT_COLUMN = "_corrupt_record"

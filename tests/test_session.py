@@ -1,6 +1,7 @@
 """The shared work folder comes from the session's checkpoint setting."""
 
-from sluice.session import RECOMMENDED_CONF, new_run_folder, work_root
+from sluice.session import RECOMMENDED_CONF, TASK_BYTES, new_run_folder, work_root
+from sluice.sources.tables import read_table
 
 
 def test_work_root_uses_checkpoint_setting(spark):
@@ -18,3 +19,14 @@ def test_run_folders_are_fresh_and_under_the_work_root(spark):
 def test_recommended_settings_keep_the_web_page_off():
     assert RECOMMENDED_CONF["spark.ui.enabled"] == "false"
     assert RECOMMENDED_CONF["spark.sql.session.timeZone"] == "UTC"
+
+
+def test_tables_are_shuffled_in_small_tasks_unless_the_session_chose_a_size(spark, data_dir):
+    before = spark.conf.get(TASK_BYTES)
+    try:
+        for given, used in (("64MB", RECOMMENDED_CONF[TASK_BYTES]), ("32MB", "32MB")):
+            spark.conf.set(TASK_BYTES, given)
+            read_table(spark, f"{data_dir}/sf0.001", "quote_requests")
+            assert spark.conf.get(TASK_BYTES) == used
+    finally:
+        spark.conf.set(TASK_BYTES, before)
