@@ -15,6 +15,7 @@ from sluice.operators.delivery import (
     outages,
     pending,
 )
+from sluice.operators.intake import check_requests
 from sluice.operators.ordered import numbered
 from sluice.operators.rules import FORM_FIELDS
 from sluice.plans import inputs
@@ -213,18 +214,17 @@ def monthly_intake_report(spark: SparkSession, root: str) -> DataFrame:
 
 def delivery_orphans(spark: SparkSession, root: str) -> DataFrame:
     """Log rows of unknown submissions, and accepted requests never attempted."""
-    known = inputs.requests(spark, root).select("submission_id").distinct()
-    per_sub = attempt_stats(inputs.classified(spark, root)).select("submission_id", "attempts")
-    unknown = per_sub.join(known, "submission_id", "left_anti").select(
-        F.lit("unknown_submission").alias("kind"), "submission_id", "attempts"
-    )
-    never = (
-        inputs.accepted(spark, root)
-        .select("submission_id")
-        .join(per_sub, "submission_id", "left_anti")
-        .select(F.lit("never_attempted").alias("kind"), "submission_id", F.lit(0).cast("bigint").alias("attempts"))
-    )
-    return unknown.unionByName(never)
+    # Whether an id is known, accepted or logged takes three flags; log rows are compared in
+    # full for the few ids in question only.
+    log = read_table(spark, root, "delivery_log")
+    flags = check_requests(inputs.cleaned(spark, root)).select(
+        "submission_id", F.lit(True).alias("known"), "accepted", F.lit(False).alias("logged")
+    ).union(log.select("submission_id", F.lit(False), F.lit(False), F.lit(True)))
+    found = flags.groupBy("submission_id").agg(*[F.max(c).alias(c) for c in ("known", "accepted", "logged")])
+    kind = F.when(~F.col("known"), "unknown_submission").when(F.expr("accepted and not logged"), "never_attempted")
+    problems = found.select(kind.alias("kind"), "submission_id").where("kind is not null")
+    return problems.join(log, "submission_id", "left").distinct().groupBy("kind", "submission_id").agg(
+        F.count("ts").alias("attempts"))
 
 
 def receiver_outages(spark: SparkSession, root: str) -> DataFrame:
