@@ -1,10 +1,12 @@
 """Corpus operators on empty tables, and on frames whose columns have the names they add."""
 
+import numpy as np
 import pytest
 
 from sluice.llm import quality_cnn, toxicity_cnn
 from sluice.llm.decontaminate import drop_contaminated
 from sluice.llm.exact_dedup import drop_duplicates
+from sluice.llm.labelled import labelled_texts, learn_from_all
 from sluice.llm.near_dedup import drop_near_duplicates
 from sluice.llm.page_text import extract_text
 from sluice.llm.revisits import canonical_url
@@ -36,6 +38,17 @@ def test_classifiers_without_labels(spark, docs):
     assert toxicity_cnn.drop_toxic(docs.limit(0), toxicity).count() == 0
 
 
+def test_classifiers_learn_from_every_labelled_text(spark):
+    docs = spark.createDataFrame([(i, "x" * (20_000 if i == 7 else i)) for i in range(60)], "doc_id bigint, text string")
+    texts = labelled_texts(docs, docs.where("doc_id < 50").selectExpr("doc_id", "1 as label"))
+
+    def learn(own, labels, start):
+        return {"seen": np.array([len(own), sum(map(len, own))], np.float32)}
+
+    seen = learn_from_all(texts, learn, shard_texts=10)["seen"] * 5  # the mean of five shards
+    assert seen.tolist() == [50, sum(range(50)) - 7 + 20_000]
+
+
 def test_parameters_that_choose_content_are_kept(spark):
     urls = spark.createDataFrame([("http://a.example/x?ref=v1",), ("http://a.example/x?ref=v2&utm_source=b",)], "u string")
     assert {r[0] for r in urls.select(canonical_url(urls.u)).collect()} == {"a.example/x?ref=v1", "a.example/x?ref=v2"}
