@@ -1,6 +1,8 @@
 """The shared work folder comes from the session's checkpoint setting."""
 
-from sluice.session import RECOMMENDED_CONF, TASK_BYTES, new_run_folder, work_root
+import pytest
+
+from sluice.session import RECOMMENDED_CONF, SKEW_BYTES, TASK_BYTES, new_run_folder, work_root
 from sluice.sources.tables import read_table
 
 
@@ -21,12 +23,13 @@ def test_recommended_settings_keep_the_web_page_off():
     assert RECOMMENDED_CONF["spark.sql.session.timeZone"] == "UTC"
 
 
-def test_tables_are_shuffled_in_small_tasks_unless_the_session_chose_a_size(spark, data_dir):
-    before = spark.conf.get(TASK_BYTES)
+@pytest.mark.parametrize("setting, default", [(TASK_BYTES, "64MB"), (SKEW_BYTES, "256MB")])
+def test_tables_are_shuffled_in_small_tasks_unless_the_session_chose_a_size(spark, data_dir, setting, default):
+    before = spark.conf.get(setting)
     try:
-        for given, used in (("64MB", RECOMMENDED_CONF[TASK_BYTES]), ("32MB", "32MB")):
-            spark.conf.set(TASK_BYTES, given)
+        for given, used in ((default, RECOMMENDED_CONF[setting]), ("32MB", "32MB")):
+            spark.conf.set(setting, given)
             read_table(spark, f"{data_dir}/sf0.001", "quote_requests")
-            assert spark.conf.get(TASK_BYTES) == used
+            assert spark.conf.get(setting) == used
     finally:
-        spark.conf.set(TASK_BYTES, before)
+        spark.conf.set(setting, before)
