@@ -58,3 +58,16 @@ def test_title_in_the_articles_own_header(spark):
     html = "<header>Site</header><article><header><h1>Title</h1></header><p>Body</p></article>"
     pages = spark.createDataFrame([(1, "http://a.example/1", html)], "page_id bigint, url string, html string")
     assert extract_text(pages).first().text == "Title Body"
+
+
+def test_labelled_texts_are_shuffled_once(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(20)] * 2, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i % 10, i % 2) for i in range(20)] + [(None, 1), (11, None)], "doc_id bigint, label int")
+    texts = labelled_texts(docs, labels)
+    assert "t" not in texts.marks.columns and texts.marks.count() == 40
+    assert "Exchange hashpartitioning" not in texts.texts._jdf.queryExecution().executedPlan().toString()
+
+    def learn(own, labels, start):
+        return {"seen": np.array([len(own), sum(t == "text 3" for t in own)], np.float32)}
+
+    assert learn_from_all(texts, learn)["seen"].tolist() == [40, 4]  # every copy with every label
