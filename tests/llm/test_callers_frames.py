@@ -8,6 +8,7 @@ from sluice.llm.decontaminate import drop_contaminated
 from sluice.llm.exact_dedup import drop_duplicates
 from sluice.llm.labelled import labelled_texts, learn_from_all
 from sluice.llm.near_dedup import drop_near_duplicates
+from sluice.llm.packing import pieces
 from sluice.llm.page_text import extract_text
 from sluice.llm.revisits import canonical_url
 
@@ -71,3 +72,8 @@ def test_labelled_texts_are_shuffled_once(spark):
         return {"seen": np.array([len(own), sum(t == "text 3" for t in own)], np.float32)}
 
     assert learn_from_all(texts, learn)["seen"].tolist() == [40, 4]  # every copy with every label
+
+
+def test_each_text_is_tokenised_once(docs):
+    plan = pieces(docs, "unused")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
